@@ -88,3 +88,33 @@ def require_no_nulls(df: DataFrame, columns, what: str = "rows") -> None:
     bad = {c: got[c] for c in columns if got[c]}
     if bad:
         raise ValueError(f"{what}: nulls in required columns {bad}")
+
+
+# Reference SQL (DuckDB dialect).
+
+WAREHOUSE_KEY_VIOLATIONS_SQL = """
+SELECT 'dwh_dim_customers' AS table_name, COALESCE(CAST(id AS VARCHAR), 'null') AS key_value,
+       count(*) AS row_count
+FROM dwh_dim_customers GROUP BY id HAVING count(*) > 1 OR id IS NULL
+UNION ALL
+SELECT 'dwh_dim_products', COALESCE(CAST(id AS VARCHAR), 'null'), count(*)
+FROM dwh_dim_products GROUP BY id HAVING count(*) > 1 OR id IS NULL
+UNION ALL
+SELECT 'dwh_fact_sales', COALESCE(CAST(customer_id AS VARCHAR), 'null') || '|'
+       || COALESCE(CAST(product_id AS VARCHAR), 'null'), count(*)
+FROM dwh_fact_sales GROUP BY customer_id, product_id
+HAVING count(*) > 1 OR customer_id IS NULL OR product_id IS NULL
+UNION ALL
+SELECT 'high_water_mark', COALESCE(table_name, 'null'), count(*)
+FROM high_water_mark GROUP BY table_name HAVING count(*) > 1 OR table_name IS NULL
+"""
+
+NOT_NULL_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) "
+    f"AS null_count FROM {t}"
+    for t, cols in (("task_log", ("dag_id", "task_id", "run_id", "status", "start_time",
+                                  "end_time", "duration_seconds")),
+                    ("dwh_dim_customers", ("id",)), ("dwh_dim_products", ("id",)),
+                    ("dwh_fact_sales", ("customer_id", "product_id")),
+                    ("high_water_mark", ("table_name",)))
+    for c in cols)

@@ -105,3 +105,17 @@ def stage(entity: Entity, batch: DataFrame) -> DataFrame:
 def staged_batch(entity: Entity, source: DataFrame, mark: date) -> DataFrame:
     """What the next load would stage from ``source`` for this mark."""
     return stage(entity, extract(entity, source, mark))
+
+
+# SQL text of the same steps, for reference queries in DuckDB dialect.
+
+def mark_sql(entity: str, as_of: str = "2026-03-01") -> str:
+    """SQL text of the mark a load of ``entity`` uses (null means ``as_of``)."""
+    return (f"(SELECT COALESCE(last_update, DATE '{as_of}') FROM high_water_mark "
+            f"WHERE table_name = '{entity}')")
+
+
+def latest_sql(source: str, where: str, keys: str, order: str, cols: str) -> str:
+    """SQL text keeping the first row per ``keys`` in ``order``."""
+    return (f"SELECT {cols} FROM (SELECT *, row_number() OVER (PARTITION BY {keys} "
+            f"ORDER BY {order}) AS rn FROM {source} WHERE {where}) t WHERE rn = 1")

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.text import is_blank
 from tidemark.operators.increment import (all_present, clean, extract, first_missing,
-                                          read_mark, stage)
+                                          latest_sql, mark_sql, read_mark, stage)
 from tidemark.schemas import DEFAULT_AS_OF, ENTITIES
 
 
@@ -183,6 +183,8 @@ def upsert_change_summary(marks: DataFrame, sources: dict[str, DataFrame],
     The staged batch is joined to the target with an inner join (Spark
     broadcasts the batch when its measured size allows), so the large
     target is never shuffled; inserts are the staged rows left unmatched.
+    A staged row counts once even if its key repeats in the target, and
+    is an update when any matching target row would change.
     """
     parts = []
     for name in ("customers", "sales"):
@@ -194,8 +196,10 @@ def upsert_change_summary(marks: DataFrame, sources: dict[str, DataFrame],
         changed = F.lit(False)
         for c in entity.update_cols:
             changed = changed | ~F.col(c).eqNullSafe(F.col(f"_old_{c}"))
-        matched = staged.join(target, list(entity.upsert_key)).agg(
-            F.count_if(changed).alias("update"), F.count_if(~changed).alias("unchanged"))
+        per_row = staged.join(target, list(entity.upsert_key)).groupBy(
+            *entity.upsert_key).agg(F.max(changed).alias("_changed"))
+        matched = per_row.agg(F.count_if(F.col("_changed")).alias("update"),
+                              F.count_if(~F.col("_changed")).alias("unchanged"))
         total = staged.agg(F.count(F.lit(1)).alias("n"))
         counted = matched.select("*", total.scalar().alias("_n"))
         parts.append(counted.select(
@@ -246,3 +250,161 @@ def product_name_conflicts(marks: DataFrame, products: DataFrame,
     entity = ENTITIES["products"]
     batch = extract(entity, products, read_mark(marks, "products", as_of))
     return name_variants(batch)
+
+
+# Reference SQL (DuckDB dialect, default as_of 2026-03-01).
+
+_SOURCE_MARKS = (("opr_customers", "customers"), ("opr_products", "products"),
+                 ("opr_sales", "sales"))
+_REQUIRED_SQL = {"customers": ("id", "name", "country"), "products": ("id", "name"),
+                 "sales": ("customerid", "productid")}
+_KEYS_SQL = {"customers": "id", "products": "id, name", "sales": "customerid, productid"}
+
+
+def _union_sql(parts) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+TABLE_ROW_COUNTS_SQL = _union_sql(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
+    for t in ("opr_customers", "opr_products", "opr_sales", "dwh_dim_customers",
+              "dwh_dim_products", "dwh_fact_sales", "high_water_mark", "task_log"))
+
+MAX_UPDATED_PER_TABLE_SQL = _union_sql(
+    f"SELECT '{t}' AS table_name, COALESCE(max(updated_at), DATE '2000-01-01') AS max_updated_at,"
+    f" count(*) FILTER (WHERE updated_at IS NULL) AS null_dates,"
+    f" count(*) FILTER (WHERE updated_at > DATE '2026-03-01') AS after_as_of FROM {t}"
+    for t in ("opr_customers", "opr_products", "opr_sales", "dwh_dim_customers",
+              "dwh_dim_products", "dwh_fact_sales"))
+
+FUTURE_DATED_ROWS_SQL = _union_sql(
+    f"SELECT '{t}' AS table_name, updated_at, count(*) AS row_count FROM {t} "
+    f"WHERE updated_at > DATE '2026-03-01' GROUP BY updated_at"
+    for t, _ in _SOURCE_MARKS)
+
+EFFECTIVE_MARKS_SQL = """
+SELECT table_name, COALESCE(last_update, DATE '2026-03-01') AS mark FROM high_water_mark
+"""
+
+ROWS_BEHIND_MARK_SQL = _union_sql(
+    f"SELECT '{t}' AS table_name, count(*) FILTER (WHERE updated_at IS NULL) AS null_dated, "
+    f"count(*) FILTER (WHERE updated_at <= {mark_sql(e)}) AS not_after_mark, "
+    f"count(*) FILTER (WHERE updated_at > {mark_sql(e)}) AS after_mark FROM {t}"
+    for t, e in _SOURCE_MARKS)
+
+MARK_STALENESS_SQL = """
+SELECT m.table_name, m.last_update,
+       CAST(DATE '2026-03-01' - m.last_update AS INTEGER) AS days_behind,
+       CASE WHEN m.last_update IS NULL THEN NULL
+            WHEN m.table_name = 'customers'
+              THEN (SELECT count(*) FROM opr_customers WHERE updated_at > m.last_update)
+            WHEN m.table_name = 'products'
+              THEN (SELECT count(*) FROM opr_products WHERE updated_at > m.last_update)
+            WHEN m.table_name = 'sales'
+              THEN (SELECT count(*) FROM opr_sales WHERE updated_at > m.last_update)
+       END AS rows_waiting
+FROM high_water_mark m
+"""
+
+
+def _valid_sql(entity: str) -> str:
+    return " AND ".join(f"{c} IS NOT NULL" for c in _REQUIRED_SQL[entity])
+
+
+BATCH_SIZE_PREVIEW_SQL = _union_sql(
+    f"SELECT '{e}' AS entity, count(*) AS extracted_rows, "
+    f"count(*) FILTER (WHERE {_valid_sql(e)}) AS valid_rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT {_KEYS_SQL[e]} FROM {t} "
+    f"WHERE updated_at > {mark_sql(e)} AND {_valid_sql(e)}) k) AS staged_rows "
+    f"FROM {t} WHERE updated_at > {mark_sql(e)}"
+    for t, e in _SOURCE_MARKS)
+
+
+def _reason_sql(entity: str) -> str:
+    cases = " ".join(f"WHEN {c} IS NULL THEN 'null_{c}'" for c in _REQUIRED_SQL[entity])
+    return f"CASE {cases} END"
+
+
+REJECTED_ROWS_BY_REASON_SQL = _union_sql(
+    [f"SELECT '{e}' AS entity, r.reason, "
+     f"(SELECT count(*) FROM {t} WHERE updated_at > {mark_sql(e)} "
+     f"AND {_reason_sql(e)} = r.reason) AS row_count "
+     f"FROM (SELECT unnest([{', '.join(repr('null_' + c) for c in _REQUIRED_SQL[e])}]) "
+     f"AS reason) r"
+     for t, e in _SOURCE_MARKS]
+    + [f"SELECT '{e}', 'kept', (SELECT count(*) FROM (SELECT DISTINCT {_KEYS_SQL[e]} FROM {t} "
+       f"WHERE updated_at > {mark_sql(e)} AND {_valid_sql(e)}) k)"
+       for t, e in _SOURCE_MARKS]
+    + [f"SELECT '{e}', 'superseded', (SELECT count(*) FROM {t} WHERE updated_at > "
+       f"{mark_sql(e)} AND {_valid_sql(e)}) - (SELECT count(*) FROM (SELECT DISTINCT "
+       f"{_KEYS_SQL[e]} FROM {t} WHERE updated_at > {mark_sql(e)} AND {_valid_sql(e)}) k)"
+       for t, e in _SOURCE_MARKS])
+
+QUARANTINE_REJECTED_ROWS_SQL = _union_sql(
+    f"SELECT '{e}' AS entity, {_reason_sql(e)} AS reason, "
+    f"{'customerid' if e == 'sales' else 'id'} AS key1, "
+    f"{'productid' if e == 'sales' else 'CAST(NULL AS BIGINT)'} AS key2, updated_at "
+    f"FROM {t} WHERE updated_at > {mark_sql(e)} AND NOT ({_valid_sql(e)})"
+    for t, e in _SOURCE_MARKS)
+
+_STAGED_CUSTOMERS = latest_sql(
+    "opr_customers", f"updated_at > {mark_sql('customers')} AND {_valid_sql('customers')}",
+    "id", "updated_at DESC NULLS FIRST, name DESC, country DESC",
+    "id, name, country, updated_at")
+_STAGED_SALES = latest_sql(
+    "opr_sales", f"updated_at > {mark_sql('sales')} AND {_valid_sql('sales')}",
+    "customerid, productid", "updated_at DESC NULLS FIRST, qty DESC NULLS LAST",
+    "customerid AS customer_id, productid AS product_id, qty, updated_at")
+
+UPSERT_CHANGE_SUMMARY_SQL = f"""
+WITH c AS ({_STAGED_CUSTOMERS}), s AS ({_STAGED_SALES}),
+cc AS (SELECT CASE WHEN NOT EXISTS (SELECT 1 FROM dwh_dim_customers d WHERE d.id = c.id)
+                   THEN 'insert'
+                   WHEN EXISTS (SELECT 1 FROM dwh_dim_customers d WHERE d.id = c.id
+                                AND (c.name IS DISTINCT FROM d.name
+                                     OR c.country IS DISTINCT FROM d.country
+                                     OR c.updated_at IS DISTINCT FROM d.updated_at))
+                   THEN 'update' ELSE 'unchanged' END AS action FROM c),
+sc AS (SELECT CASE WHEN NOT EXISTS (SELECT 1 FROM dwh_fact_sales d
+                                    WHERE d.customer_id = s.customer_id
+                                      AND d.product_id = s.product_id) THEN 'insert'
+                   WHEN EXISTS (SELECT 1 FROM dwh_fact_sales d
+                                WHERE d.customer_id = s.customer_id
+                                  AND d.product_id = s.product_id
+                                  AND s.qty IS DISTINCT FROM d.qty) THEN 'update'
+                   ELSE 'unchanged' END AS action FROM s),
+a AS (SELECT unnest(['insert', 'update', 'unchanged']) AS action)
+SELECT 'customers' AS entity, a.action, (SELECT count(*) FROM cc WHERE cc.action = a.action)
+  AS row_count FROM a
+UNION ALL
+SELECT 'sales', a.action, (SELECT count(*) FROM sc WHERE sc.action = a.action) FROM a
+"""
+
+SALES_UPSERT_DIFF_SQL = f"""
+WITH s AS ({_STAGED_SALES})
+SELECT s.customer_id, s.product_id, d.qty AS old_qty, s.qty AS new_qty, d.updated_at,
+       s.updated_at AS batch_date
+FROM s JOIN dwh_fact_sales d ON s.customer_id = d.customer_id AND s.product_id = d.product_id
+WHERE s.qty IS DISTINCT FROM d.qty
+"""
+
+SAME_DAY_CONFLICTS_SQL = f"""
+WITH b AS (SELECT * FROM opr_sales
+           WHERE updated_at > {mark_sql('sales')} AND {_valid_sql('sales')}),
+l AS (SELECT customerid, productid, max(updated_at) AS d FROM b GROUP BY customerid, productid)
+SELECT b.customerid AS customer_id, b.productid AS product_id, b.updated_at,
+       count(*) AS row_count,
+       count(DISTINCT b.qty) + max(CASE WHEN b.qty IS NULL THEN 1 ELSE 0 END) AS distinct_qty,
+       max(b.qty) AS chosen_qty
+FROM b JOIN l ON b.customerid = l.customerid AND b.productid = l.productid
+             AND b.updated_at = l.d
+GROUP BY b.customerid, b.productid, b.updated_at
+HAVING count(DISTINCT b.qty) + max(CASE WHEN b.qty IS NULL THEN 1 ELSE 0 END) > 1
+"""
+
+PRODUCT_NAME_CONFLICTS_SQL = f"""
+SELECT id, count(*) AS name_count, list_sort(list(name)) AS names
+FROM (SELECT DISTINCT id, name FROM opr_products
+      WHERE updated_at > {mark_sql('products')} AND id IS NOT NULL AND name IS NOT NULL) t
+GROUP BY id HAVING count(*) > 1
+"""

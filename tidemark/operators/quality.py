@@ -180,3 +180,14 @@ def audit_customers(dim: DataFrame, now) -> DataFrame:
         ts.alias("start_time"), ts.alias("end_time"),
         F.lit(0).cast("decimal(12,3)").alias("duration_seconds"),
         F.lit("Country is null").alias("error_message"), ts.alias("created_at"))
+
+
+COUNTRY_SPELLING_VARIANTS_SQL = """
+WITH v AS (
+  SELECT DISTINCT lower(regexp_replace(country, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'))
+         AS normalized, country AS raw
+  FROM (SELECT country FROM opr_customers UNION ALL SELECT country FROM dwh_dim_customers) t
+  WHERE country IS NOT NULL)
+SELECT normalized, count(*) AS variant_count, list_sort(list(raw)) AS variants
+FROM v WHERE normalized <> '' GROUP BY normalized HAVING count(*) > 1
+"""

@@ -33,7 +33,7 @@ def failed_steps(log: DataFrame) -> DataFrame:
 ERROR_TYPE_SQL = """
 CASE WHEN error_message IS NULL OR trim(error_message, ' \t\r\n') = '' THEN NULL
      ELSE trim(split_part(list_filter(string_split(error_message, chr(10)),
-                                      x -> trim(x, ' \t\r\n') <> '')[-1], ':', 1),
+                                      lambda x: trim(x, ' \t\r\n') <> '')[-1], ':', 1),
                ' \t\r\n') END
 """
 

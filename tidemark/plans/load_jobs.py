@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.increment import extract, read_mark, stage
+from tidemark.operators.increment import extract, latest_sql, mark_sql, read_mark, stage
 from tidemark.operators.marks import advance_all, seed_marks
 from tidemark.plans import loading
 from tidemark.schemas import (CUSTOMERS, DEFAULT_AS_OF, ENTITIES, PRODUCTS, SALES,
@@ -263,3 +263,117 @@ def merge_products(spark: SparkSession, folder: str) -> DataFrame:
 def merge_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Whole sales source, latest line per pair, into the fact."""
     return _merge(spark, folder, SALES, ("customerid", "productid"))
+
+
+# Reference SQL (DuckDB dialect, default dates) for the jobs whose result
+# one statement can state.  A batch is the source after the mark, cleaned
+# and reduced to the newest row per key with the same tie-breaks as the
+# loads.
+
+CUSTOMER_ORDER_SQL = "updated_at DESC NULLS FIRST, name DESC NULLS LAST, country DESC NULLS LAST"
+PRODUCT_ORDER_SQL = "updated_at DESC NULLS FIRST, groupname DESC NULLS LAST"
+PRODUCT_BY_ID_ORDER_SQL = ("updated_at DESC NULLS FIRST, name DESC NULLS LAST, "
+                           "groupname DESC NULLS LAST")
+SALES_ORDER_SQL = "updated_at DESC NULLS FIRST, qty DESC NULLS LAST"
+CUSTOMER_VALID_SQL = "id IS NOT NULL AND name IS NOT NULL AND country IS NOT NULL"
+PRODUCT_VALID_SQL = "id IS NOT NULL AND name IS NOT NULL"
+SALES_VALID_SQL = "customerid IS NOT NULL AND productid IS NOT NULL"
+SALES_RENAMED_SQL = ("customerid AS customer_id, productid AS product_id, qty, updated_at")
+
+STAGED_CUSTOMERS_SQL = latest_sql(
+    "opr_customers", f"updated_at > {mark_sql('customers')} AND {CUSTOMER_VALID_SQL}", "id",
+    CUSTOMER_ORDER_SQL, "id, name, country, updated_at")
+STAGED_PRODUCTS_SQL = latest_sql(
+    "opr_products", f"updated_at > {mark_sql('products')} AND {PRODUCT_VALID_SQL}", "id, name",
+    PRODUCT_ORDER_SQL, "id, name, groupname, updated_at")
+STAGED_SALES_SQL = latest_sql(
+    "opr_sales", f"updated_at > {mark_sql('sales')} AND {SALES_VALID_SQL}",
+    "customerid, productid", SALES_ORDER_SQL, SALES_RENAMED_SQL)
+
+
+def _customer_upsert_sql(batch: str) -> str:
+    return f"""
+WITH b AS ({batch})
+SELECT id, name, country, updated_at FROM dwh_dim_customers d
+WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.id = d.id)
+UNION ALL SELECT id, name, country, updated_at FROM b
+"""
+
+
+def _product_upsert_sql(batch: str, fail_on_two_names: bool) -> str:
+    guard = ("(SELECT count(*) FROM (SELECT id FROM b GROUP BY id HAVING count(*) > 1) x) = 0"
+             if fail_on_two_names else "TRUE")
+    return f"""
+WITH b AS ({batch}), ok AS (SELECT {guard} AS ok)
+SELECT d.id, CASE WHEN b.id IS NOT NULL THEN b.name ELSE d.name END AS name,
+       CASE WHEN b.id IS NOT NULL THEN b.groupname ELSE d.groupname END AS groupname,
+       d.updated_at
+FROM dwh_dim_products d LEFT JOIN b ON d.id = b.id WHERE (SELECT ok FROM ok)
+UNION ALL
+SELECT id, name, groupname, updated_at FROM b
+WHERE (SELECT ok FROM ok) AND NOT EXISTS (SELECT 1 FROM dwh_dim_products d WHERE d.id = b.id)
+UNION ALL
+SELECT id, name, groupname, updated_at FROM dwh_dim_products WHERE NOT (SELECT ok FROM ok)
+"""
+
+
+def _sales_upsert_sql(batch: str) -> str:
+    return f"""
+WITH b AS ({batch})
+SELECT d.customer_id, d.product_id,
+       CASE WHEN b.customer_id IS NOT NULL THEN b.qty ELSE d.qty END AS qty, d.updated_at
+FROM dwh_fact_sales d LEFT JOIN b
+  ON d.customer_id = b.customer_id AND d.product_id = b.product_id
+UNION ALL
+SELECT customer_id, product_id, qty, updated_at FROM b
+WHERE NOT EXISTS (SELECT 1 FROM dwh_fact_sales d
+                  WHERE d.customer_id = b.customer_id AND d.product_id = b.product_id)
+"""
+
+
+LOAD_CUSTOMERS_SQL = _customer_upsert_sql(STAGED_CUSTOMERS_SQL)
+LOAD_PRODUCTS_SQL = _product_upsert_sql(STAGED_PRODUCTS_SQL, fail_on_two_names=True)
+LOAD_SALES_SQL = _sales_upsert_sql(STAGED_SALES_SQL)
+BACKFILL_SALES_SINCE_SQL = _sales_upsert_sql(latest_sql(
+    "opr_sales", f"updated_at > DATE '2026-02-01' AND {SALES_VALID_SQL}",
+    "customerid, productid", SALES_ORDER_SQL, SALES_RENAMED_SQL))
+INITIAL_LOAD_CUSTOMERS_SQL = latest_sql(
+    "opr_customers", f"updated_at > DATE '1900-01-01' AND {CUSTOMER_VALID_SQL}", "id",
+    CUSTOMER_ORDER_SQL, "id, name, country, updated_at")
+INITIAL_LOAD_SALES_SQL = latest_sql(
+    "opr_sales", f"updated_at > DATE '1900-01-01' AND {SALES_VALID_SQL}",
+    "customerid, productid", SALES_ORDER_SQL, SALES_RENAMED_SQL)
+MERGE_CUSTOMERS_SQL = _customer_upsert_sql(latest_sql(
+    "opr_customers", CUSTOMER_VALID_SQL, "id", CUSTOMER_ORDER_SQL,
+    "id, name, country, updated_at"))
+MERGE_PRODUCTS_SQL = _product_upsert_sql(latest_sql(
+    "opr_products", PRODUCT_VALID_SQL, "id", PRODUCT_BY_ID_ORDER_SQL,
+    "id, name, groupname, updated_at"), fail_on_two_names=False)
+MERGE_SALES_SQL = _sales_upsert_sql(latest_sql(
+    "opr_sales", SALES_VALID_SQL, "customerid, productid", SALES_ORDER_SQL, SALES_RENAMED_SQL))
+EXTRACT_CUSTOMERS_INCREMENT_SQL = (
+    f"SELECT id, name, country, updated_at FROM opr_customers "
+    f"WHERE updated_at > {mark_sql('customers')}")
+EXTRACT_PRODUCTS_INCREMENT_SQL = (
+    f"SELECT id, name, groupname, updated_at FROM opr_products "
+    f"WHERE updated_at > {mark_sql('products')}")
+EXTRACT_SALES_INCREMENT_SQL = (
+    f"SELECT customerid, productid, qty, updated_at FROM opr_sales "
+    f"WHERE updated_at > {mark_sql('sales')}")
+ADVANCE_MARKS_SQL = """
+WITH n AS (
+  SELECT 'customers' AS table_name, COALESCE(max(updated_at), DATE '2000-01-01') AS last_update
+  FROM dwh_dim_customers
+  UNION ALL SELECT 'products', COALESCE(max(updated_at), DATE '2000-01-01') FROM dwh_dim_products
+  UNION ALL SELECT 'sales', COALESCE(max(updated_at), DATE '2000-01-01') FROM dwh_fact_sales)
+SELECT table_name, last_update FROM high_water_mark
+WHERE table_name NOT IN ('customers', 'products', 'sales') OR table_name IS NULL
+UNION ALL SELECT * FROM n
+"""
+SEED_MARKS_SQL = """
+SELECT table_name, last_update FROM high_water_mark
+UNION ALL
+SELECT s.table_name, DATE '1900-01-01' FROM
+  (SELECT unnest(['customers', 'products', 'sales']) AS table_name) s
+WHERE NOT EXISTS (SELECT 1 FROM high_water_mark m WHERE m.table_name = s.table_name)
+"""

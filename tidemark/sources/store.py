@@ -106,8 +106,9 @@ class Warehouse:
 
         ``observe`` names extra aggregate metrics computed while writing
         (for example the new maximum date, for the mark).  Null counts of
-        the table's required columns are observed the same way and refuse
-        the write.  ``only_if_rows`` leaves the table untouched when ``df``
+        the table's required columns are observed the same way; a write
+        that adds nulls to them is refused.  Nulls the table already held
+        (rows kept unchanged from earlier data) do not block it.  ``only_if_rows`` leaves the table untouched when ``df``
         is empty.  ``unique_key`` is checked on the written version before
         the table is switched to it.
         """
@@ -127,7 +128,12 @@ class Warehouse:
         result = WriteResult(path, got)
         bad = {c: got[f"null_{c}"] for c in required if got[f"null_{c}"]}
         if bad:
-            raise ConstraintViolation(f"{name}: null values in required columns {bad}")
+            before = self.read(name).agg(
+                *[F.count_if(F.col(c).isNull()).alias(c) for c in bad]).first()
+            added = {c: n - before[c] for c, n in bad.items() if n > before[c]}
+            if added:
+                raise ConstraintViolation(
+                    f"{name}: the write adds null values to required columns {added}")
         if unique_key:
             written = self.spark.read.parquet(path)
             repeated = key_repeats(written, unique_key).limit(5).collect()
