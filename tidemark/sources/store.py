@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.schemas import NOT_NULL, TABLE_SCHEMAS, ddl
 from tidemark.session import run_folder, unique_suffix
@@ -73,13 +74,17 @@ class Warehouse:
         return location.split(":", 1)[-1].startswith(self.root.split(":", 1)[-1])
 
     # -- creation --------------------------------------------------------
-    def create(self, name: str) -> bool:
-        """Create ``name`` empty with its declared columns unless it exists."""
+    def create(self, name: str, schema: T.StructType | None = None) -> bool:
+        """Create ``name`` empty unless it exists, with its declared columns
+        (or ``schema`` for a table that has no declaration)."""
         if self.exists(name):
             return False
+        schema = TABLE_SCHEMAS.get(name, schema)
+        if schema is None:
+            raise KeyError(f"no declared columns for table {name!r}")
         path = f"{self.root}/{name}/{unique_suffix()}"
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({ddl(TABLE_SCHEMAS[name])}) "
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({ddl(schema)}) "
             f"USING parquet LOCATION '{path}'")
         return True
 
@@ -112,7 +117,7 @@ class Warehouse:
         is empty.  ``unique_key`` is checked on the written version before
         the table is switched to it.
         """
-        self.create(name)
+        self.create(name, df.schema)
         required = NOT_NULL.get(name, ())
         metrics = {"rows": F.count(F.lit(1))}
         metrics.update({f"null_{c}": F.count_if(F.col(c).isNull()) for c in required})
@@ -150,7 +155,7 @@ class Warehouse:
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows; data attached from outside is first copied in."""
-        self.create(name)
+        self.create(name, df.schema)
         if not self._owned(self.location(name)):
             self.replace(name, self.read(name))
         schema = TABLE_SCHEMAS.get(name)
