@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.activity import SPAN_START
@@ -65,19 +65,46 @@ def heavy_hitter_customers(sales: DataFrame, threshold: float = 0.01) -> DataFra
                     (F.col("approx_rows") / total).alias("share")))
 
 
+def sample_size_cap(n: F.Column, fraction: float) -> F.Column:
+    """Largest sample a stratum of ``n`` rows may keep: the Bernoulli mean
+    plus four standard deviations, plus one."""
+    return F.floor(n * fraction + 4 * F.sqrt(n * fraction * (1 - fraction)) + 1)
+
+
 def sample_sales_by_country(sales: DataFrame, customers: DataFrame, fraction: float = 0.01,
                             seed: int = 42) -> DataFrame:
-    """Reproducible ~1% sample of source lines per customer country."""
+    """Reproducible ~``fraction`` sample of source lines per customer country.
+
+    Every line draws ``u = rand(seed)`` once, on the scan and before any
+    shuffle, so the same files and seed give the same sample; lines with
+    ``u < fraction`` are kept (a Bernoulli sample per stratum).  One
+    aggregate per stratum then gives its size, its kept count and its line
+    of smallest ``u``:
+
+    * a stratum that kept nothing keeps that smallest-``u`` line instead;
+    * a stratum whose draw overshoots four standard deviations above the
+      mean (only plausible for tiny strata) keeps its lowest-``u`` lines up
+      to that bound; the ranking window runs over those strata's kept
+      lines only.
+    """
     drawn = sales.where(F.col("customerid").isNotNull()).withColumn("_u", F.rand(seed))
     joined = drawn.join(customers.select(F.col("id").alias("customerid"), "country"),
                         "customerid")
     cols = ["country", "customerid", "productid", "qty", "updated_at"]
-    kept = joined.where(F.col("_u") < fraction).select(*cols)
-    smallest = joined.groupBy("country").agg(
-        F.min("_u").alias("_min_u"),
+    kept = joined.where(F.col("_u") < fraction)
+    stats = joined.groupBy("country").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("_u") < fraction).alias("_kept"),
         F.min_by(F.struct("customerid", "productid", "qty", "updated_at"), "_u").alias("_row"))
-    fallback = smallest.where(F.col("_min_u") >= fraction).select("country", "_row.*")
-    return kept.unionByName(fallback.select(*cols))
+    fallback = stats.where(F.col("_kept") == 0).select("country", "_row.*")
+    over = stats.where(F.col("_kept") > sample_size_cap(F.col("_n"), fraction)).select(
+        F.col("country").alias("_c"), sample_size_cap(F.col("_n"), fraction).alias("_cap"))
+    in_over = kept.country.eqNullSafe(over._c)
+    normal = kept.join(over, in_over, "left_anti")
+    trimmed = (kept.join(over, in_over)
+               .withColumn("_r", F.row_number().over(Window.partitionBy("_c").orderBy("_u")))
+               .where(F.col("_r") <= F.col("_cap")))
+    return (normal.select(*cols).unionByName(trimmed.select(*cols))
+            .unionByName(fallback.select(*cols)))
 
 
 def daily_group_series(sales: DataFrame, products: DataFrame, first: date, last: date
