@@ -26,9 +26,14 @@ def mark_rows(spark: SparkSession, values: dict[str, date | None]) -> DataFrame:
 
 
 def set_marks(marks: DataFrame, values: dict[str, date | None]) -> DataFrame:
-    """Replace or insert the named marks; other rows stay as they are."""
-    new = mark_rows(marks.sparkSession, values)
-    return upsert(marks, new, ["table_name"], ["last_update"], broadcast_batch=True)
+    """Replace or insert the named marks; other rows stay as they are.
+
+    The mark table holds one row per entity, so it is updated on the
+    driver: this plans no join and writes a single small file.
+    """
+    kept = [(r["table_name"], r["last_update"]) for r in marks.collect()
+            if r["table_name"] not in values]
+    return marks.sparkSession.createDataFrame(kept + list(values.items()), MARK_SCHEMA)
 
 
 def seed_marks(marks: DataFrame, names=("customers", "products", "sales"),

@@ -16,7 +16,7 @@ the batch:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.increment import all_present
@@ -67,21 +67,24 @@ def insert_if_absent(target: DataFrame, rows: DataFrame, keys) -> DataFrame:
         target.select(*keys), keys, "left_anti"))
 
 
-def batch_size_bound(batch: DataFrame) -> tuple[int, int]:
-    """(rows, bytes) of a batch, measured in one aggregate.
+def row_bytes_sum(batch: DataFrame) -> Column:
+    """Aggregate bounding the in-memory size of ``batch`` in bytes.
 
     Strings are measured by their UTF-8 length; every other value is
     counted as eight bytes, plus a fixed per-row overhead.
     """
-    widths = []
+    width = F.lit(16)
     for f in batch.schema.fields:
         if f.dataType.simpleString() == "string":
-            widths.append(F.coalesce(F.octet_length(f.name), F.lit(0)))
+            width = width + F.coalesce(F.octet_length(f.name), F.lit(0))
         else:
-            widths.append(F.lit(8))
-    row_bytes = sum(widths[1:], widths[0]) + F.lit(16) if widths else F.lit(16)
-    got = batch.agg(F.count(F.lit(1)).alias("rows"),
-                    F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")).first()
+            width = width + F.lit(8)
+    return F.coalesce(F.sum(width), F.lit(0))
+
+
+def batch_size_bound(batch: DataFrame) -> tuple[int, int]:
+    """(rows, bytes) of a batch, measured in one aggregate."""
+    got = batch.agg(F.count(F.lit(1)).alias("rows"), row_bytes_sum(batch).alias("bytes")).first()
     return int(got["rows"]), int(got["bytes"])
 
 

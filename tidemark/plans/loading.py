@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 from tidemark.operators.checks import SchemaMismatch, schema_problems
 from tidemark.operators.increment import clean, extract, latest_per_key, read_mark, stage
 from tidemark.operators.marks import max_updated, seed_marks, set_marks, table_mark
-from tidemark.operators.merge import batch_size_bound, broadcast_limit, upsert
+from tidemark.operators.merge import (batch_size_bound, broadcast_limit, row_bytes_sum,
+                                     upsert)
 from tidemark.schemas import (CUSTOMERS, DEFAULT_AS_OF, ENTITIES, PRODUCTS, SALES,
                               TABLE_SCHEMAS, TASK_LOG_SCHEMA, Entity)
 from tidemark.session import utc_now
@@ -89,13 +90,26 @@ class StepLog:
         pending, self.written = self.rows[self.written:], len(self.rows)
         if pending:
             spark = self.warehouse.spark
-            self.warehouse.append("task_log", spark.createDataFrame(pending, TASK_LOG_SCHEMA))
+            self.warehouse.append("task_log", spark.createDataFrame(pending, TASK_LOG_SCHEMA),
+                                  files=1)
 
 
 def default_run_id(kind: str = "manual") -> str:
     return f"{kind}__{utc_now().isoformat()}+00:00"
 
 
+def staged_key_check(entity: Entity) -> tuple[str, ...] | None:
+    """The staging key to verify before writing, or None when the dedup
+    already guarantees it.
+
+    Keeping one row per dedup key makes every superset of the (renamed)
+    dedup key unique by construction; only products, which deduplicate on
+    (id, name) but stage under id, can violate their staging key.
+    """
+    dedup = {entity.renamed(c) for c in entity.dedup_key}
+    return None if dedup <= set(entity.staged_unique) else entity.staged_unique
+
+
 def initialize(warehouse: Warehouse, tables: Iterable[str] = ALL_TABLES) -> DataFrame:
     """Create every missing table with its declared columns, keep existing
     tables and rows, and seed the three marks with 1900-01-01 where absent.
@@ -144,12 +158,15 @@ def run_load(warehouse: Warehouse, entity: Entity, source: DataFrame, *,
     def transform_to_staging():
         staged = stage(entity, warehouse.read(entity.mirror))
         written = warehouse.replace(entity.staging, staged, only_if_rows=True,
-                                    unique_key=entity.staged_unique)
+                                    unique_key=staged_key_check(entity),
+                                    observe={"bytes": row_bytes_sum(staged)})
         result.staged_rows = written.rows
+        if written.swapped:
+            state["staged"] = (written.rows, int(written.metrics["bytes"] or 0))
 
     def load_to_warehouse():
         staged = warehouse.read(entity.staging)
-        rows, size = batch_size_bound(staged)
+        rows, size = state.get("staged") or batch_size_bound(staged)
         target = warehouse.read(entity.target)
         if rows == 0:
             state["new_mark"] = table_mark(target)
@@ -164,7 +181,7 @@ def run_load(warehouse: Warehouse, entity: Entity, source: DataFrame, *,
     def update_mark():
         marks = warehouse.read("high_water_mark")
         warehouse.replace("high_water_mark",
-                          set_marks(marks, {entity.name: state["new_mark"]}))
+                          set_marks(marks, {entity.name: state["new_mark"]}), files=1)
         result.mark = state["new_mark"]
 
     steps = (("get_mark", get_mark), ("extract_to_mirror", extract_to_mirror),

@@ -51,6 +51,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self._known: set[str] = set()
+        self._owned: dict[str, bool] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}'")
 
     @classmethod
@@ -63,15 +65,24 @@ class Warehouse:
         return f"`{self.database}`.`{name}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+        if name in self._known:
+            return True
+        found = self.spark.catalog.tableExists(f"{self.database}.{name}")
+        if found:
+            self._known.add(name)
+        return found
 
     def location(self, name: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}") \
             .where(F.col("col_name") == "Location").collect()
         return rows[0]["data_type"]
 
-    def _owned(self, location: str) -> bool:
-        return location.split(":", 1)[-1].startswith(self.root.split(":", 1)[-1])
+    def owns(self, name: str) -> bool:
+        """True when the table's files lie in this warehouse's folder."""
+        if name not in self._owned:
+            location = self.location(name).split(":", 1)[-1]
+            self._owned[name] = location.startswith(self.root.split(":", 1)[-1])
+        return self._owned[name]
 
     # -- creation --------------------------------------------------------
     def create(self, name: str, schema: T.StructType | None = None) -> bool:
@@ -86,12 +97,16 @@ class Warehouse:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({ddl(schema)}) "
             f"USING parquet LOCATION '{path}'")
+        self._known.add(name)
+        self._owned[name] = True
         return True
 
     def attach(self, name: str, path: str) -> None:
         """Register existing Parquet data as table ``name``, read-only."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{path}'")
+        self._known.add(name)
+        self._owned[name] = False
 
     # -- reads -----------------------------------------------------------
     def read(self, name: str) -> DataFrame:
@@ -105,8 +120,8 @@ class Warehouse:
 
     # -- writes ----------------------------------------------------------
     def replace(self, name: str, df: DataFrame, *, observe: dict[str, Column] | None = None,
-                only_if_rows: bool = False, unique_key: tuple[str, ...] | None = None
-                ) -> WriteResult:
+                only_if_rows: bool = False, unique_key: tuple[str, ...] | None = None,
+                files: int | None = None) -> WriteResult:
         """Replace the rows of ``name`` with ``df`` in one pass over ``df``.
 
         ``observe`` names extra aggregate metrics computed while writing
@@ -115,7 +130,8 @@ class Warehouse:
         that adds nulls to them is refused.  Nulls the table already held
         (rows kept unchanged from earlier data) do not block it.  ``only_if_rows`` leaves the table untouched when ``df``
         is empty.  ``unique_key`` is checked on the written version before
-        the table is switched to it.
+        the table is switched to it.  ``files`` caps the number of files
+        written, for small control tables.
         """
         self.create(name, df.schema)
         required = NOT_NULL.get(name, ())
@@ -127,6 +143,8 @@ class Warehouse:
         schema = TABLE_SCHEMAS.get(name)
         if schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        if files:
+            df = df.coalesce(files)
         df.observe(obs, *[expr.alias(key) for key, expr in metrics.items()]) \
             .write.mode("errorifexists").parquet(path)
         got = dict(obs.get)
@@ -151,16 +169,19 @@ class Warehouse:
             return result
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
+        self._owned[name] = True
         return result
 
-    def append(self, name: str, df: DataFrame) -> None:
+    def append(self, name: str, df: DataFrame, files: int | None = None) -> None:
         """Append rows; data attached from outside is first copied in."""
         self.create(name, df.schema)
-        if not self._owned(self.location(name)):
+        if not self.owns(name):
             self.replace(name, self.read(name))
         schema = TABLE_SCHEMAS.get(name)
         if schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        if files:
+            df = df.coalesce(files)
         df.write.insertInto(f"{self.database}.{name}")
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
 
