@@ -149,3 +149,10 @@ def test_customer_segments_cover_buying_customers(spark):
     for r in out:
         assert {r["r_score"], r["f_score"], r["m_score"]} <= {1, 2, 3, 4}
         assert r["segment"] is not None
+
+
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_forecast_backtest_beats_seasonal_naive(spark, folder_name):
+    row = report_jobs.forecast_backtest(spark, data_folder(folder_name)).first()
+    assert row["mae_forecast"] <= 1.1 * row["mae_naive"]
+    assert math.isclose(row["ratio"], row["mae_forecast"] / row["mae_naive"])

@@ -188,3 +188,26 @@ WHERE s.updated_at <= DATE '2026-03-01'
 GROUP BY c.id
 HAVING max(s.updated_at) < DATE '2026-03-01' - 29
 """
+
+
+def late_sales_not_loaded(sales: DataFrame, fact: DataFrame, mark: date) -> DataFrame:
+    """Source lines dated on or before the sales mark whose pair is absent
+    from the fact: late arrivals that the strict mark filter never loads.
+
+    The fact's pairs are deduplicated map-side before the anti join.
+    """
+    late = sales.where(F.col("customerid").isNotNull() & F.col("productid").isNotNull()
+                       & (F.col("updated_at") <= F.lit(mark)))
+    loaded = fact.select(F.col("customer_id").alias("customerid"),
+                         F.col("product_id").alias("productid")).distinct()
+    return late.join(loaded, ["customerid", "productid"], "left_anti")
+
+
+LATE_SALES_NOT_LOADED_SQL = """
+SELECT customerid, productid, qty, updated_at FROM opr_sales s
+WHERE customerid IS NOT NULL AND productid IS NOT NULL
+  AND updated_at <= (SELECT COALESCE(last_update, DATE '2026-03-01') FROM high_water_mark
+                     WHERE table_name = 'sales')
+  AND NOT EXISTS (SELECT 1 FROM dwh_fact_sales f
+                  WHERE f.customer_id = s.customerid AND f.product_id = s.productid)
+"""

@@ -157,27 +157,29 @@ def forecast_daily_qty_by_group(sales: DataFrame, products: DataFrame,
 
 def forecast_backtest(sales: DataFrame, products: DataFrame, cutoff: date, horizon: int = 14,
                       weeks: int = 4, start: date = SPAN_START) -> DataFrame:
-    """Mean absolute error, summed over groups, of the forecast fitted
-    through ``cutoff`` and of the seasonal-naive forecast (the value seven
-    days earlier, repeated weekly from the fitting window)."""
+    """Backtest of :func:`weekday_profile_forecast`: fitted on days through
+    ``cutoff`` and scored on the ``horizon`` days after it.
+
+    Returns one row: the mean absolute error per group summed over groups,
+    for the forecast and for the seasonal-naive forecast that repeats each
+    day's value from seven days earlier, and their ratio.
+    """
     end = cutoff + timedelta(days=horizon)
     series = daily_group_series(sales, products, start, end)
-    fitted = series.where(F.col("day") <= F.lit(cutoff))
-    forecast = weekday_profile_forecast(fitted, cutoff, horizon, weeks)
-    actual = series.where(F.col("day") > F.lit(cutoff))
-    last_week = fitted.where(F.col("day") > F.lit(cutoff - timedelta(days=7))).select(
-        F.col("groupname").alias("g"), F.dayofweek("day").alias("dow"),
-        F.col("qty").alias("naive"))
-    scored = (actual.join(forecast.withColumnRenamed("groupname", "g2"),
-                          actual.groupname.eqNullSafe(F.col("g2"))
-                          & (actual.day == forecast.day))
-              .join(last_week, actual.groupname.eqNullSafe(F.col("g"))
-                    & (F.dayofweek(actual.day) == F.col("dow"))))
-    per_group = scored.groupBy(actual.groupname).agg(
-        F.avg(F.abs(F.col("qty") - F.col("forecast_qty"))).alias("mae_model"),
-        F.avg(F.abs(F.col("qty") - F.col("naive"))).alias("mae_naive"))
-    return per_group.agg(F.sum("mae_model").alias("mae_model"),
-                         F.sum("mae_naive").alias("mae_naive"))
+    forecast = weekday_profile_forecast(series.where(F.col("day") <= F.lit(cutoff)), cutoff,
+                                        horizon, weeks)
+    actual = series.where(F.col("day") > F.lit(cutoff)).alias("a")
+    week_before = series.select(F.col("groupname").alias("g"),
+                                F.date_add("day", 7).alias("d"), F.col("qty").alias("naive"))
+    scored = (actual.join(forecast.alias("f"), F.col("a.groupname").eqNullSafe(F.col("f.groupname"))
+                          & (F.col("a.day") == F.col("f.day")))
+              .join(week_before, F.col("a.groupname").eqNullSafe(F.col("g"))
+                    & (F.col("a.day") == F.col("d"))))
+    per_group = scored.groupBy(F.col("a.groupname")).agg(
+        F.avg(F.abs(F.col("a.qty") - F.col("forecast_qty"))).alias("m"),
+        F.avg(F.abs(F.col("a.qty") - F.col("naive"))).alias("n"))
+    totals = per_group.agg(F.sum("m").alias("mae_forecast"), F.sum("n").alias("mae_naive"))
+    return totals.select("*", (F.col("mae_forecast") / F.col("mae_naive")).alias("ratio"))
 
 
 def customer_segments(sales: DataFrame, customers: DataFrame, products: DataFrame,

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import activity, analytics, reports
+from tidemark.operators.increment import read_mark
 from tidemark.schemas import DEFAULT_AS_OF
 from tidemark.sources.files import SourceFolder
 
@@ -145,3 +146,18 @@ def customer_segments(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS
     t = SourceFolder(spark, folder)
     return analytics.customer_segments(t["opr_sales"], t["dwh_dim_customers"],
                                        t["dwh_dim_products"], as_of)
+
+
+def forecast_backtest(spark: SparkSession, folder: str, cutoff: date = date(2026, 2, 15)
+                      ) -> DataFrame:
+    """Forecast error on the two weeks after ``cutoff`` next to seasonal naive."""
+    t = SourceFolder(spark, folder)
+    return analytics.forecast_backtest(t["opr_sales"], t["dwh_dim_products"], cutoff)
+
+
+def late_sales_not_loaded(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF
+                          ) -> DataFrame:
+    """Source lines dated on or before the sales mark whose pair the fact lacks."""
+    t = SourceFolder(spark, folder)
+    mark = read_mark(t["high_water_mark"], "sales", as_of)
+    return activity.late_sales_not_loaded(t["opr_sales"], t["dwh_fact_sales"], mark)
