@@ -54,12 +54,12 @@ def heavy_hitter_customers(sales: DataFrame, threshold: float = 0.01) -> DataFra
     """Customers holding at least ``threshold`` of all sales lines.
 
     Counts per customer are exact (map-side partial counts, so the hot
-    customer is one row per task); the total comes from a scalar subquery
-    that shares the scan.
+    customer is one row per task); the total is the sum of those counts, a
+    scalar subquery over the same exchange, so the source is scanned once.
     """
     rows = sales.where(F.col("customerid").isNotNull())
     counts = rows.groupBy("customerid").agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = rows.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("approx_rows")).scalar()
     return (counts.where(F.col("approx_rows") >= F.lit(threshold) * total)
             .select("customerid", "approx_rows",
                     (F.col("approx_rows") / total).alias("share")))
@@ -77,25 +77,29 @@ def sample_sales_by_country(sales: DataFrame, customers: DataFrame, fraction: fl
 
     Every line draws ``u = rand(seed)`` once, on the scan and before any
     shuffle, so the same files and seed give the same sample; lines with
-    ``u < fraction`` are kept (a Bernoulli sample per stratum).  One
-    aggregate per stratum then gives its size, its kept count and its line
-    of smallest ``u``:
+    ``u < fraction`` are kept (a Bernoulli sample per stratum).  Stratum
+    statistics (size, kept count, line of smallest ``u``) are reduced per
+    customer before the customer join and then per country, so neither
+    the full source nor a hot stratum ever crosses a join or meets in one
+    task:
 
-    * a stratum that kept nothing keeps that smallest-``u`` line instead;
+    * a stratum that kept nothing keeps its smallest-``u`` line instead;
     * a stratum whose draw overshoots four standard deviations above the
       mean (only plausible for tiny strata) keeps its lowest-``u`` lines up
       to that bound; the ranking window runs over those strata's kept
       lines only.
     """
     drawn = sales.where(F.col("customerid").isNotNull()).withColumn("_u", F.rand(seed))
-    joined = drawn.join(customers.select(F.col("id").alias("customerid"), "country"),
-                        "customerid")
-    cols = ["country", "customerid", "productid", "qty", "updated_at"]
-    kept = joined.where(F.col("_u") < fraction)
-    stats = joined.groupBy("country").agg(
+    line = F.struct("_u", "customerid", "productid", "qty", "updated_at")
+    country_of = customers.select(F.col("id").alias("customerid"), "country")
+    per_customer = drawn.groupBy("customerid").agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(F.col("_u") < fraction).alias("_kept"),
-        F.min_by(F.struct("customerid", "productid", "qty", "updated_at"), "_u").alias("_row"))
-    fallback = stats.where(F.col("_kept") == 0).select("country", "_row.*")
+        F.min(line).alias("_first"))
+    stats = per_customer.join(country_of, "customerid").groupBy("country").agg(
+        F.sum("_n").alias("_n"), F.sum("_kept").alias("_kept"), F.min("_first").alias("_first"))
+    cols = ["country", "customerid", "productid", "qty", "updated_at"]
+    kept = drawn.where(F.col("_u") < fraction).join(country_of, "customerid")
+    fallback = stats.where(F.col("_kept") == 0).select("country", "_first.*")
     over = stats.where(F.col("_kept") > sample_size_cap(F.col("_n"), fraction)).select(
         F.col("country").alias("_c"), sample_size_cap(F.col("_n"), fraction).alias("_cap"))
     in_over = kept.country.eqNullSafe(over._c)
