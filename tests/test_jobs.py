@@ -161,3 +161,12 @@ def test_upsert_is_idempotent_order_free_and_keeps_keys_unique(spark, rows, targ
     keys = [(r[0], r[1]) for r in a]
     assert len(keys) == len(set(keys))
     assert set(keys) == set(target) | {(r[0], r[1]) for r in batch.collect()}
+
+
+def test_count_products_is_callable_from_sql(spark):
+    from tidemark.functions.sql import register_count_products
+    folder = data_folder("sf0.01")
+    spark.read.parquet(f"{folder}/dwh_dim_products.parquet").createOrReplaceTempView("dim_p")
+    register_count_products(spark, "dim_p")
+    expected = duck(folder).execute("SELECT count(*) FROM dwh_dim_products").fetchall()[0][0]
+    assert spark.sql("SELECT count_products() AS n").first()["n"] == expected

@@ -5,9 +5,9 @@ target rows with their matched columns replaced, plus batch rows whose key
 is new.  Two physical plans are used, chosen from a measured size bound of
 the batch:
 
-* small batch (the daily increment): the batch is broadcast.  The target is
-  scanned once in full and once for its key columns only, and is never
-  shuffled.
+* small batch (the daily increment, up to a measured 128 MB by default):
+  the batch is broadcast.  The target is scanned once in full and once for
+  its key columns only, and is never shuffled.
 * large batch (initial loads, whole-source merges): a full outer join on
   the key.  Keys are unique on both sides, so no key is hot; target rows
   with a null key part can never match and bypass the join, so they cannot
@@ -88,15 +88,28 @@ def batch_size_bound(batch: DataFrame) -> tuple[int, int]:
     return int(got["rows"]), int(got["bytes"])
 
 
+# Default largest upsert batch, in bytes of measured row data, that is
+# broadcast.  The batch size is measured exactly (not estimated), so this can
+# safely exceed Spark's threshold for estimated sizes.
+DEFAULT_UPSERT_BROADCAST_BYTES = 128 << 20
+
+
 def broadcast_limit(spark) -> int:
-    """Largest batch, in bytes, that an upsert broadcasts (the session's
-    broadcast threshold)."""
-    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    """Largest measured batch, in bytes, that an upsert broadcasts.
+
+    Set ``tidemark.upsert.maxBroadcastBytes`` to change it; a value of 0
+    (or ``spark.sql.autoBroadcastJoinThreshold`` = -1) disables the
+    broadcast plan.
+    """
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").strip() == "-1":
+        return 0
+    raw = spark.conf.get("tidemark.upsert.maxBroadcastBytes", None)
+    if raw is None:
+        return DEFAULT_UPSERT_BROADCAST_BYTES
     try:
-        value = int(raw)
+        return max(int(raw), 0)
     except ValueError:
-        value = _parse_bytes(raw)
-    return max(value, 0)
+        return max(_parse_bytes(raw), 0)
 
 
 def _parse_bytes(text: str) -> int:
