@@ -1,10 +1,10 @@
 """Streaming queries: continuous extract and upsert of sales, event-time
 daily quantities, failed-step alerts and load sessions.
 
-Each builder takes a streaming DataFrame and returns a started query (or
-the streaming DataFrame for the caller to start); the ``run_*`` helpers run
-a query over everything currently available and return the sink's
-contents, which is how batch callers and tests use them.
+Each builder takes a streaming DataFrame and returns either a started
+query or the streaming DataFrame for the caller to start.  Queries use an
+available-now trigger: a run processes everything present and stops, and
+the next run resumes from the checkpoint.
 """
 
 from __future__ import annotations
@@ -20,21 +20,28 @@ from tidemark.functions.text import error_type
 from tidemark.operators.increment import clean, latest_per_key
 from tidemark.operators.merge import batch_size_bound, broadcast_limit, upsert
 from tidemark.schemas import SALES, TABLE_SCHEMAS
+from tidemark.sources.files import table_path
 from tidemark.sources.store import Warehouse
 
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder``.
+    """Stream table ``name`` of ``folder`` with its declared schema.
 
-    Files named ``<name>.parquet`` directly in the folder, or inside a
-    ``<name>.parquet`` sub-folder, are read with the declared schema; new
-    files are picked up as they arrive.
+    A table stored as a folder of Parquet files (``<name>.parquet/``) is
+    streamed as that folder, so files added to it later are picked up.  A
+    table stored as a single file is streamed from its parent folder,
+    filtered to that file name.
     """
+    path = table_path(folder, name)
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    files = spark.read.parquet(path).inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(path)
 
 
 def row_fingerprint(df: DataFrame) -> F.Column:
