@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.activity import SPAN_START
 from tidemark.schemas import DEFAULT_AS_OF
+from tidemark.session import checkpointed
 
 
 def approx_distinct_customers_per_country(sales: DataFrame, customers: DataFrame,
@@ -191,10 +192,11 @@ def customer_segments(sales: DataFrame, customers: DataFrame, products: DataFram
     """Recency / frequency / quantity segments of dimension customers.
 
     Per customer: lines, active days, days since the last sale up to
-    ``as_of``, net quantity and distinct product groups bought.  Each of
-    recency, frequency and quantity is scored 1-4 against quartiles
-    estimated with ``percentile_approx`` over all customers (a scalar
-    subquery, no collect), and the scores name the segment.
+    ``as_of``, net quantity and distinct product groups bought.  The
+    profile (one row per customer) is checkpointed to the shared folder so
+    it is computed once; recency, frequency and quantity are then scored
+    1-4 against quartiles estimated with ``percentile_approx`` (nine numbers
+    reach the driver), and the scores name the segment.
     """
     lines = sales.where(F.col("customerid").isNotNull() & (F.col("updated_at") <= F.lit(as_of)))
     per_day = lines.groupBy("customerid", "updated_at").agg(
@@ -211,13 +213,14 @@ def customer_segments(sales: DataFrame, customers: DataFrame, products: DataFram
                .withColumn("groups", F.coalesce("groups", F.lit(0)))
                .join(customers.select(F.col("id").alias("customerid"), "country"), "customerid")
                .withColumn("recency_days", F.datediff(F.lit(as_of), F.col("last_sale"))))
+    profile = checkpointed(profile)
     cuts = profile.agg(
         F.percentile_approx("recency_days", [0.25, 0.5, 0.75], accuracy).alias("r"),
         F.percentile_approx("lines", [0.25, 0.5, 0.75], accuracy).alias("f"),
-        F.percentile_approx("total_qty", [0.25, 0.5, 0.75], accuracy).alias("m"))
+        F.percentile_approx("total_qty", [0.25, 0.5, 0.75], accuracy).alias("m")).first()
 
     def score(column: str, cut: str, high_is_good: bool = True):
-        q = cuts.select(F.col(cut)).scalar()
+        q = [F.lit(v) for v in cuts[cut]]
         value = F.col(column)
         s = (F.when(value <= q[0], 1).when(value <= q[1], 2).when(value <= q[2], 3)
              .otherwise(4))

@@ -69,3 +69,16 @@ def unique_suffix() -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new folder for one job run below the shared working folder."""
     return f"{work_root(spark)}/tidemark/{label}-{unique_suffix()}"
+
+
+def checkpointed(df):
+    """``df`` materialised in the shared working folder, with its lineage cut.
+
+    Uses Spark's reliable checkpoint; the checkpoint folder is placed below
+    ``spark.checkpoint.dir`` when the context has none yet.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{work_root(spark)}/tidemark/rdd-checkpoints")
+    return df.checkpoint(eager=True)
