@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 def elapsed_seconds(start: Column, end: Column) -> Column:
     """``end - start`` in seconds as decimal(12,3), rounded half up."""
-    micros = F.timestampdiff("MICROSECOND", start, end).cast("decimal(20,0)")
+    micros = F.timestamp_diff("MICROSECOND", start, end).cast("decimal(20,0)")
     return F.round(micros / F.lit(1_000_000), 3).cast("decimal(12,3)")
 
 
@@ -30,7 +30,3 @@ def calendar(spark: SparkSession, first: date, last: date, name: str = "day"):
 def utc_day(ts: Column) -> Column:
     """Calendar day of a UTC timestamp."""
     return F.to_date(ts)
-
-
-def month_start(d: Column) -> Column:
-    return F.trunc(d, "month")

@@ -82,13 +82,6 @@ def null_counts(table_name: str, df: DataFrame, columns) -> DataFrame:
         F.expr(f"stack({len(columns)}, {stacked}) as (column_name, null_count)"))
 
 
-def require_no_nulls(df: DataFrame, columns, what: str = "rows") -> None:
-    """Raise before a write when a required column holds a null."""
-    got = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns]).first()
-    bad = {c: got[c] for c in columns if got[c]}
-    if bad:
-        raise ValueError(f"{what}: nulls in required columns {bad}")
-
 
 # Reference SQL (DuckDB dialect).
 

@@ -102,10 +102,6 @@ def stage(entity: Entity, batch: DataFrame) -> DataFrame:
     return latest.select(*[F.col(c).alias(entity.renamed(c)) for c in batch.columns])
 
 
-def staged_batch(entity: Entity, source: DataFrame, mark: date) -> DataFrame:
-    """What the next load would stage from ``source`` for this mark."""
-    return stage(entity, extract(entity, source, mark))
-
 
 # SQL text of the same steps, for reference queries in DuckDB dialect.
 

@@ -156,10 +156,6 @@ class Entity:
     def source_schema(self) -> T.StructType:
         return TABLE_SCHEMAS[self.source]
 
-    @property
-    def target_schema(self) -> T.StructType:
-        return TABLE_SCHEMAS[self.target]
-
     def renamed(self, column: str) -> str:
         return dict(self.renames).get(column, column)
 

@@ -31,11 +31,6 @@ def build_session(app_name: str = "tidemark", master: str | None = None,
     return builder.getOrCreate()
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Pin the runtime settings on an existing session."""
-    for key, value in SESSION_DEFAULTS.items():
-        spark.conf.set(key, value)
-
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
