@@ -67,3 +67,20 @@ def test_range_predicates_read_every_row_once(partitions):
               for p in preds]
     assert sum(counts) == total
     assert preds[-1] == "customerid IS NULL"
+
+
+def test_day_boundaries_do_not_depend_on_session_time_zone(spark):
+    from tests.conftest import assert_same_rows
+    from tidemark.plans import log_jobs
+    from tidemark.streaming import jobs as stream_jobs
+    folder = data_folder("sf0.01")
+    con = duck(folder)
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        daily = [tuple(r) for r in stream_jobs.stream_daily_qty(spark, folder).collect()]
+        rates = [tuple(r) for r in log_jobs.failure_rate_by_day(spark, folder).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(daily, con.execute(stream_jobs.STREAM_DAILY_QTY_SQL).fetchall(), "daily")
+    from tidemark.operators.steplog import FAILURE_RATE_BY_DAY_SQL
+    assert_same_rows(rates, con.execute(FAILURE_RATE_BY_DAY_SQL).fetchall(), "rates")

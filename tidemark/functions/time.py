@@ -30,3 +30,9 @@ def calendar(spark: SparkSession, first: date, last: date, name: str = "day"):
 def utc_day(ts: Column) -> Column:
     """Calendar day of a UTC timestamp."""
     return F.to_date(ts)
+
+
+def timestamp_literal(value: datetime) -> Column:
+    """A naive datetime as a time-zone-free timestamp literal, unaffected by
+    the session or process time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

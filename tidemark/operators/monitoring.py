@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.text import is_blank
+from tidemark.functions.time import timestamp_literal
 from tidemark.operators.increment import (all_present, clean, extract, first_missing,
                                           latest_sql, mark_sql, read_mark, stage)
 from tidemark.schemas import DEFAULT_AS_OF, ENTITIES
@@ -170,7 +171,7 @@ def rejected_rows(marks: DataFrame, sources: dict[str, DataFrame], loaded_at,
             F.lit(entity.name).alias("entity"), first_missing(entity.required).alias("reason"),
             F.col(key1).alias("key1"),
             (F.col(key2) if key2 else F.lit(None).cast("bigint")).alias("key2"),
-            "updated_at", F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"))
+            "updated_at", timestamp_literal(loaded_at).alias("loaded_at"))
             .where(F.col("reason").isNotNull()))
     return _union(parts)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import normalized_text
+from tidemark.functions.time import timestamp_literal
 from tidemark.operators.increment import all_present, latest_per_key
 
 
@@ -174,7 +175,7 @@ def audit_customers(dim: DataFrame, now) -> DataFrame:
     ``now`` is read once per run, so start, end and creation times are
     equal and every duration is 0.000.
     """
-    ts = F.lit(now).cast("timestamp_ntz")
+    ts = timestamp_literal(now)
     return dim.where(F.col("country").isNull()).select(
         F.lit("dwh_dim_customers").alias("object_name"), "id",
         ts.alias("start_time"), ts.alias("end_time"),

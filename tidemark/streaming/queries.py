@@ -98,15 +98,20 @@ def daily_qty(stream: DataFrame, first: date, last: date) -> DataFrame:
 
     Rows outside [first, last] are dropped before windowing; the watermark
     allows lateness across the whole span, so no row inside it is lost,
-    and window state older than the span is evicted.
+    and window state older than the span is evicted.  Event time is the
+    UTC midnight of each date and windows align to UTC days, so a day is
+    the same calendar day whatever the session time zone.
     """
     span_days = (last - first).days + 1
     events = (stream.where(F.col("updated_at").between(F.lit(first), F.lit(last)))
-              .withColumn("event_time", F.col("updated_at").cast("timestamp")))
+              .withColumn("event_time",
+                          F.timestamp_seconds(F.unix_date("updated_at") * F.lit(86400))))
     return (events.withWatermark("event_time", f"{span_days} days")
             .groupBy(F.window("event_time", "1 day").alias("w"))
             .agg(F.count(F.lit(1)).alias("row_count"), F.sum("qty").alias("total_qty"))
-            .select(F.to_date(F.col("w.start")).alias("day"), "row_count", "total_qty"))
+            .select(F.date_from_unix_date(
+                F.floor(F.unix_seconds(F.col("w.start")) / F.lit(86400)).cast("int"))
+                .alias("day"), "row_count", "total_qty"))
 
 
 def keyed_upsert_sink(warehouse: Warehouse, table: str, keys: list[str], columns: list[str]
