@@ -27,13 +27,19 @@ def read_mark(marks: DataFrame, entity: str, as_of: date = DEFAULT_AS_OF) -> dat
     load without a mark would silently reload everything.
     """
     rows = (marks.where(F.col("table_name") == F.lit(entity))
-            .select(F.coalesce("last_update", F.lit(as_of)).alias("mark"))
-            .limit(2).collect())
-    if not rows:
+            .select("table_name", "last_update").limit(2).collect())
+    return mark_from_rows([(r["table_name"], r["last_update"]) for r in rows], entity, as_of)
+
+
+def mark_from_rows(rows: list[tuple], entity: str, as_of: date = DEFAULT_AS_OF) -> date:
+    """The mark of ``entity`` among (table_name, last_update) rows already
+    read from the mark table; same rules as :func:`read_mark`."""
+    found = [value for name, value in rows if name == entity]
+    if not found:
         raise MissingMark(f"high_water_mark has no row for {entity!r}")
-    if len(rows) > 1:
+    if len(found) > 1:
         raise MissingMark(f"high_water_mark has several rows for {entity!r}")
-    return rows[0]["mark"]
+    return found[0] if found[0] is not None else as_of
 
 
 def effective_marks(marks: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -29,12 +29,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.checks import SchemaMismatch, schema_problems
-from tidemark.operators.increment import clean, extract, latest_per_key, read_mark, stage
-from tidemark.operators.marks import max_updated, seed_marks, set_marks, table_mark
+from tidemark.operators.increment import (clean, extract, latest_per_key, mark_from_rows,
+                                         read_mark, stage)
+from tidemark.operators.marks import (max_updated, seed_marks, set_marks, table_mark,
+                                     updated_mark_rows)
 from tidemark.operators.merge import (batch_size_bound, broadcast_limit, row_bytes_sum,
                                      upsert)
 from tidemark.schemas import (CUSTOMERS, DEFAULT_AS_OF, ENTITIES, PRODUCTS, SALES,
-                              TASK_LOG_SCHEMA, Entity)
+                              MARK_SCHEMA, TASK_LOG_SCHEMA, Entity)
 from tidemark.session import utc_now
 from tidemark.functions.time import seconds_between
 from tidemark.sources.store import Warehouse
@@ -145,7 +147,9 @@ def run_load(warehouse: Warehouse, entity: Entity, source: DataFrame, *,
         return action
 
     def get_mark():
-        state["mark"] = read_mark(warehouse.read("high_water_mark"), entity.name, as_of)
+        state["marks"] = [(r["table_name"], r["last_update"])
+                          for r in warehouse.read("high_water_mark").collect()]
+        state["mark"] = mark_from_rows(state["marks"], entity.name, as_of)
 
     def extract_to_mirror():
         problems = schema_problems(source, entity.source_schema)
@@ -179,9 +183,9 @@ def run_load(warehouse: Warehouse, entity: Entity, source: DataFrame, *,
         state["new_mark"] = written.metrics["mark"]
 
     def update_mark():
-        marks = warehouse.read("high_water_mark")
+        rows = updated_mark_rows(state["marks"], {entity.name: state["new_mark"]})
         warehouse.replace("high_water_mark",
-                          set_marks(marks, {entity.name: state["new_mark"]}), files=1)
+                          warehouse.spark.createDataFrame(rows, MARK_SCHEMA), files=1)
         result.mark = state["new_mark"]
 
     steps = (("get_mark", get_mark), ("extract_to_mirror", extract_to_mirror),
