@@ -32,7 +32,9 @@ def utc_day(ts: Column) -> Column:
     return F.to_date(ts)
 
 
-def timestamp_literal(value: datetime) -> Column:
-    """A naive datetime as a time-zone-free timestamp literal, unaffected by
-    the session or process time zone."""
+def timestamp_literal(value: datetime | date) -> Column:
+    """A naive datetime (or a date, at midnight) as a time-zone-free
+    timestamp literal, unaffected by the session or process time zone."""
+    if not isinstance(value, datetime):
+        value = datetime(value.year, value.month, value.day)
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
