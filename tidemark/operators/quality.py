@@ -11,8 +11,13 @@ from tidemark.operators.increment import all_present, latest_per_key
 
 
 def customer_change_history(customers: DataFrame) -> DataFrame:
-    """Validity interval of every distinct dated state of each customer."""
-    states = customers.where(F.col("updated_at").isNotNull()).distinct()
+    """Validity interval of every distinct dated state of each customer.
+
+    Rows are hash-partitioned by id once; the dedup and the window both
+    reuse that partitioning, so the table is shuffled a single time.
+    """
+    states = (customers.where(F.col("updated_at").isNotNull())
+              .repartition("id").dropDuplicates())
     w = Window.partitionBy("id").orderBy(F.col("updated_at").asc_nulls_first(),
                                          F.col("name").asc_nulls_first(),
                                          F.col("country").asc_nulls_first())
@@ -120,27 +125,34 @@ FROM (SELECT count(*) AS n FROM opr_sales GROUP BY customerid, productid, qty, u
 
 
 def country_spelling_variants(*tables: DataFrame) -> DataFrame:
-    """Countries that differ only by case or surrounding blanks."""
+    """Countries that differ only by case or surrounding blanks.
+
+    Raw spellings are collected as sets per normalized value, merged
+    map-side; a value is reported when its set holds more than one.
+    """
     values = tables[0].select("country")
     for t in tables[1:]:
         values = values.unionByName(t.select("country"))
     spelled = (values.select(normalized_text(F.col("country")).alias("normalized"),
                              F.col("country").alias("raw"))
-               .where(F.col("normalized").isNotNull() & (F.col("normalized") != ""))
-               .distinct())
+               .where(F.col("normalized").isNotNull() & (F.col("normalized") != "")))
     grouped = spelled.groupBy("normalized").agg(
-        F.count(F.lit(1)).alias("variant_count"),
-        F.array_sort(F.collect_list("raw")).alias("variants"))
-    return grouped.where(F.col("variant_count") > 1)
+        F.array_sort(F.collect_set("raw")).alias("variants"))
+    return (grouped.select("normalized", F.size("variants").cast("bigint").alias("variant_count"),
+                           "variants")
+            .where(F.col("variant_count") > 1))
 
 
 def name_variants(products: DataFrame) -> DataFrame:
-    """Ids with more than one distinct (exactly compared) name."""
-    distinct = products.where(F.col("id").isNotNull() & F.col("name").isNotNull()) \
-        .select("id", "name").distinct()
-    grouped = distinct.groupBy("id").agg(F.count(F.lit(1)).alias("name_count"),
-                                         F.array_sort(F.collect_list("name")).alias("names"))
-    return grouped.where(F.col("name_count") > 1)
+    """Ids with more than one distinct (exactly compared) name.
+
+    One aggregation: name sets are merged map-side, so an id with many
+    rows crosses the shuffle as one small set per task.
+    """
+    named = products.where(F.col("id").isNotNull() & F.col("name").isNotNull())
+    grouped = named.groupBy("id").agg(F.array_sort(F.collect_set("name")).alias("names"))
+    return (grouped.select("id", F.size("names").cast("bigint").alias("name_count"), "names")
+            .where(F.col("name_count") > 1))
 
 
 PRODUCT_RENAMES_SQL = """
