@@ -243,20 +243,19 @@ SELECT CAST(count(*) AS INTEGER) AS product_count FROM dwh_dim_products
 def flag_missing(df: DataFrame, key: str, ids: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: true when ``key`` matches no value of ``ids.id``.
 
-    Rows with a null key cannot match and skip the join, so they never pile
-    up in the single partition that null keys hash to.
+    A left join keeps every row; a null key never matches.  When the join
+    shuffles, the partition of a hot or null key is split by adaptive skew
+    handling, which applies to the preserved side of a left join.
     """
     known = ids.select(F.col("id").alias(key), F.lit(False).alias(flag))
-    matched = (df.where(F.col(key).isNotNull()).join(known, key, "left")
-               .withColumn(flag, F.coalesce(F.col(flag), F.lit(True))))
-    return matched.unionByName(df.where(F.col(key).isNull()).withColumn(flag, F.lit(True)))
+    return (df.join(known, key, "left")
+            .withColumn(flag, F.coalesce(F.col(flag), F.lit(True))))
 
 
 def orphan_facts(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Facts whose customer or product is missing from its dimension.
 
-    The fact's hot customer is handled by adaptive skew splitting of the
-    left side of the join.
+    The fact is scanned once and meets each dimension's ids in a left join.
     """
     flagged = flag_missing(fact, "customer_id", customers, "missing_customer")
     flagged = flag_missing(flagged, "product_id", products, "missing_product")
