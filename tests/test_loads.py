@@ -285,3 +285,12 @@ def test_audit_logs_every_run(spark):
     assert [r.id for r in rows] == [1, 1]
     assert all(r.duration_seconds == Decimal("0.000") and r.error_message == "Country is null"
                for r in rows)
+
+
+def test_change_history_numbers_states_across_and_within_days(spark):
+    rows = [(1, "b", "X", D1), (1, "a", "X", D1), (1, None, "Y", D1), (1, "a", "X", D2),
+            (1, "a", "X", D2), (1, "c", None, D3), (2, "z", "Q", None), (2, "z", "Q", D1)]
+    got = rows_of(quality.customer_change_history(frame(spark, "opr_customers", rows)))
+    assert got == [(1, 1, None, "Y", D1, D1), (1, 2, "a", "X", D1, D1), (1, 3, "b", "X", D1, D2),
+                   (1, 4, "a", "X", D2, D3), (1, 5, "c", None, D3, None),
+                   (2, 1, "z", "Q", D1, None)]

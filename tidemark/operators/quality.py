@@ -13,18 +13,35 @@ from tidemark.operators.increment import all_present, latest_per_key
 def customer_change_history(customers: DataFrame) -> DataFrame:
     """Validity interval of every distinct dated state of each customer.
 
-    Rows are hash-partitioned by id once; the dedup and the window both
-    reuse that partitioning, so the table is shuffled a single time.
+    States are numbered per id in (date, name, country) order without a
+    window over all states of an id, so a customer with a huge history is
+    not sorted in one task:
+
+    * one row per (id, date) counts its states; a window over those small
+      rows gives the number of states on earlier dates and the next date;
+    * a window over (id, date) numbers the states of one day.
+
+    A state's version is the earlier-date count plus its number within the
+    day, and it stays valid until the next state of the same day, or else
+    until the next date of the id.
     """
-    states = (customers.where(F.col("updated_at").isNotNull())
-              .repartition("id").dropDuplicates())
-    w = Window.partitionBy("id").orderBy(F.col("updated_at").asc_nulls_first(),
-                                         F.col("name").asc_nulls_first(),
-                                         F.col("country").asc_nulls_first())
-    return states.select(
-        "id", F.row_number().over(w).cast("int").alias("version"), "name", "country",
+    states = customers.where(F.col("updated_at").isNotNull()).dropDuplicates()
+    per_day = states.groupBy("id", "updated_at").agg(F.count(F.lit(1)).alias("_day_states"))
+    by_date = Window.partitionBy("id").orderBy("updated_at")
+    days = per_day.select(
+        "id", "updated_at", "_day_states",
+        F.coalesce(F.sum("_day_states").over(
+            by_date.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.lead("updated_at").over(by_date).alias("_next_day"))
+    in_day = Window.partitionBy("id", "updated_at").orderBy(
+        F.col("name").asc_nulls_first(), F.col("country").asc_nulls_first())
+    numbered = states.join(days, ["id", "updated_at"]).withColumn(
+        "_n", F.row_number().over(in_day))
+    return numbered.select(
+        "id", (F.col("_before") + F.col("_n")).cast("int").alias("version"), "name", "country",
         F.col("updated_at").alias("valid_from"),
-        F.lead("updated_at").over(w).alias("valid_to"))
+        F.when(F.col("_n") < F.col("_day_states"), F.col("updated_at"))
+        .otherwise(F.col("_next_day")).alias("valid_to"))
 
 
 CUSTOMER_CHANGE_HISTORY_SQL = """
