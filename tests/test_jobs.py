@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 
 from tests.conftest import assert_same_rows, data_folder, duck
 from tidemark.operators.increment import stage
-from tidemark.operators.merge import upsert
+from tidemark.operators.merge import PLANS, upsert
 from tidemark.plans import export_jobs, load_jobs
 from tidemark.schemas import SALES, TABLE_SCHEMAS
 
@@ -145,8 +145,9 @@ fact_rows = st.dictionaries(st.tuples(st.sampled_from([1, 2, 3, 4]), st.sampled_
 
 @settings(max_examples=12, deadline=None,
           suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=sales_rows, target=fact_rows, broadcast=st.booleans())
-def test_upsert_is_idempotent_order_free_and_keeps_keys_unique(spark, rows, target, broadcast):
+@given(rows=sales_rows, target=fact_rows, plan=st.sampled_from(PLANS),
+       again=st.sampled_from(PLANS))
+def test_upsert_is_idempotent_order_free_and_keeps_keys_unique(spark, rows, target, plan, again):
     src = spark.createDataFrame(rows, TABLE_SCHEMAS["opr_sales"])
     shuffled = spark.createDataFrame(list(reversed(rows)), TABLE_SCHEMAS["opr_sales"])
     fact = spark.createDataFrame([(c, p, q, d) for (c, p), (q, d) in target.items()],
@@ -154,8 +155,8 @@ def test_upsert_is_idempotent_order_free_and_keeps_keys_unique(spark, rows, targ
     batch = stage(SALES, src)
     assert sorted(map(tuple, batch.collect()), key=str) == sorted(
         map(tuple, stage(SALES, shuffled).collect()), key=str)
-    once = upsert(fact, batch, SALES.upsert_key, SALES.update_cols, broadcast)
-    twice = upsert(once, batch, SALES.upsert_key, SALES.update_cols, not broadcast)
+    once = upsert(fact, batch, SALES.upsert_key, SALES.update_cols, plan=plan)
+    twice = upsert(once, batch, SALES.upsert_key, SALES.update_cols, plan=again)
     a, b = sorted(map(tuple, once.collect()), key=str), sorted(map(tuple, twice.collect()), key=str)
     assert a == b
     keys = [(r[0], r[1]) for r in a]

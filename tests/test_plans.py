@@ -64,3 +64,20 @@ def test_no_python_evaluation_in_query_plans(spark):
     for job in jobs:
         plan = plan_text(job(spark, folder))
         assert not any(node in plan for node in PYTHON_NODES), job.__name__
+
+
+def test_key_broadcast_upsert_shuffles_only_matched_rows(spark):
+    t = SourceFolder(spark, data_folder("sf0.01"))
+    batch = stage(SALES, extract(SALES, t["opr_sales"], date(2026, 2, 20)))
+    plan = plan_text(upsert(t["dwh_fact_sales"], batch, SALES.upsert_key, SALES.update_cols,
+                            plan="broadcast_keys"), "simple")
+    assert "LeftOuter, BuildRight" in plan
+    assert "FullOuter" in plan
+
+
+def test_plan_choice_follows_measured_size():
+    from tidemark.operators.merge import choose_plan
+    limit = 128 << 20
+    assert choose_plan(1_000, 50_000, 2, limit) == "broadcast"
+    assert choose_plan(1_000_000, 200 << 20, 2, limit) == "broadcast_keys"
+    assert choose_plan(50_000_000, 4 << 30, 2, limit) == "shuffle"

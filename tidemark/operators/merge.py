@@ -2,16 +2,21 @@
 
 Plain Parquet has no MERGE, so an upsert produces the complete new table:
 target rows with their matched columns replaced, plus batch rows whose key
-is new.  Two physical plans are used, chosen from a measured size bound of
-the batch:
-
-* small batch (the daily increment, up to a measured 128 MB by default):
-  the batch is broadcast.  The target is scanned once in full and once for
-  its key columns only, and is never shuffled.
-* large batch (initial loads, whole-source merges): a full outer join on
-  the key.  Keys are unique on both sides, so no key is hot; target rows
-  with a null key part can never match and bypass the join, so they cannot
-  pile up in the one partition that null keys hash to.
+is new.  Three physical plans are used, chosen from the measured size of
+the batch (:func:`choose_plan`):
+
+* ``broadcast``: the batch fits the broadcast limit (the daily increment,
+  up to a measured 128 MB by default).  It is broadcast; the target is
+  scanned once in full and once for its key columns only, and is never
+  shuffled.
+* ``broadcast_keys``: only the batch's keys fit.  They are broadcast to
+  split the target, without a shuffle, into untouched rows (written
+  through as they are) and rows whose key the batch carries; only those
+  and the batch are shuffled for the merge.
+* ``shuffle``: a full outer join on the key.  Keys are unique on both
+  sides, so no key is hot; target rows with a null key part can never
+  match and bypass the join, so they cannot pile up in the one partition
+  that null keys hash to.
 """
 
 from __future__ import annotations
@@ -27,16 +32,19 @@ _OLD = "_target_hit"
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys, update_cols,
-           broadcast_batch: bool = False) -> DataFrame:
+           broadcast_batch: bool = False, plan: str | None = None) -> DataFrame:
     """Target after applying ``batch``: matched rows take ``update_cols``
     from the batch (a null overwrites), new keys are inserted with all
     columns, and nothing is deleted.  ``batch`` must be unique on ``keys``.
+
+    ``plan`` is ``broadcast``, ``broadcast_keys`` or ``shuffle``; without
+    it, ``broadcast_batch`` picks between the first and the last.
     """
     keys = list(keys)
+    plan = plan or ("broadcast" if broadcast_batch else "shuffle")
     cols = target.columns
     batch = batch.select(*cols)
-    payload = [c for c in cols if c not in keys]
-    if broadcast_batch:
+    if plan == "broadcast":
         new = batch.select(*keys, *[F.col(c).alias(_NEW + c) for c in update_cols],
                            F.lit(True).alias(_HIT))
         joined = target.join(F.broadcast(new), keys, "left")
@@ -46,7 +54,19 @@ def upsert(target: DataFrame, batch: DataFrame, keys, update_cols,
         hits = target.select(*keys).join(F.broadcast(batch.select(*keys)), keys, "left_semi")
         inserts = batch.join(F.broadcast(hits), keys, "left_anti")
         return updated.unionByName(inserts)
+    if plan == "broadcast_keys":
+        carried = batch.select(*keys, F.lit(True).alias(_HIT))
+        flagged = target.join(F.broadcast(carried), keys, "left")
+        untouched = flagged.where(F.col(_HIT).isNull()).select(*cols)
+        touched = flagged.where(F.col(_HIT)).select(*cols)
+        return untouched.unionByName(_full_outer_upsert(touched, batch, keys, update_cols))
+    return _full_outer_upsert(target, batch, keys, update_cols)
 
+
+def _full_outer_upsert(target: DataFrame, batch: DataFrame, keys: list[str], update_cols
+                       ) -> DataFrame:
+    cols = target.columns
+    payload = [c for c in cols if c not in keys]
     complete = all_present(keys)
     untouched = target.where(~complete)
     old = target.where(complete).withColumn(_OLD, F.lit(True))
@@ -60,6 +80,34 @@ def upsert(target: DataFrame, batch: DataFrame, keys, update_cols,
     return merged.select(*cols).unionByName(untouched)
 
 
+PLANS = ("broadcast", "broadcast_keys", "shuffle")
+
+
+def upsert_plan(spark, rows: int, size: int, key_count: int) -> str:
+    """The plan for a measured batch: ``tidemark.upsert.plan`` when set,
+    otherwise :func:`choose_plan` under the session's broadcast limit."""
+    forced = spark.conf.get("tidemark.upsert.plan", None)
+    if forced:
+        if forced not in PLANS:
+            raise ValueError(f"tidemark.upsert.plan must be one of {PLANS}, not {forced!r}")
+        return forced
+    return choose_plan(rows, size, key_count, broadcast_limit(spark))
+
+
+def choose_plan(rows: int, size: int, key_count: int, limit: int) -> str:
+    """Upsert plan for a batch of ``rows`` rows and ``size`` measured bytes.
+
+    The in-memory broadcast relation is taken as twice the row data; a
+    key-only relation as twice eight bytes per key column plus a row
+    overhead.
+    """
+    if 2 * size <= limit:
+        return "broadcast"
+    if 2 * rows * (8 * key_count + 16) <= limit:
+        return "broadcast_keys"
+    return "shuffle"
+
+
 def insert_if_absent(target: DataFrame, rows: DataFrame, keys) -> DataFrame:
     """Add the rows whose key is absent; existing rows win."""
     keys = list(keys)

@@ -33,8 +33,7 @@ from tidemark.operators.increment import (clean, extract, latest_per_key, mark_f
                                          read_mark, stage)
 from tidemark.operators.marks import (max_updated, seed_marks, set_marks, table_mark,
                                      updated_mark_rows)
-from tidemark.operators.merge import (batch_size_bound, broadcast_limit, row_bytes_sum,
-                                     upsert)
+from tidemark.operators.merge import batch_size_bound, row_bytes_sum, upsert, upsert_plan
 from tidemark.schemas import (CUSTOMERS, DEFAULT_AS_OF, ENTITIES, PRODUCTS, SALES,
                               MARK_SCHEMA, TASK_LOG_SCHEMA, Entity)
 from tidemark.session import utc_now
@@ -175,9 +174,8 @@ def run_load(warehouse: Warehouse, entity: Entity, source: DataFrame, *,
         if rows == 0:
             state["new_mark"] = table_mark(target)
             return
-        small = 2 * size <= broadcast_limit(warehouse.spark)
-        merged = upsert(target, staged, entity.upsert_key, entity.update_cols,
-                        broadcast_batch=small)
+        plan = upsert_plan(warehouse.spark, rows, size, len(entity.upsert_key))
+        merged = upsert(target, staged, entity.upsert_key, entity.update_cols, plan=plan)
         written = warehouse.replace(entity.target, merged,
                                     observe={"mark": max_updated()})
         state["new_mark"] = written.metrics["mark"]
@@ -263,8 +261,8 @@ def merge_source(warehouse: Warehouse, entity: Entity, source: DataFrame,
     latest = latest_per_key(cleaned, dedup_key or entity.dedup_key)
     batch = latest.select(*[F.col(c).alias(entity.renamed(c)) for c in latest.columns])
     rows, size = batch_size_bound(batch)
-    small = 2 * size <= broadcast_limit(warehouse.spark)
+    plan = upsert_plan(warehouse.spark, rows, size, len(entity.upsert_key))
     merged = upsert(warehouse.read(entity.target), batch, entity.upsert_key,
-                    entity.update_cols, broadcast_batch=small)
+                    entity.update_cols, plan=plan)
     warehouse.replace(entity.target, merged)
     return warehouse.read(entity.target)

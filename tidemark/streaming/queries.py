@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.text import error_type
 from tidemark.operators.increment import clean, latest_per_key
-from tidemark.operators.merge import batch_size_bound, broadcast_limit, upsert
+from tidemark.operators.merge import batch_size_bound, upsert, upsert_plan
 from tidemark.schemas import SALES, TABLE_SCHEMAS
 from tidemark.sources.files import table_path
 from tidemark.sources.store import Warehouse
@@ -85,8 +85,9 @@ def upsert_batches(warehouse: Warehouse, target: str = SALES.target
         rows, size = batch_size_bound(staged)
         if rows == 0:
             return
+        plan = upsert_plan(warehouse.spark, rows, size, len(SALES.upsert_key))
         merged = upsert(warehouse.read(target), staged, SALES.upsert_key, SALES.update_cols,
-                        broadcast_batch=2 * size <= broadcast_limit(warehouse.spark))
+                        plan=plan)
         warehouse.replace(target, merged)
     return apply
 
