@@ -7,5 +7,3 @@ step-log analytics and streaming variants run over the result.  Every job
 is a DataFrame plan; nothing but scalar marks and step timings passes
 through the Spark driver.
 """
-
-__all__ = ["schemas"]

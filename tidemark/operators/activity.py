@@ -145,6 +145,7 @@ def without_references(dim: DataFrame, references: list[DataFrame]) -> DataFrame
 
 
 def products_never_sold(products: DataFrame, fact: DataFrame, sales: DataFrame) -> DataFrame:
+    """Dimension products whose id appears in no fact row and no source line."""
     refs = [_distinct_ids(fact, "product_id"), _distinct_ids(sales, "productid")]
     return without_references(products, refs).select("id", "name", "groupname")
 
@@ -158,6 +159,7 @@ WHERE NOT EXISTS (SELECT 1 FROM dwh_fact_sales f WHERE f.product_id = p.id)
 
 def customers_without_sales(customers: DataFrame, fact: DataFrame, sales: DataFrame
                             ) -> DataFrame:
+    """Dimension customers whose id appears in no fact row and no source line."""
     refs = [_distinct_ids(fact, "customer_id"), _distinct_ids(sales, "customerid")]
     return without_references(customers, refs).select("id", "name", "country")
 

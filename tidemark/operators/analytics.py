@@ -156,6 +156,7 @@ def weekday_profile_forecast(series: DataFrame, as_of: date, horizon: int = 14,
 def forecast_daily_qty_by_group(sales: DataFrame, products: DataFrame,
                                 as_of: date = DEFAULT_AS_OF, horizon: int = 14,
                                 weeks: int = 4, start: date = SPAN_START) -> DataFrame:
+    """Forecast of each group's daily quantity for ``horizon`` days after ``as_of``."""
     series = daily_group_series(sales, products, start, as_of)
     return weekday_profile_forecast(series, as_of, horizon, weeks)
 

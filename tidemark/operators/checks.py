@@ -53,6 +53,7 @@ def schema_problems(df: DataFrame, declared: T.StructType) -> list[str]:
 
 def validate_schemas(spark: SparkSession, tables: dict[str, tuple[DataFrame, T.StructType]]
                      ) -> DataFrame:
+    """Schema check rows for several tables at once."""
     rows = [r for name, (df, declared) in tables.items()
             for r in schema_rows(name, df.schema, declared)]
     return spark.createDataFrame(rows, SCHEMA_CHECK_SCHEMA)

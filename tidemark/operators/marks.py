@@ -22,6 +22,7 @@ def table_mark(df: DataFrame) -> date:
 
 
 def mark_rows(spark: SparkSession, values: dict[str, date | None]) -> DataFrame:
+    """A mark table holding the given (name, date) pairs."""
     return spark.createDataFrame(list(values.items()), MARK_SCHEMA)
 
 

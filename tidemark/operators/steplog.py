@@ -20,6 +20,7 @@ JOBS = ("customers_etl", "products_etl", "sales_etl")
 
 
 def distinct_steps(log: DataFrame) -> DataFrame:
+    """Step rows with exact repeats counted once."""
     return log.distinct()
 
 

@@ -96,6 +96,7 @@ class StepLog:
 
 
 def default_run_id(kind: str = "manual") -> str:
+    """A run id in the step log's format, stamped with the current UTC time."""
     return f"{kind}__{utc_now().isoformat()}+00:00"
 
 

@@ -59,5 +59,6 @@ DEMO_SCHEMAS = {"opr_customers": CUSTOMER_SCHEMA, "opr_products": PRODUCT_SCHEMA
 
 
 def demo_frames(spark: SparkSession, today: date) -> dict[str, DataFrame]:
+    """The demonstration rows as DataFrames, one per source table."""
     return {name: spark.createDataFrame(rows, DEMO_SCHEMAS[name])
             for name, rows in demo_rows(today).items()}

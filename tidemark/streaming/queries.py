@@ -51,6 +51,7 @@ def row_fingerprint(df: DataFrame) -> F.Column:
 
 
 def run_to_end(query: StreamingQuery) -> None:
+    """Wait for a query to finish and re-raise its failure, if any."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -169,5 +170,6 @@ def latest_result_sink(warehouse: Warehouse, table: str) -> Callable[[DataFrame,
 
 def start_foreach(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
                   mode: str) -> StreamingQuery:
+    """Start ``df`` through a foreachBatch sink with an available-now trigger."""
     return (df.writeStream.outputMode(mode).foreachBatch(sink)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
