@@ -175,8 +175,11 @@ def run_load(warehouse: Warehouse, entity: Entity, source: DataFrame, *,
         if rows == 0:
             state["new_mark"] = table_mark(target)
             return
-        plan = upsert_plan(warehouse.spark, rows, size, len(entity.upsert_key))
-        merged = upsert(target, staged, entity.upsert_key, entity.update_cols, plan=plan)
+        if warehouse.known_empty(entity.target):
+            merged = staged
+        else:
+            plan = upsert_plan(warehouse.spark, rows, size, len(entity.upsert_key))
+            merged = upsert(target, staged, entity.upsert_key, entity.update_cols, plan=plan)
         written = warehouse.replace(entity.target, merged,
                                     observe={"mark": max_updated()})
         state["new_mark"] = written.metrics["mark"]

@@ -53,6 +53,7 @@ class Warehouse:
         self.database = database
         self._known: set[str] = set()
         self._owned: dict[str, bool] = {}
+        self._empty: set[str] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}'")
 
     @classmethod
@@ -99,14 +100,20 @@ class Warehouse:
             f"USING parquet LOCATION '{path}'")
         self._known.add(name)
         self._owned[name] = True
+        self._empty.add(name)
         return True
 
+    def known_empty(self, name: str) -> bool:
+        """True when this warehouse created ``name`` and never wrote rows to it."""
+        return name in self._empty
+
     def attach(self, name: str, path: str) -> None:
         """Register existing Parquet data as table ``name``, read-only."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{path}'")
         self._known.add(name)
         self._owned[name] = False
+        self._empty.discard(name)
 
     # -- reads -----------------------------------------------------------
     def read(self, name: str) -> DataFrame:
@@ -170,6 +177,10 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
         self._owned[name] = True
+        if result.rows:
+            self._empty.discard(name)
+        else:
+            self._empty.add(name)
         return result
 
     def append(self, name: str, df: DataFrame, files: int | None = None) -> None:
@@ -184,6 +195,7 @@ class Warehouse:
             df = df.coalesce(files)
         df.write.insertInto(f"{self.database}.{name}")
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
+        self._empty.discard(name)
 
 
 def key_repeats(df: DataFrame, keys: tuple[str, ...] | list[str]) -> DataFrame:
