@@ -100,7 +100,7 @@ def default_run_id(kind: str = "manual") -> str:
     return f"{kind}__{utc_now().isoformat()}+00:00"
 
 
-def staged_key_check(entity: Entity) -> tuple[str, ...] | None:
+def staged_key_check(entity: Entity, dedup_key=None) -> tuple[str, ...] | None:
     """The staging key to verify before writing, or None when the dedup
     already guarantees it.
 
@@ -108,7 +108,7 @@ def staged_key_check(entity: Entity) -> tuple[str, ...] | None:
     dedup key unique by construction; only products, which deduplicate on
     (id, name) but stage under id, can violate their staging key.
     """
-    dedup = {entity.renamed(c) for c in entity.dedup_key}
+    dedup = {entity.renamed(c) for c in (dedup_key or entity.dedup_key)}
     return None if dedup <= set(entity.staged_unique) else entity.staged_unique
 
 
@@ -254,19 +254,27 @@ def merge_source(warehouse: Warehouse, entity: Entity, source: DataFrame,
                  dedup_key=None) -> DataFrame:
     """Upsert a whole source table without a mark.
 
-    Rows missing a required value are dropped, one row per ``dedup_key``
-    survives (null dates rank newest), and the result is upserted with the
-    entity's key and update columns.  The broadcast plan is used only when
-    the measured batch fits the broadcast limit.
+    Rows missing a required value are dropped and one row per
+    ``dedup_key`` survives (null dates rank newest).  The batch is written
+    to the staging table once, measuring its size while it is written, and
+    upserted from there with the entity's key and update columns and the
+    plan its size allows, so the deduplication of the whole source runs a
+    single time.
     """
     warehouse.create(entity.target)
     cleaned = clean(source.select(*[f.name for f in entity.source_schema.fields]),
                     entity.required)
     latest = latest_per_key(cleaned, dedup_key or entity.dedup_key)
     batch = latest.select(*[F.col(c).alias(entity.renamed(c)) for c in latest.columns])
-    rows, size = batch_size_bound(batch)
-    plan = upsert_plan(warehouse.spark, rows, size, len(entity.upsert_key))
-    merged = upsert(warehouse.read(entity.target), batch, entity.upsert_key,
-                    entity.update_cols, plan=plan)
+    written = warehouse.replace(entity.staging, batch, observe={"bytes": row_bytes_sum(batch)},
+                                unique_key=staged_key_check(entity, dedup_key))
+    staged = warehouse.read(entity.staging)
+    if warehouse.known_empty(entity.target):
+        merged = staged
+    else:
+        plan = upsert_plan(warehouse.spark, written.rows, int(written.metrics["bytes"] or 0),
+                           len(entity.upsert_key))
+        merged = upsert(warehouse.read(entity.target), staged, entity.upsert_key,
+                        entity.update_cols, plan=plan)
     warehouse.replace(entity.target, merged)
     return warehouse.read(entity.target)

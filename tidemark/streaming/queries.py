@@ -77,19 +77,24 @@ def sales_to_mirror(stream: DataFrame, mark: date, mirror_path: str, checkpoint:
 def upsert_batches(warehouse: Warehouse, target: str = SALES.target
                    ) -> Callable[[DataFrame, int], None]:
     """foreachBatch body: clean one micro-batch, keep the newest line per
-    pair and upsert it into the fact.  Reapplying a batch after a restart
-    gives the same fact, so the sink is idempotent."""
+    pair and upsert it into the fact.  The staged micro-batch is persisted
+    for its two uses (size measure and upsert).  Reapplying a batch after
+    a restart gives the same fact, so the sink is idempotent."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         cleaned = clean(batch, SALES.required)
         latest = latest_per_key(cleaned, SALES.dedup_key)
         staged = latest.select(*[F.col(c).alias(SALES.renamed(c)) for c in latest.columns])
-        rows, size = batch_size_bound(staged)
-        if rows == 0:
-            return
-        plan = upsert_plan(warehouse.spark, rows, size, len(SALES.upsert_key))
-        merged = upsert(warehouse.read(target), staged, SALES.upsert_key, SALES.update_cols,
-                        plan=plan)
-        warehouse.replace(target, merged)
+        staged.persist()
+        try:
+            rows, size = batch_size_bound(staged)
+            if rows == 0:
+                return
+            plan = upsert_plan(warehouse.spark, rows, size, len(SALES.upsert_key))
+            merged = upsert(warehouse.read(target), staged, SALES.upsert_key,
+                            SALES.update_cols, plan=plan)
+            warehouse.replace(target, merged)
+        finally:
+            staged.unpersist()
     return apply
 
 
