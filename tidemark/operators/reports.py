@@ -209,12 +209,12 @@ WHERE rank <= 100
 def country_share_of_qty(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Each country's share of the total loaded quantity.
 
-    The share needs the grand total; the window has no partition key but
-    runs over one row per country.
+    The grand total is a scalar subquery over the per-country totals (the
+    same aggregate, reused), so no step gathers all countries in one task.
     """
     totals = (sales_by_country(fact, customers).withColumnRenamed("count", "total_qty")
               .where(F.col("total_qty").isNotNull()))
-    grand = F.sum("total_qty").over(Window.partitionBy())
+    grand = totals.agg(F.sum("total_qty")).scalar()
     return totals.select("country", "total_qty",
                          F.when(grand != 0, F.col("total_qty") / grand).alias("share"))
 
