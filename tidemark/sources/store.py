@@ -134,11 +134,12 @@ class Warehouse:
         ``observe`` names extra aggregate metrics computed while writing
         (for example the new maximum date, for the mark).  Null counts of
         the table's required columns are observed the same way; a write
-        that adds nulls to them is refused.  Nulls the table already held
-        (rows kept unchanged from earlier data) do not block it.  ``only_if_rows`` leaves the table untouched when ``df``
-        is empty.  ``unique_key`` is checked on the written version before
-        the table is switched to it.  ``files`` caps the number of files
-        written, for small control tables.
+        that adds nulls to them is refused, while nulls the table already
+        held (rows kept unchanged from earlier data) do not block it.
+        ``only_if_rows`` leaves the table untouched when ``df`` is empty.
+        ``unique_key`` is checked on the written version before the table
+        is switched to it.  ``files`` caps the number of files written, for
+        small control tables.
         """
         self.create(name, df.schema)
         required = NOT_NULL.get(name, ())
