@@ -171,3 +171,19 @@ def test_count_products_is_callable_from_sql(spark):
     register_count_products(spark, "dim_p")
     expected = duck(folder).execute("SELECT count(*) FROM dwh_dim_products").fetchall()[0][0]
     assert spark.sql("SELECT count_products() AS n").first()["n"] == expected
+
+
+def test_daily_load_report_agrees_with_batch_preview(spark):
+    from tidemark.plans import quality_jobs
+    folder = data_folder("sf0.01")
+    report = {r.entity: r for r in load_jobs.daily_load_report(spark, folder).collect()}
+    preview = {r.entity: r for r in quality_jobs.batch_size_preview(spark, folder).collect()}
+    marks = {r.table_name: r.last_update for r in load_jobs.daily_load(spark, folder).collect()}
+    assert set(report) == {"customers", "products", "sales"}
+    for entity, row in report.items():
+        assert row.extracted_rows == preview[entity].extracted_rows
+        assert row.mark_after == marks[entity]
+        if row.succeeded:
+            assert row.staged_rows == preview[entity].staged_rows
+        else:
+            assert row.failed_step == "transform_to_staging" and row.mark_after == row.mark_before

@@ -12,6 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.operators.increment import extract, latest_sql, mark_sql, read_mark, stage
 from tidemark.operators.marks import advance_all, seed_marks
@@ -64,6 +65,33 @@ def daily_load(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) ->
     return wh.read("high_water_mark")
 
 
+LOAD_REPORT_SCHEMA = T.StructType([
+    T.StructField("entity", T.StringType()),
+    T.StructField("succeeded", T.BooleanType()),
+    T.StructField("failed_step", T.StringType()),
+    T.StructField("mark_before", T.DateType()),
+    T.StructField("mark_after", T.DateType()),
+    T.StructField("extracted_rows", T.LongType()),
+    T.StructField("staged_rows", T.LongType()),
+])
+
+
+def daily_load_report(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF
+                      ) -> DataFrame:
+    """Run the daily load and report per entity: whether it succeeded, the
+    step that failed, the mark before and after, and the rows extracted and
+    staged.  The figures are the ones the load observed while writing."""
+    wh = open_warehouse(spark, folder, "daily_load_report")
+    before = {r["table_name"]: r["last_update"] for r in wh.read("high_water_mark").collect()}
+    src = SourceFolder(spark, folder)
+    results = loading.daily_load(wh, {e.source: src[e.source] for e in ENTITIES.values()},
+                                 as_of=as_of)
+    after = {r["table_name"]: r["last_update"] for r in wh.read("high_water_mark").collect()}
+    rows = [(r.entity, r.succeeded, r.failed_step, before.get(r.entity), after.get(r.entity),
+             r.extracted_rows, r.staged_rows if r.succeeded else None) for r in results]
+    return spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)
+
+
 def initialize_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Create the missing tables and seed absent marks; returns the marks."""
     wh = open_warehouse(spark, folder, "initialize_warehouse", ("high_water_mark",))
