@@ -81,3 +81,20 @@ def test_plan_choice_follows_measured_size():
     assert choose_plan(1_000, 50_000, 2, limit) == "broadcast"
     assert choose_plan(1_000_000, 200 << 20, 2, limit) == "broadcast_keys"
     assert choose_plan(50_000_000, 4 << 30, 2, limit) == "shuffle"
+
+
+def test_no_cross_products_or_python_in_any_read_only_job(spark):
+    import inspect
+
+    from tidemark.plans import log_jobs as logs
+    from tidemark.plans import quality_jobs as quality
+    from tidemark.plans import report_jobs as reports_
+    writing = {"quarantine_rejected_rows", "audit_customers"}
+    folder = data_folder("sf0.01")
+    for module in (reports_, quality, logs):
+        for name, job in inspect.getmembers(module, inspect.isfunction):
+            if job.__module__ != module.__name__ or name.startswith("_") or name in writing:
+                continue
+            plan = plan_text(job(spark, folder), "simple")
+            for node in ("CartesianProduct", "BroadcastNestedLoopJoin") + PYTHON_NODES:
+                assert node not in plan, (name, node)
