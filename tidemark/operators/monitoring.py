@@ -227,18 +227,22 @@ def same_day_conflicts(marks: DataFrame, sales: DataFrame, as_of: date = DEFAULT
                        ) -> DataFrame:
     """Pairs whose latest batch date carries more than one distinct qty.
 
-    Rows are reduced per (pair, date) first, so the window that finds each
-    pair's latest date sees a handful of rows per pair, however hot.
+    Lines are first counted per (pair, date, qty), with map-side partial
+    aggregation, so a hot pair shrinks to one row per distinct quantity
+    and day.  Those rows are hash-partitioned by pair once; the per-day
+    and per-pair steps then reuse that partitioning.  A null qty is one of
+    the distinct values.
     """
     entity = ENTITIES["sales"]
     batch = clean(extract(entity, sales, read_mark(marks, "sales", as_of)), entity.required)
-    per_day = batch.groupBy("customerid", "productid", "updated_at").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        (F.countDistinct("qty") + F.max(F.col("qty").isNull().cast("int"))).alias("distinct_qty"),
+    pair = ["customerid", "productid"]
+    per_qty = batch.groupBy(*pair, "updated_at", "qty").agg(F.count(F.lit(1)).alias("n"))
+    per_day = per_qty.repartition(*pair).groupBy(*pair, "updated_at").agg(
+        F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("distinct_qty"),
         F.max("qty").alias("chosen_qty"))
-    latest = (per_day.groupBy("customerid", "productid")
-              .agg(F.max_by(F.struct("updated_at", "row_count", "distinct_qty", "chosen_qty"),
-                            "updated_at").alias("d")))
+    latest = per_day.groupBy(*pair).agg(
+        F.max_by(F.struct("updated_at", "row_count", "distinct_qty", "chosen_qty"),
+                 "updated_at").alias("d"))
     return latest.select(F.col("customerid").alias("customer_id"),
                          F.col("productid").alias("product_id"), "d.*") \
         .where(F.col("distinct_qty") > 1)
