@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-import tempfile
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -12,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from tidemark.session import SESSION_DEFAULTS
+from tidemark.session import SESSION_DEFAULTS, work_root
 
 TABLES = ("opr_customers", "opr_products", "opr_sales", "dwh_dim_customers",
           "dwh_dim_products", "dwh_fact_sales", "high_water_mark", "task_log")
@@ -36,9 +35,7 @@ def spark():
         builder = builder.config(key, value)
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="tidemark-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
+    work_root(session)
     yield session
 
 

@@ -36,18 +36,20 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Job warehouses, stream checkpoints and lineage cuts all live below it,
-    so every executor can reach them.  When the setting is absent and the
-    session runs in local mode, a private folder is created and recorded as
-    the setting; on a cluster the setting is required.
+    so every executor can reach them.  On a cluster the setting is
+    required.  In local mode without it, a private folder is created once
+    per session (kept in ``tidemark.workRoot``) and registered as the
+    context's checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("tidemark.workRoot", None)
     if root:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="tidemark-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    spark.conf.set("tidemark.workRoot", root)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
     return root
 
 
