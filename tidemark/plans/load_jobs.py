@@ -37,7 +37,7 @@ def open_warehouse(spark: SparkSession, folder: str, label: str,
 def _load(spark: SparkSession, folder: str, entity: Entity, as_of: date,
           label: str) -> DataFrame:
     wh = open_warehouse(spark, folder, label, ("high_water_mark", entity.target))
-    loading.run_load(wh, entity, SourceFolder(spark, folder)[entity.source], as_of=as_of)
+    loading.run_load(wh, entity, SourceFolder(spark, folder).raw(entity.source), as_of=as_of)
     return wh.read(entity.target)
 
 
@@ -61,7 +61,7 @@ def daily_load(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) ->
     """The three loads in order from one entry point; returns the marks."""
     wh = open_warehouse(spark, folder, "daily_load")
     src = SourceFolder(spark, folder)
-    loading.daily_load(wh, {e.source: src[e.source] for e in ENTITIES.values()}, as_of=as_of)
+    loading.daily_load(wh, {e.source: src.raw(e.source) for e in ENTITIES.values()}, as_of=as_of)
     return wh.read("high_water_mark")
 
 
@@ -84,7 +84,7 @@ def daily_load_report(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS
     wh = open_warehouse(spark, folder, "daily_load_report")
     before = {r["table_name"]: r["last_update"] for r in wh.read("high_water_mark").collect()}
     src = SourceFolder(spark, folder)
-    results = loading.daily_load(wh, {e.source: src[e.source] for e in ENTITIES.values()},
+    results = loading.daily_load(wh, {e.source: src.raw(e.source) for e in ENTITIES.values()},
                                  as_of=as_of)
     after = {r["table_name"]: r["last_update"] for r in wh.read("high_water_mark").collect()}
     rows = [(r.entity, r.succeeded, r.failed_step, before.get(r.entity), after.get(r.entity),
@@ -102,7 +102,7 @@ def _initial_load(spark: SparkSession, folder: str, entity: Entity, as_of: date,
                   label: str) -> DataFrame:
     wh = Warehouse.scratch(spark, label)
     loading.initialize(wh)
-    loading.run_load(wh, entity, SourceFolder(spark, folder)[entity.source], as_of=as_of)
+    loading.run_load(wh, entity, SourceFolder(spark, folder).raw(entity.source), as_of=as_of)
     return wh.read(entity.target)
 
 
@@ -124,7 +124,7 @@ def rerun_customers_load(spark: SparkSession, folder: str,
     first wrote and must leave the dimension unchanged."""
     wh = open_warehouse(spark, folder, "rerun_customers_load",
                         ("high_water_mark", CUSTOMERS.target))
-    source = SourceFolder(spark, folder)[CUSTOMERS.source]
+    source = SourceFolder(spark, folder).raw(CUSTOMERS.source)
     loading.run_load(wh, CUSTOMERS, source, as_of=as_of)
     loading.run_load(wh, CUSTOMERS, source, as_of=as_of)
     return wh.read(CUSTOMERS.target)
@@ -140,7 +140,7 @@ def resume_sales_load_after_failure(spark: SparkSession, folder: str,
     mirror and staging were written, and then rerun in full.  The result
     must equal one clean load."""
     wh = open_warehouse(spark, folder, "resume_sales_load", ("high_water_mark", SALES.target))
-    source = SourceFolder(spark, folder)[SALES.source]
+    source = SourceFolder(spark, folder).raw(SALES.source)
 
     def stop_in_warehouse_step(step: str) -> None:
         if step == "load_to_warehouse":
@@ -159,7 +159,7 @@ def backfill_sales_since(spark: SparkSession, folder: str, since: date = date(20
                          as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Reset the sales mark to ``since`` and load again."""
     wh = open_warehouse(spark, folder, "backfill_sales", ("high_water_mark", SALES.target))
-    loading.backfill(wh, SALES, SourceFolder(spark, folder)[SALES.source], since, as_of=as_of)
+    loading.backfill(wh, SALES, SourceFolder(spark, folder).raw(SALES.source), since, as_of=as_of)
     return wh.read(SALES.target)
 
 
@@ -168,7 +168,7 @@ def log_load_steps(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF
     """The step-log rows that one sales load appends."""
     wh = open_warehouse(spark, folder, "log_load_steps",
                         ("high_water_mark", SALES.target, "task_log"))
-    loading.run_load(wh, SALES, SourceFolder(spark, folder)[SALES.source], as_of=as_of,
+    loading.run_load(wh, SALES, SourceFolder(spark, folder).raw(SALES.source), as_of=as_of,
                      run_id=run_id)
     cols = [f.name for f in TASK_LOG_SCHEMA.fields if f.name != "created_at"]
     return wh.read("task_log").where(F.col("run_id") == run_id).select(*cols)
@@ -177,7 +177,7 @@ def log_load_steps(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF
 def _replay(spark: SparkSession, folder: str, entity: Entity, as_of: date,
             label: str) -> DataFrame:
     wh = open_warehouse(spark, folder, label, ("high_water_mark", entity.target))
-    loading.replay_daily(wh, entity, SourceFolder(spark, folder)[entity.source], as_of=as_of)
+    loading.replay_daily(wh, entity, SourceFolder(spark, folder).raw(entity.source), as_of=as_of)
     return wh.read(entity.target)
 
 
