@@ -60,3 +60,22 @@ def test_failed_step_alerts_deduplicate_across_batches_and_restarts(spark):
     expected = failed.distinct().select("dag_id", "task_id", "run_id", "start_time")
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()],
                      "alerts")
+
+
+def test_daily_windows_resume_from_checkpoint_without_loss(spark):
+    from tests.conftest import duck
+    from tidemark.sources.store import Warehouse
+    from tidemark.streaming.jobs import DAILY_QTY_SCHEMA, STREAM_DAILY_QTY_SQL
+    folder, given, second = _split_table(spark, "opr_sales", 0.5)
+    wh = Warehouse.scratch(spark, "daily-windows")
+    wh.create("daily_qty", DAILY_QTY_SCHEMA)
+    checkpoint = f"{wh.root}/_checkpoint"
+    for part in (second, None):
+        windows = sq.daily_qty(sq.table_stream(spark, folder, "opr_sales"), date(2025, 9, 1),
+                               date(2026, 3, 1))
+        sink = sq.keyed_upsert_sink(wh, "daily_qty", ["day"], ["row_count", "total_qty"])
+        sq.run_to_end(sq.start_foreach(windows, sink, checkpoint, "update"))
+        if part is not None:
+            part.write.mode("append").parquet(f"{folder}/opr_sales.parquet")
+    expected = duck(data_folder("sf0.01")).execute(STREAM_DAILY_QTY_SQL).fetchall()
+    assert_same_rows([tuple(r) for r in wh.read("daily_qty").collect()], expected, "daily")
