@@ -79,3 +79,40 @@ def test_daily_windows_resume_from_checkpoint_without_loss(spark):
             part.write.mode("append").parquet(f"{folder}/opr_sales.parquet")
     expected = duck(data_folder("sf0.01")).execute(STREAM_DAILY_QTY_SQL).fetchall()
     assert_same_rows([tuple(r) for r in wh.read("daily_qty").collect()], expected, "daily")
+
+
+def test_streamed_upsert_applies_arriving_parts_in_order(spark):
+    import duckdb
+
+    from tidemark.plans.load_jobs import open_warehouse
+    from tidemark.schemas import SALES
+    folder, given, second = _split_table(spark, "opr_sales", 0.5)
+    wh = open_warehouse(spark, data_folder("sf0.01"), "stream-upsert", (SALES.target,))
+    checkpoint = f"{wh.root}/_checkpoint"
+    parts = []
+    for part in (second, None):
+        before = set(spark.read.parquet(f"{folder}/opr_sales.parquet").inputFiles())
+        stream = sq.table_stream(spark, folder, "opr_sales")
+        sq.run_to_end(sq.start_foreach(stream, sq.upsert_batches(wh), checkpoint, "append"))
+        parts.append(sorted(before - {f for p in parts for f in p}))
+        if part is not None:
+            part.write.mode("append").parquet(f"{folder}/opr_sales.parquet")
+    con = duckdb.connect()
+    con.execute(f"CREATE TABLE t AS SELECT * FROM '{data_folder('sf0.01')}/dwh_fact_sales.parquet'")
+    for files in parts:
+        paths = ", ".join(f"'{f.removeprefix('file:')}'" for f in files)
+        con.execute(f"""CREATE OR REPLACE TABLE t AS
+            WITH b AS (SELECT customerid AS customer_id, productid AS product_id, qty, updated_at
+                       FROM (SELECT *, row_number() OVER (PARTITION BY customerid, productid
+                             ORDER BY updated_at DESC NULLS FIRST, qty DESC NULLS LAST) rn
+                             FROM read_parquet([{paths}])
+                             WHERE customerid IS NOT NULL AND productid IS NOT NULL) x
+                       WHERE rn = 1)
+            SELECT d.customer_id, d.product_id,
+                   CASE WHEN b.customer_id IS NOT NULL THEN b.qty ELSE d.qty END AS qty,
+                   d.updated_at
+            FROM t d LEFT JOIN b ON d.customer_id = b.customer_id AND d.product_id = b.product_id
+            UNION ALL SELECT * FROM b WHERE NOT EXISTS (SELECT 1 FROM t d
+                WHERE d.customer_id = b.customer_id AND d.product_id = b.product_id)""")
+    expected = con.execute("SELECT * FROM t").fetchall()
+    assert_same_rows([tuple(r) for r in wh.read(SALES.target).collect()], expected, "upsert")
