@@ -29,6 +29,8 @@ def test_mark_is_pushed_into_scan_and_dedup_limits_before_shuffle(spark):
     t = SourceFolder(spark, data_folder("sf0.01"))
     plan = plan_text(stage(SALES, extract(SALES, t["opr_sales"], date(2026, 2, 20))))
     assert "GreaterThan(updated_at,2026-02-20)" in plan
+    as_stored = plan_text(extract(SALES, t.raw("opr_sales"), date(2026, 2, 20)))
+    assert "GreaterThan(updated_at,2026-02-20)" in as_stored
     assert "WindowGroupLimit" in plan and "Partial" in plan
     partial = plan.index("row_number(), 1, Partial")
     exchange = plan.index("Exchange")
