@@ -213,6 +213,8 @@ def sanitised(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
     spans = located(docs, rule).where(F.size("spans") > 0).groupBy(*_KEY).agg(F.any_value("spans").alias("_spans")) \
         .withColumnsRenamed({"doc_id": "_of", "text_hash": "_of_hash"})
     same = docs["doc_id"].eqNullSafe(spans["_of"]) & (F.xxhash64(docs["text"]) == spans["_of_hash"])
-    text = F.when(spans["_spans"].isNull(), docs["text"]).otherwise(_cleaned(docs["text"], spans["_spans"]))
+    # A match that failed beside another one can be a good one once that is gone.
+    again = let(_cleaned(docs["text"], spans["_spans"]), lambda once: _cleaned(once, personal_spans(once)))
+    text = F.when(spans["_spans"].isNull(), docs["text"]).otherwise(again)
     return docs.join(spans, same, "left").select(
         *[text.alias(c) if c == "text" else docs[c] for c in docs.columns])

@@ -210,3 +210,15 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     return sketches.select("doc_id", "key", "check", "n").join(named, ["key", "check", "n"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
+def distinct_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document left of each group of near duplicates, the one with the smallest id.
+
+    Columns stay unchanged, and of equal rows one stays.  Rows without
+    ``doc_id`` are compared with equal rows only.  If an id has several
+    texts, they stay or go together.
+    """
+    copies = similar_documents(docs, width, percent).where("component_id <> doc_id") \
+        .select(F.col("doc_id").alias("_copy")).distinct()
+    return docs.join(copies, docs["doc_id"] == copies["_copy"], "left_anti").dropDuplicates(["doc_id", "text"])

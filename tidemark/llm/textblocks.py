@@ -57,6 +57,18 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         row = last
 
 
+def prefix_hashes(data: np.ndarray) -> np.ndarray:
+    """Running sums from which ``span_hashes`` takes the hash of any span of ``data``."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power("up", len(data)), out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the spans' content, the same wherever it stands."""
+    return (sums[ends] - sums[starts]) * _power("down", len(sums))[starts]
+
+
 def word_hashes(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for every word, and each text's first word (one entry more than texts).
 
