@@ -3,10 +3,12 @@
 Documents with equal shingle sets form one class.  The classes are joined
 in four steps:
 
-1. Each class keeps its rarest shingles, as many as guarantee that two
-   classes above the threshold share one of them.
-2. Classes that share such shingles are put into groups of similar members.
-3. The matrix of shingles and groups names the pairs of groups that can
+1. Each class's shingles are dealt into segments by their hash, more of them
+   than two classes above the threshold can differ in.  Such classes
+   therefore have a segment in common, while unrelated ones that merely
+   quote the same passage have not.
+2. Classes with common segments are put into groups of similar members.
+3. The matrix of segments and groups names the pairs of groups that can
    hold a link at all.
 4. For such a pair, the shingles of each member are held against the union
    of the other group's shingles.  Only where that bound allows a link is
@@ -19,66 +21,126 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.storage import Scratch
 from tidemark.llm.textblocks import mixed, shingle_sets, text_blocks
 
-#: Shingles are counted in so many classes by their hash, to tell frequent from rare ones.
-FREQUENCY_CLASSES = 1 << 16
+#: Size bands are so many times as wide as the ratio of sizes that can still link.
+BAND_STEPS = 3
 #: A group holds about so many members at most, and so many shingles in all.
 GROUP_MEMBERS = 128
 GROUP_SHINGLES = 400_000
 
 
-def _frequencies(docs: DataFrame, width: int) -> np.ndarray:
-    """How many shingles of all texts fall in each frequency class (a table of fixed size)."""
+def _bands(percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Least set size of each band, and its number of segments (0 where only equal sets can link).
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(FREQUENCY_CLASSES, np.int64)
-        for batch in batches:
-            for _, offsets, data in text_blocks(batch.column(0)):
-                _, hashes = shingle_sets(offsets, data, width)
-                total += np.bincount((hashes >> np.uint64(48)).astype(np.int64), minlength=FREQUENCY_CLASSES)
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["class", "n"])
+    Two sets of one band, or of neighbouring ones, that link differ in at
+    most ``(100 - percent) / (100 + percent)`` of their joint size.  With two
+    segments more than that, at least two are equal.
+    """
+    starts = [1]
+    while starts[-1] < 1 << 32:
+        starts.append(starts[-1] * 100 ** BAND_STEPS // percent ** BAND_STEPS + 1)
+    differ = [2 * (end - 1) * (100 - percent) // (100 + percent) for end in starts[1:]]
+    return np.array(starts[:-1]), np.array([d + 2 if d else 0 for d in differ])
 
-    out = np.zeros(FREQUENCY_CLASSES, np.int64)
-    counted = docs.select("text").mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n"))
-    for row in counted.collect():
-        out[row[0]] = row[1]
-    return out
 
+def _set_keys(texts: np.ndarray, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Size of each text's set, and a hash of the whole set."""
+    sizes = np.bincount(texts, minlength=n)
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(hashes, 3))])
+    return sizes, mixed(sums[ends[1:]] - sums[ends[:-1]], 4).view(np.int64)
 
-def _sketches(docs: DataFrame, width: int, percent: int, frequencies: np.ndarray) -> DataFrame:
-    """Per document: size and two hashes of its shingle set, and the set's rarest shingles."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequencies)
+
+def _sketches(docs: DataFrame, width: int) -> DataFrame:
+    """Per document, the size and the hash of its shingle set."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, offsets, data in text_blocks(batch.column(1)):
-                texts, hashes = shingle_sets(offsets, data, width)
                 n = len(offsets) - 1
-                sizes = np.bincount(texts, minlength=n)
-                first = np.concatenate([[0], np.cumsum(sizes)])
-                keys = []
-                for seed in (3, 4):
-                    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(hashes, seed))])
-                    keys.append(pa.array((sums[first[1:]] - sums[first[:-1]]).view(np.int64)))
-                order = np.lexsort([hashes, shared.value[(hashes >> np.uint64(48)).astype(np.int64)], texts])
-                keep = np.where(sizes > 0, sizes + (-percent * sizes) // 100 + 1, 0)
-                rare = order[np.arange(len(order)) - first[texts] < keep[texts]]
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], np.cumsum(keep)]).astype(np.int32)),
-                    pa.array(hashes[rare].view(np.int64)))
+                sizes, keys = _set_keys(*shingle_sets(offsets, data, width), n)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, n), pa.array(sizes), *keys, lists],
-                    ["doc_id", "n", "key", "check", "rare"])
+                    [batch.column(0).slice(row, n), pa.array(sizes), pa.array(keys)], ["doc_id", "n", "key"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        sketch, "doc_id long, n long, key long, check long, rare array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n long, key long")
+
+
+def segment_hashes(texts: np.ndarray, hashes: np.ndarray, sizes: np.ndarray,
+                   percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The segments that each set may have in common with a similar one: text and hash.
+
+    A set gives segments for its own band, and for the next one if it can
+    link with a set there.  Empty segments say little.  A set leaves out a
+    single one, since two segments are equal, but gives all if it has more.
+    """
+    starts, counts = _bands(percent)
+    own = np.searchsorted(starts, np.maximum(sizes, 1), "right") - 1
+    found = []
+    for step in (0, 1):
+        band = own + step
+        used = np.where((sizes > 0) & ((step == 0) | (sizes * 100 // percent >= starts[band])), counts[band], 0)
+        at = np.flatnonzero(used[texts])
+        if not len(at):
+            continue
+        text, chosen = texts[at], hashes[at]
+        segment = ((chosen >> np.uint64(32)) * used[text].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+        new = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (segment[1:] != segment[:-1])]))
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(chosen, 5))])
+        content = sums[np.append(new[1:], len(at))] - sums[new]
+        text, segment = text[new], segment[new]
+        filled = np.bincount(text, minlength=len(sizes))
+        for sparse in np.flatnonzero(used - filled >= 2):
+            empty = np.setdiff1d(np.arange(used[sparse]), segment[text == sparse])
+            text = np.append(text, np.full(len(empty), sparse))
+            segment = np.append(segment, empty)
+            content = np.append(content, np.zeros(len(empty), np.uint64))
+        place = band[text].astype(np.uint64) << np.uint64(40) | segment.astype(np.uint64)
+        found.append((text, mixed(content + mixed(place, 6), 7).view(np.int64)))
+    if not found:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+
+
+def _segments(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Segments of every class: ``segment``, ``key``, ``n``, and whether it is ``shared`` for certain.
+
+    Where a batch holds a segment in several classes, these are certain, and
+    only the outermost two go on to meet other batches under ``meet``.  So a
+    segment of very many documents costs each batch two rows there.
+    """
+
+    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = []
+            for _, offsets, data in text_blocks(batch.column(0)):
+                texts, hashes = shingle_sets(offsets, data, width)
+                sizes, keys = _set_keys(texts, hashes, len(offsets) - 1)
+                text, segment = segment_hashes(texts, hashes, sizes, percent)
+                parts.append((segment, keys[text], sizes[text]))
+            if not parts:
+                continue
+            segment, key, n = (np.concatenate([p[k] for p in parts]) for k in range(3))
+            order = np.lexsort([key, segment])
+            segment, key, n = segment[order], key[order], n[order]
+            new = np.ones(len(order), bool)
+            new[1:] = (segment[1:] != segment[:-1]) | (key[1:] != key[:-1])
+            segment, key, n = segment[new], key[new], n[new]
+            first = np.ones(len(segment), bool)
+            first[1:] = segment[1:] != segment[:-1]
+            last = np.append(first[1:], True)[:len(first)]
+            shared = ~(first & last)
+            meet = np.where(first | last, segment, mixed((segment ^ key).view(np.uint64)).view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in (meet, segment, key, n, shared)], ["meet", "segment", "key", "n", "shared"])
+
+    return docs.select("text").mapInArrow(
+        segments, "meet long, segment long, key long, n long, shared boolean")
 
 
 def _members(placed: DataFrame, width: int) -> DataFrame:
@@ -89,11 +151,14 @@ def _members(placed: DataFrame, width: int) -> DataFrame:
             for row, offsets, data in text_blocks(batch.column(2)):
                 texts, hashes = shingle_sets(offsets, data, width)
                 n = len(offsets) - 1
+                _, keys = _set_keys(texts, hashes, n)
                 ends = np.searchsorted(texts, np.arange(n + 1))
                 packed = [hashes[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
-                yield pa.RecordBatch.from_arrays(
+                out = pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, n), batch.column(1).slice(row, n),
                      pa.array(packed, pa.binary())], ["group", "member", "shingles"])
+                # An id may stand for several texts; only the class's own counts.
+                yield out.filter(pa.array(keys == batch.column(1).slice(row, n).to_numpy()))
 
     return placed.select("group", "member", "text").mapInArrow(
         sets, "group long, member long, shingles binary")
@@ -166,50 +231,56 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     Words are runs of characters other than ASCII white space, and A-Z
     count as a-z.  A text with fewer words than ``width`` has its whole
     sequence as one shingle.  Null, empty and blank texts link with
-    nothing.  Repeated rows share a component.  A row without ``doc_id``
-    gets its component from the other members of its class, or null.
-    Columns other than ``doc_id`` and ``text`` are ignored.
+    nothing.  Repeated rows share a component.  A set that occurs only in
+    rows without ``doc_id`` links with equal sets alone, and its component
+    is null.  Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    spark = docs.sparkSession
-    scratch = Scratch(spark, "jaccard")
+    scratch = Scratch(docs.sparkSession, "jaccard")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = scratch.keep(_sketches(docs, width, percent, _frequencies(docs, width)), "sketches")
-    classes = scratch.keep(
-        sketches.where("n > 0 and doc_id is not null").groupBy("key", "check", "n")
-        .agg(F.min("doc_id").alias("member"), F.any_value("rare").alias("rare")), "classes")
-
-    rare = classes.select("member", "n", F.explode("rare").alias("shingle"))
-    common = rare.groupBy("shingle").agg(F.count(F.lit(1)).alias("c"), F.min("member").alias("lead")) \
-        .where("c > 1").select("shingle", "lead")
-    shared = scratch.keep(rare.join(common, "shingle"), "shared")
-    homes = shared.groupBy("member").agg(F.min("lead").alias("lead"), F.max("n").alias("n"))
+    sketches = scratch.keep(_sketches(docs, width), "sketches")
+
+    meeting = Window.partitionBy("meet")
+    shared = scratch.keep(
+        _segments(docs, width, percent)
+        .withColumn("least", F.min("key").over(meeting)).withColumn("most", F.max("key").over(meeting))
+        .where("shared or least <> most").select("segment", F.col("key").alias("member"), "n"), "shared")
+    leads = shared.groupBy("segment").agg(F.min("member").alias("lead"))
+    homes = scratch.keep(
+        shared.join(leads, "segment").groupBy("member").agg(F.min("lead").alias("lead"), F.max("n").alias("n")),
+        "homes")
     parts = homes.groupBy("lead").agg(F.greatest(
         F.ceil(F.count(F.lit(1)) / GROUP_MEMBERS), F.ceil(F.sum("n") / GROUP_SHINGLES)).alias("parts"))
-    homes = scratch.keep(
+    groups = scratch.keep(
         homes.join(parts, "lead").select("member", F.xxhash64(
             "lead", F.pmod(F.xxhash64("member"), "parts")).alias("group")), "groups")
 
-    matrix = scratch.keep(shared.join(homes, "member").select("shingle", "group").distinct(), "matrix")
-    pairs = matrix.alias("x").join(matrix.alias("y"), "shingle").where("x.group < y.group") \
+    matrix = scratch.keep(shared.join(groups, "member").select("segment", "group").distinct(), "matrix")
+    pairs = matrix.alias("x").join(matrix.alias("y"), "segment").where("x.group < y.group") \
         .select(F.col("x.group").alias("one"), F.col("y.group").alias("two")).distinct()
-    alone = homes.groupBy("group").count().where("count > 1") \
+    alone = groups.groupBy("group").count().where("count > 1") \
         .select(F.col("group").alias("one"), F.col("group").alias("two"))
     sides = pairs.unionByName(alone).select(
         "one", "two", F.explode(F.array_distinct(F.array("one", "two"))).alias("group"))
 
-    placed = docs.join(homes, docs.doc_id == homes.member)
+    texts = sketches.where("doc_id is not null").select("doc_id", F.col("key").alias("member")) \
+        .join(groups, "member").groupBy("member", "group").agg(F.min("doc_id").alias("doc_id"))
+    members = scratch.keep(_members(docs.join(texts, "doc_id"), width).distinct(), "members")
     found = scratch.keep(
-        _members(placed, width).join(sides, "group").groupBy("one", "two")
+        members.join(sides, "group").groupBy("one", "two")
         .applyInArrow(_compare(percent), "a long, b long, n long"), "found")
-    roots = connected_components(found.select("a", "b"), scratch)
-    counts = found.groupBy(F.col("a").alias("member")).agg(F.sum("n").alias("n_links"))
-    named = classes.select("key", "check", "n", "member") \
-        .join(roots.withColumnRenamed("node", "member"), "member", "left") \
-        .join(counts, "member", "left") \
-        .select("key", "check", "n", F.coalesce("root", "member").alias("root"), "n_links")
-    return sketches.select("doc_id", "key", "check", "n").join(named, ["key", "check", "n"], "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    roots = connected_components(found.select("a", "b"), scratch).withColumnRenamed("node", "key")
+    counts = found.groupBy(F.col("a").alias("key")).agg(F.sum("n").alias("n_links"))
+    linked = counts.join(roots, "key", "left")
+    rooted = scratch.keep(
+        sketches.where("n > 0").join(linked, "key", "left")
+        .select("doc_id", "n", F.coalesce("root", "key").alias("root"), "n_links"), "rooted")
+    smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    alone = sketches.where("n = 0").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"),
+        F.lit(0).cast("long").alias("n_links"))
+    return rooted.join(smallest, "root").select(
+        "doc_id", F.col("n").alias("n_shingles"), "component_id",
+        F.coalesce("n_links", F.lit(0)).alias("n_links")).unionByName(alone)
 
 
 def distinct_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
