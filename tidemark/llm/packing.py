@@ -9,6 +9,7 @@ the pieces of its length.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections import Counter
@@ -21,12 +22,12 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.folding import rows
+from tidemark.llm.folding import blocks
 from tidemark.llm.storage import Scratch
 
 CAPACITY = 2048
 #: Words whose ids are remembered, for each Python worker.
-REMEMBERED = 500_000
+REMEMBERED = 1_500_000
 #: Stands between words that are tokenised together; it is always a token of its own.
 _BETWEEN = "\x01"
 
@@ -45,30 +46,49 @@ class WordTokenizer:
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        if len(self.known) + len(words) > REMEMBERED:
-            self.known.clear()
-        odd = [w for w in words if _BETWEEN in w]
-        for word, ids in zip(odd, self._encode(odd)):
-            self.known[word] = np.array(ids, "<u4").tobytes()
-        plain = [w for w in words if _BETWEEN not in w]
+    def _tokenise(self, parts: list[str]) -> dict[str, bytes]:
+        """Ids of single words; many are tokenised as one text."""
+        found = {}
+        odd = [part for part in parts if _BETWEEN in part]
+        for part, ids in zip(odd, self._encode(odd)):
+            found[part] = np.array(ids, "<u4").tobytes()
+        plain = [part for part in parts if _BETWEEN not in part]
         for at in range(0, len(plain), 2000):
             some = plain[at:at + 2000]
-            ids = np.array(self._encode([f" {_BETWEEN} ".join(some)])[0], "<u4")
-            for word, own in zip(some, np.split(ids, np.flatnonzero(ids == self.between)), strict=True):
-                self.known[word] = own[own != self.between].tobytes()
+            ids = np.array(self._encode([f" {_BETWEEN} ".join([*some, ""])])[0], "<u4")
+            ends, data, start = (4 * np.flatnonzero(ids == self.between)).tolist(), ids.tobytes(), 0
+            for part, end in zip(some, ends, strict=True):
+                found[part] = data[start:end]
+                start = end + 4
+        return found
+
+    @staticmethod
+    def _parts(word: str) -> tuple[str, ...]:
+        """``word`` as the tokenizer sees it: ASCII in lower case, a final stop or comma by itself."""
+        if not word.isascii() or "<|" in word:
+            return (word,)
+        word = word.lower()
+        return (word[:-1], word[-1]) if word[-1] in ".," and word[-2:-1].isalnum() else (word,)
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word."""
+        each = [self.known.get(word) for word in words]
+        new = {k: self._parts(words[k]) for k, ids in enumerate(each) if ids is None}
+        if new:
+            found = self._tokenise(list({part for parts in new.values() for part in parts}))
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+            for k, parts in new.items():
+                each[k] = self.known[words[k]] = b"".join([found[part] for part in parts])
+        return each
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's begin (one entry more than texts)."""
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        self._learn([w for w in distinct if w not in self.known])
-        if missing := [w for w in distinct if w not in self.known]:
-            self._learn(missing)
-        each = [self.known[w] for w in distinct]
+        each = self._words(coded.dictionary.to_pylist())
         flat = np.frombuffer(b"".join(each), "<u4")
-        sizes = np.array([len(b) // 4 for b in each], np.int64)
+        sizes = np.array([len(ids) for ids in each], np.int64) // 4
         begins = np.cumsum(sizes) - sizes
         order = coded.indices.to_numpy() if len(coded) else np.zeros(0, np.int64)
         lengths = sizes[order]
@@ -78,6 +98,12 @@ class WordTokenizer:
         return flat[at], ends[places - places[0]]
 
 
+@functools.cache
+def _tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for each Python worker, so that later tasks know the words of earlier ones."""
+    return WordTokenizer(path)
+
+
 def tokenised_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """Each document's ids and a final id 0, cut into pieces of at most ``capacity``.
 
@@ -88,10 +114,10 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY)
     name = os.path.basename(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(SparkFiles.get(name))
+        words = _tokenizer(SparkFiles.get(name))
         part_id, ranks = TaskContext.get().partitionId(), Counter()
         for batch in batches:
-            for part in rows(batch, 512):
+            for part in blocks(batch, 1):
                 ids, ends = words.ids(part.column(1).fill_null(""))
                 out = []
                 for doc, a, b in zip(part.column(0).to_pylist(), ends[:-1].tolist(), ends[1:].tolist()):

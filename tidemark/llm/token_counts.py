@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.folding import rows
+from tidemark.llm.folding import blocks
 
 #: Marks the start of a word in the vocabulary.
 MARK = "▁"
@@ -109,7 +109,7 @@ def token_counts(docs: DataFrame, vocabulary: list[tuple[str, float]]) -> DataFr
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PieceCounter(shared.value)
         for batch in batches:
-            for part in rows(batch, 1024):
+            for part in blocks(batch, 1):
                 text = part.column(1).fill_null("")
                 words = pc.split_pattern(text, " ")
                 coded = words.flatten().dictionary_encode()
