@@ -5,8 +5,8 @@ in four steps:
 
 1. Each class's shingles are dealt into segments by their hash, more of them
    than two classes above the threshold can differ in.  Such classes
-   therefore have a segment in common, while unrelated ones that merely
-   quote the same passage have not.
+   therefore have some segments in common, and a class that shares fewer
+   with all others is done.
 2. Classes with common segments are put into groups of similar members.
 3. The matrix of segments and groups names the pairs of groups that can
    hold a link at all.
@@ -18,6 +18,7 @@ in four steps:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,24 +30,26 @@ from tidemark.llm.storage import Scratch
 from tidemark.llm.textblocks import mixed, shingle_sets, text_blocks
 
 #: Size bands are so many times as wide as the ratio of sizes that can still link.
-BAND_STEPS = 3
+BAND_STEPS = 2
 #: A group holds about so many members at most, and so many shingles in all.
-GROUP_MEMBERS = 128
-GROUP_SHINGLES = 400_000
+GROUP_MEMBERS = 512
+GROUP_SHINGLES = 1_000_000
 
 
-def _bands(percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Least set size of each band, and its number of segments (0 where only equal sets can link).
+def _bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each band's least set size, number of segments, and how many of these similar sets share.
 
     Two sets of one band, or of neighbouring ones, that link differ in at
-    most ``(100 - percent) / (100 + percent)`` of their joint size.  With two
-    segments more than that, at least two are equal.
+    most ``(100 - percent) / (100 + percent)`` of their joint size.  All
+    segments beyond that number are equal.  Where only equal sets can link,
+    there are no segments.
     """
     starts = [1]
     while starts[-1] < 1 << 32:
         starts.append(starts[-1] * 100 ** BAND_STEPS // percent ** BAND_STEPS + 1)
     differ = [2 * (end - 1) * (100 - percent) // (100 + percent) for end in starts[1:]]
-    return np.array(starts[:-1]), np.array([d + 2 if d else 0 for d in differ])
+    equal = np.array([d // 3 + 2 if d else 0 for d in differ])
+    return np.array(starts[:-1]), np.array(differ) + equal, equal
 
 
 def _set_keys(texts: np.ndarray, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,14 +75,14 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
 
 
 def segment_hashes(texts: np.ndarray, hashes: np.ndarray, sizes: np.ndarray,
-                   percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The segments that each set may have in common with a similar one: text and hash.
+                   percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The segments that a set may share with a similar one: text, hash, and how many it shares at least.
 
     A set gives segments for its own band, and for the next one if it can
-    link with a set there.  Empty segments say little.  A set leaves out a
-    single one, since two segments are equal, but gives all if it has more.
+    link with a set there.  Empty segments say little.  A set leaves them
+    out, unless it has so many that a similar set might share no others.
     """
-    starts, counts = _bands(percent)
+    starts, counts, equal = _bands(percent)
     own = np.searchsorted(starts, np.maximum(sizes, 1), "right") - 1
     found = []
     for step in (0, 1):
@@ -95,20 +98,22 @@ def segment_hashes(texts: np.ndarray, hashes: np.ndarray, sizes: np.ndarray,
         content = sums[np.append(new[1:], len(at))] - sums[new]
         text, segment = text[new], segment[new]
         filled = np.bincount(text, minlength=len(sizes))
-        for sparse in np.flatnonzero(used - filled >= 2):
+        lacking = used - filled
+        need = np.where(lacking < equal[band], equal[band] - lacking, equal[band])
+        for sparse in np.flatnonzero((used > 0) & (lacking >= equal[band])):
             empty = np.setdiff1d(np.arange(used[sparse]), segment[text == sparse])
             text = np.append(text, np.full(len(empty), sparse))
             segment = np.append(segment, empty)
             content = np.append(content, np.zeros(len(empty), np.uint64))
         place = band[text].astype(np.uint64) << np.uint64(40) | segment.astype(np.uint64)
-        found.append((text, mixed(content + mixed(place, 6), 7).view(np.int64)))
+        found.append((text, mixed(content + mixed(place, 6), 7).view(np.int64), need[text]))
     if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+        return (np.zeros(0, np.int64),) * 3
+    return tuple(np.concatenate([f[k] for f in found]) for k in range(3))
 
 
 def _segments(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Segments of every class: ``segment``, ``key``, ``n``, and whether it is ``shared`` for certain.
+    """Segments of every class: ``meet``, ``key``, ``segment`` if another class has it for certain, and ``need``.
 
     Where a batch holds a segment in several classes, these are certain, and
     only the outermost two go on to meet other batches under ``meet``.  So a
@@ -121,26 +126,27 @@ def _segments(docs: DataFrame, width: int, percent: int) -> DataFrame:
             for _, offsets, data in text_blocks(batch.column(0)):
                 texts, hashes = shingle_sets(offsets, data, width)
                 sizes, keys = _set_keys(texts, hashes, len(offsets) - 1)
-                text, segment = segment_hashes(texts, hashes, sizes, percent)
-                parts.append((segment, keys[text], sizes[text]))
+                text, segment, need = segment_hashes(texts, hashes, sizes, percent)
+                parts.append((segment, keys[text], need))
             if not parts:
                 continue
-            segment, key, n = (np.concatenate([p[k] for p in parts]) for k in range(3))
+            segment, key, need = (np.concatenate([p[k] for p in parts]) for k in range(3))
             order = np.lexsort([key, segment])
-            segment, key, n = segment[order], key[order], n[order]
+            segment, key, need = segment[order], key[order], need[order]
             new = np.ones(len(order), bool)
             new[1:] = (segment[1:] != segment[:-1]) | (key[1:] != key[:-1])
-            segment, key, n = segment[new], key[new], n[new]
+            segment, key, need = segment[new], key[new], need[new]
             first = np.ones(len(segment), bool)
             first[1:] = segment[1:] != segment[:-1]
             last = np.append(first[1:], True)[:len(first)]
             shared = ~(first & last)
             meet = np.where(first | last, segment, mixed((segment ^ key).view(np.uint64)).view(np.int64))
+            order = np.argsort(key)  # rows of one class stay together, which compresses well
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in (meet, segment, key, n, shared)], ["meet", "segment", "key", "n", "shared"])
+                [pa.array(meet[order]), pa.array(key[order]), pa.array(segment[order], mask=~shared[order]),
+                 pa.array(need[order])], ["meet", "key", "segment", "need"])
 
-    return docs.select("text").mapInArrow(
-        segments, "meet long, segment long, key long, n long, shared boolean")
+    return docs.select("text").mapInArrow(segments, "meet long, key long, segment long, need long")
 
 
 def _members(placed: DataFrame, width: int) -> DataFrame:
@@ -164,25 +170,55 @@ def _members(placed: DataFrame, width: int) -> DataFrame:
         sets, "group long, member long, shingles binary")
 
 
-def group_links(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> np.ndarray:
-    """Which members link: a matrix of left by right (or left by left, without the diagonal)."""
-    other = left if right is None else right
-    union = np.unique(np.concatenate(other))
-    sizes = np.array([len(s) for s in other])
-    holds = np.zeros((len(union), len(other)), bool)
-    for k, s in enumerate(other):
-        holds[np.searchsorted(union, s), k] = True
-    links = np.zeros((len(left), len(other)), bool)
-    for k, s in enumerate(left):
-        at = np.searchsorted(union, s)
-        at[at == len(union)] = 0
-        at = at[union[at] == s]
-        if 100 * len(at) < percent * len(s):
+def _united(table: pa.Table) -> pa.Table:
+    """A group as one row: the union of its members' shingles, and each member's places in it.
+
+    The places are stored as steps from one to the next.  Similar members
+    mostly step by one, so the copies of a text add little to their group.
+    """
+    found = dict(zip(table.column("member").to_pylist(), table.column("shingles").to_pylist()))
+    sets = [np.frombuffer(found[member], np.uint64) for member in sorted(found)]
+    union, places = np.unique(np.concatenate(sets), return_inverse=True)
+    return pa.table({
+        "group": table.column("group")[:1], "members": [np.array(sorted(found), np.int64).tobytes()],
+        "sizes": [np.array([len(s) for s in sets], np.int64).tobytes()], "union": [union.tobytes()],
+        "steps": [np.diff(places.astype(np.int32), prepend=np.int32(0)).tobytes()]})
+
+
+@dataclass
+class Group:
+    """Members, their set sizes, the union of their shingles, and all members' places in it."""
+
+    members: np.ndarray
+    sizes: np.ndarray
+    union: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def read(cls, row: dict) -> Group:
+        members, sizes = (np.frombuffer(row[c], np.int64) for c in ("members", "sizes"))
+        steps = np.frombuffer(row["steps"], np.int32)
+        return cls(members, sizes, np.frombuffer(row["union"], np.uint64), np.cumsum(steps, dtype=np.int64))
+
+
+def group_links(left: Group, right: Group, percent: int) -> np.ndarray:
+    """Which members of ``left`` link with which of ``right``."""
+    owner = np.repeat(np.arange(len(right.sizes)), right.sizes)
+    order = np.argsort(right.places, kind="stable")
+    owner = owner[order]
+    begins = np.searchsorted(right.places[order], np.arange(len(right.union) + 1))
+    at = np.minimum(np.searchsorted(right.union, left.union), len(right.union) - 1)
+    at = np.where(right.union[at] == left.union, at, -1)  # from the one union to the other
+    links = np.zeros((len(left.sizes), len(right.sizes)), bool)
+    for k, (end, size) in enumerate(zip(np.cumsum(left.sizes), left.sizes)):
+        common = at[left.places[end - size:end]]
+        common = common[common >= 0]
+        if 100 * len(common) < percent * size:
             continue  # even the union of the group shares too few shingles
-        both = holds[at].sum(axis=0)
-        links[k] = 100 * both >= percent * (len(s) + sizes - both)
-    if right is None:
-        np.fill_diagonal(links, False)
+        lengths = begins[common + 1] - begins[common]
+        starts = np.repeat(begins[common] - np.cumsum(lengths) + lengths, lengths)
+        both = np.bincount(owner[starts + np.arange(len(starts))], minlength=len(right.sizes))
+        links[k] = 100 * both >= percent * (size + right.sizes - both)
     return links
 
 
@@ -200,18 +236,15 @@ def _roots(links: np.ndarray) -> np.ndarray:
 
 def _compare(percent: int):
     def compare(table: pa.Table) -> pa.Table:
-        groups = table.column("group").to_numpy()
-        members = table.column("member").to_numpy()
-        sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
-        order = np.lexsort([members, groups])
-        groups, members, sets = groups[order], members[order], [sets[k] for k in order]
-        cut = int(np.searchsorted(groups, groups[0], "right"))
-        n = len(members)
+        groups = [Group.read(row) for row in table.to_pylist()]
+        members = np.concatenate([g.members for g in groups])
+        n, cut = len(members), len(groups[0].members)
         links = np.zeros((n, n), bool)
-        if cut == n:
-            links[:] = group_links(sets, None, percent)
+        if len(groups) == 1:
+            links[:] = group_links(groups[0], groups[0], percent)
+            np.fill_diagonal(links, False)
         else:
-            links[:cut, cut:] = group_links(sets[:cut], sets[cut:], percent)
+            links[:cut, cut:] = group_links(*groups, percent)
             links[cut:, :cut] = links[:cut, cut:].T
         at = np.flatnonzero(links.any(axis=1))
         return pa.table({"a": members[at], "b": members[_roots(links)[at]],
@@ -243,18 +276,23 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     shared = scratch.keep(
         _segments(docs, width, percent)
         .withColumn("least", F.min("key").over(meeting)).withColumn("most", F.max("key").over(meeting))
-        .where("shared or least <> most").select("segment", F.col("key").alias("member"), "n"), "shared")
+        .where("segment is not null or least <> most")
+        .select(F.coalesce("segment", "meet").alias("segment"), F.col("key").alias("member"), "need"), "shared")
     leads = shared.groupBy("segment").agg(F.min("member").alias("lead"))
+    classes = sketches.where("doc_id is not null").groupBy(F.col("key").alias("member")).agg(
+        F.min("doc_id").alias("doc_id"), F.max("n").alias("n"))
     homes = scratch.keep(
-        shared.join(leads, "segment").groupBy("member").agg(F.min("lead").alias("lead"), F.max("n").alias("n")),
+        shared.join(leads, "segment").groupBy("member")
+        .agg(F.min("lead").alias("lead"), F.count(F.lit(1)).alias("n_shared"), F.min("need").alias("need"))
+        .where("n_shared >= need").select("member", "lead").join(classes, "member"),
         "homes")
     parts = homes.groupBy("lead").agg(F.greatest(
         F.ceil(F.count(F.lit(1)) / GROUP_MEMBERS), F.ceil(F.sum("n") / GROUP_SHINGLES)).alias("parts"))
     groups = scratch.keep(
-        homes.join(parts, "lead").select("member", F.xxhash64(
+        homes.join(parts, "lead").select("member", "doc_id", F.xxhash64(
             "lead", F.pmod(F.xxhash64("member"), "parts")).alias("group")), "groups")
 
-    matrix = scratch.keep(shared.join(groups, "member").select("segment", "group").distinct(), "matrix")
+    matrix = scratch.keep(shared.join(groups.select("member", "group"), "member").select("segment", "group").distinct(), "matrix")
     pairs = matrix.alias("x").join(matrix.alias("y"), "segment").where("x.group < y.group") \
         .select(F.col("x.group").alias("one"), F.col("y.group").alias("two")).distinct()
     alone = groups.groupBy("group").count().where("count > 1") \
@@ -262,11 +300,11 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     sides = pairs.unionByName(alone).select(
         "one", "two", F.explode(F.array_distinct(F.array("one", "two"))).alias("group"))
 
-    texts = sketches.where("doc_id is not null").select("doc_id", F.col("key").alias("member")) \
-        .join(groups, "member").groupBy("member", "group").agg(F.min("doc_id").alias("doc_id"))
-    members = scratch.keep(_members(docs.join(texts, "doc_id"), width).distinct(), "members")
+    unions = scratch.keep(
+        _members(docs.join(groups, "doc_id"), width).groupBy("group").applyInArrow(
+            _united, "group long, members binary, sizes binary, union binary, steps binary"), "unions")
     found = scratch.keep(
-        members.join(sides, "group").groupBy("one", "two")
+        unions.join(sides, "group").groupBy("one", "two")
         .applyInArrow(_compare(percent), "a long, b long, n long"), "found")
     roots = connected_components(found.select("a", "b"), scratch).withColumnRenamed("node", "key")
     counts = found.groupBy(F.col("a").alias("key")).agg(F.sum("n").alias("n_links"))
