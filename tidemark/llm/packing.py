@@ -65,7 +65,7 @@ class WordTokenizer:
     @staticmethod
     def _parts(word: str) -> tuple[str, ...]:
         """``word`` as the tokenizer sees it: ASCII in lower case, a final stop or comma by itself."""
-        if not word.isascii() or "<|" in word:
+        if not word or not word.isascii() or "<|" in word:
             return (word,)
         word = word.lower()
         return (word[:-1], word[-1]) if word[-1] in ".," and word[-2:-1].isalnum() else (word,)

@@ -146,8 +146,11 @@ def longest_previous_factors(suffixes: np.ndarray, common: np.ndarray) -> np.nda
 def _settle(table: pa.Table) -> pa.Table:
     """The strings of some units that also start earlier, as runs of starts."""
     table = table.sort_by([("doc", "ascending"), ("digest", "ascending"), ("at", "ascending")])
-    texts = table.column("data").to_pylist()
     doc, digest, at = (table.column(c).to_numpy() for c in ("doc", "digest", "at"))
+    once = np.ones(len(doc), bool)  # a repeated row brings its units again
+    once[1:] = (doc[1:] != doc[:-1]) | (digest[1:] != digest[:-1]) | (at[1:] != at[:-1])
+    doc, digest, at = doc[once], digest[once], at[once]
+    texts = table.column("data").filter(pa.array(once)).to_pylist()
     sizes = np.array([len(t) for t in texts])
     n = sizes - LENGTH + 1
     row = np.repeat(np.arange(len(n)), n)
