@@ -88,15 +88,15 @@ def test_load_job_refuses_a_source_folder_with_a_wrong_table(spark):
     import tempfile
 
     from tidemark.plans import load_jobs
+    from tidemark.plans.loading import LoadFailed
     folder = data_folder("sf0.001")
     bad = tempfile.mkdtemp(prefix="bad-source-")
     for name in ("high_water_mark", "dwh_fact_sales", "task_log"):
         spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{bad}/{name}.parquet")
     (spark.read.parquet(f"{folder}/opr_sales.parquet").withColumnRenamed("qty", "quantity")
      .write.parquet(f"{bad}/opr_sales.parquet"))
-    fact = load_jobs.load_sales(spark, bad)
-    given = spark.read.parquet(f"{folder}/dwh_fact_sales.parquet")
-    assert fact.exceptAll(given).count() == 0 and given.exceptAll(fact).count() == 0
+    with pytest.raises(LoadFailed, match="extract_to_mirror"):
+        load_jobs.load_sales(spark, bad)
     log = load_jobs.log_load_steps(spark, bad).collect()
     assert [(r.task_id, r.status) for r in sorted(log, key=lambda r: r.start_time)] == [
         ("get_mark", True), ("extract_to_mirror", False)]

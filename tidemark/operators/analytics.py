@@ -66,50 +66,31 @@ def heavy_hitter_customers(sales: DataFrame, threshold: float = 0.01) -> DataFra
                     (F.col("approx_rows") / total).alias("share")))
 
 
-def sample_size_cap(n: F.Column, fraction: float) -> F.Column:
-    """Largest sample a stratum of ``n`` rows may keep: the Bernoulli mean
-    plus four standard deviations, plus one."""
-    return F.floor(n * fraction + 4 * F.sqrt(n * fraction * (1 - fraction)) + 1)
-
-
 def sample_sales_by_country(sales: DataFrame, customers: DataFrame, fraction: float = 0.01,
                             seed: int = 42) -> DataFrame:
     """Reproducible ~``fraction`` sample of source lines per customer country.
 
-    Every line draws ``u = rand(seed)`` once, on the scan and before any
-    shuffle, so the same files and seed give the same sample; lines with
-    ``u < fraction`` are kept (a Bernoulli sample per stratum).  Stratum
-    statistics (size, kept count, line of smallest ``u``) are reduced per
-    customer before the customer join and then per country, so neither
-    the full source nor a hot stratum ever crosses a join or meets in one
-    task:
-
-    * a stratum that kept nothing keeps its smallest-``u`` line instead;
-    * a stratum whose draw overshoots four standard deviations above the
-      mean (only plausible for tiny strata) keeps its lowest-``u`` lines up
-      to that bound; the ranking window runs over those strata's kept
-      lines only.
+    Every line draws a number from a hash of the seed, its file's name and
+    its place in the file, so the draw doesn't depend on how Spark splits
+    the files.  Lines that draw less than ``fraction`` are kept, each
+    independently of the others.  A country that kept none keeps the line
+    with its smallest draw.  Sizes and smallest draws are reduced per
+    customer before the customer join, so no hot stratum meets in one task.
+    ``sales`` must be a scan of files.
     """
-    drawn = sales.where(F.col("customerid").isNotNull()).withColumn("_u", F.rand(seed))
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    drawn = sales.withColumn("_u", F.shiftrightunsigned(place, 11) / float(1 << 53)) \
+        .where(F.col("customerid").isNotNull())
     line = F.struct("_u", "customerid", "productid", "qty", "updated_at")
     country_of = customers.select(F.col("id").alias("customerid"), "country")
     per_customer = drawn.groupBy("customerid").agg(
-        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("_u") < fraction).alias("_kept"),
-        F.min(line).alias("_first"))
+        F.count_if(F.col("_u") < fraction).alias("_kept"), F.min(line).alias("_first"))
     stats = per_customer.join(country_of, "customerid").groupBy("country").agg(
-        F.sum("_n").alias("_n"), F.sum("_kept").alias("_kept"), F.min("_first").alias("_first"))
+        F.sum("_kept").alias("_kept"), F.min("_first").alias("_first"))
     cols = ["country", "customerid", "productid", "qty", "updated_at"]
     kept = drawn.where(F.col("_u") < fraction).join(country_of, "customerid")
     fallback = stats.where(F.col("_kept") == 0).select("country", "_first.*")
-    over = stats.where(F.col("_kept") > sample_size_cap(F.col("_n"), fraction)).select(
-        F.col("country").alias("_c"), sample_size_cap(F.col("_n"), fraction).alias("_cap"))
-    in_over = kept.country.eqNullSafe(over._c)
-    normal = kept.join(over, in_over, "left_anti")
-    trimmed = (kept.join(over, in_over)
-               .withColumn("_r", F.row_number().over(Window.partitionBy("_c").orderBy("_u")))
-               .where(F.col("_r") <= F.col("_cap")))
-    return (normal.select(*cols).unionByName(trimmed.select(*cols))
-            .unionByName(fallback.select(*cols)))
+    return kept.select(*cols).unionByName(fallback.select(*cols))
 
 
 def daily_group_series(sales: DataFrame, products: DataFrame, first: date, last: date

@@ -37,7 +37,7 @@ def open_warehouse(spark: SparkSession, folder: str, label: str,
 def _load(spark: SparkSession, folder: str, entity: Entity, as_of: date,
           label: str) -> DataFrame:
     wh = open_warehouse(spark, folder, label, ("high_water_mark", entity.target))
-    loading.run_load(wh, entity, SourceFolder(spark, folder).raw(entity.source), as_of=as_of)
+    loading.run_load(wh, entity, SourceFolder(spark, folder).raw(entity.source), as_of=as_of).check()
     return wh.read(entity.target)
 
 
@@ -61,7 +61,8 @@ def daily_load(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) ->
     """The three loads in order from one entry point; returns the marks."""
     wh = open_warehouse(spark, folder, "daily_load")
     src = SourceFolder(spark, folder)
-    loading.daily_load(wh, {e.source: src.raw(e.source) for e in ENTITIES.values()}, as_of=as_of)
+    for result in loading.daily_load(wh, {e.source: src.raw(e.source) for e in ENTITIES.values()}, as_of=as_of):
+        result.check()
     return wh.read("high_water_mark")
 
 
@@ -102,7 +103,7 @@ def _initial_load(spark: SparkSession, folder: str, entity: Entity, as_of: date,
                   label: str) -> DataFrame:
     wh = Warehouse.scratch(spark, label)
     loading.initialize(wh)
-    loading.run_load(wh, entity, SourceFolder(spark, folder).raw(entity.source), as_of=as_of)
+    loading.run_load(wh, entity, SourceFolder(spark, folder).raw(entity.source), as_of=as_of).check()
     return wh.read(entity.target)
 
 
@@ -125,8 +126,8 @@ def rerun_customers_load(spark: SparkSession, folder: str,
     wh = open_warehouse(spark, folder, "rerun_customers_load",
                         ("high_water_mark", CUSTOMERS.target))
     source = SourceFolder(spark, folder).raw(CUSTOMERS.source)
-    loading.run_load(wh, CUSTOMERS, source, as_of=as_of)
-    loading.run_load(wh, CUSTOMERS, source, as_of=as_of)
+    loading.run_load(wh, CUSTOMERS, source, as_of=as_of).check()
+    loading.run_load(wh, CUSTOMERS, source, as_of=as_of).check()
     return wh.read(CUSTOMERS.target)
 
 
@@ -159,7 +160,7 @@ def backfill_sales_since(spark: SparkSession, folder: str, since: date = date(20
                          as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Reset the sales mark to ``since`` and load again."""
     wh = open_warehouse(spark, folder, "backfill_sales", ("high_water_mark", SALES.target))
-    loading.backfill(wh, SALES, SourceFolder(spark, folder).raw(SALES.source), since, as_of=as_of)
+    loading.backfill(wh, SALES, SourceFolder(spark, folder).raw(SALES.source), since, as_of=as_of).check()
     return wh.read(SALES.target)
 
 
@@ -177,7 +178,7 @@ def log_load_steps(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF
 def _replay(spark: SparkSession, folder: str, entity: Entity, as_of: date,
             label: str) -> DataFrame:
     wh = open_warehouse(spark, folder, label, ("high_water_mark", entity.target))
-    loading.replay_daily(wh, entity, SourceFolder(spark, folder).raw(entity.source), as_of=as_of)
+    loading.replay_daily(wh, entity, SourceFolder(spark, folder).raw(entity.source), as_of=as_of).check()
     return wh.read(entity.target)
 
 

@@ -31,11 +31,10 @@ from pyspark.sql import functions as F
 from tidemark.operators.checks import SchemaMismatch, schema_problems
 from tidemark.operators.increment import (clean, extract, latest_per_key, mark_from_rows,
                                          read_mark, stage)
-from tidemark.operators.marks import (max_updated, seed_marks, set_marks, table_mark,
-                                     updated_mark_rows)
+from tidemark.operators.marks import (max_updated, seed_marks, set_marks, table_mark)
 from tidemark.operators.merge import batch_size_bound, row_bytes_sum, upsert, upsert_plan
 from tidemark.schemas import (CUSTOMERS, DEFAULT_AS_OF, ENTITIES, PRODUCTS, SALES,
-                              MARK_SCHEMA, TASK_LOG_SCHEMA, Entity)
+                              TASK_LOG_SCHEMA, Entity)
 from tidemark.session import utc_now
 from tidemark.functions.time import seconds_between
 from tidemark.sources.store import Warehouse
@@ -46,6 +45,10 @@ ALL_TABLES = tuple(t for e in (CUSTOMERS, PRODUCTS, SALES)
     "high_water_mark", "task_log", "action_log")
 
 
+class LoadFailed(RuntimeError):
+    """A load stopped at a step, so its table is not up to date."""
+
+
 @dataclass
 class LoadResult:
     """Outcome of one load run."""
@@ -60,12 +63,23 @@ class LoadResult:
     staged_rows: int | None = None
     log_rows: list[tuple] = field(default_factory=list)
 
+    @property
+    def name_conflict(self) -> bool:
+        """Whether one id arrived with two names, which by rule leaves the table as it was."""
+        return self.failed_step == "transform_to_staging" and "ConstraintViolation" in (self.error or "")
+
+    def check(self) -> LoadResult:
+        """This result, or ``LoadFailed`` for any failure other than a name conflict."""
+        if not self.succeeded and not self.name_conflict:
+            raise LoadFailed(f"{self.entity} load {self.run_id} failed in {self.failed_step}: {self.error}")
+        return self
+
 
 class StepLog:
     """Runs the steps of one job run and records one task_log row per step.
 
-    Rows are appended to ``task_log`` by :meth:`flush`, once per run, so a
-    five-step load costs one log write instead of five.
+    A load calls :meth:`flush` after every step, so a run that is killed
+    leaves the rows of the steps it finished.
     """
 
     def __init__(self, warehouse: Warehouse, dag_id: str, run_id: str):
@@ -147,9 +161,8 @@ def run_load(warehouse: Warehouse, entity: Entity, source: DataFrame, *,
         return action
 
     def get_mark():
-        state["marks"] = [(r["table_name"], r["last_update"])
-                          for r in warehouse.read("high_water_mark").collect()]
-        state["mark"] = mark_from_rows(state["marks"], entity.name, as_of)
+        marks = [(r["table_name"], r["last_update"]) for r in warehouse.read("high_water_mark").collect()]
+        state["mark"] = mark_from_rows(marks, entity.name, as_of)
 
     def extract_to_mirror():
         problems = schema_problems(source, entity.source_schema)
@@ -185,22 +198,20 @@ def run_load(warehouse: Warehouse, entity: Entity, source: DataFrame, *,
         state["new_mark"] = written.metrics["mark"]
 
     def update_mark():
-        rows = updated_mark_rows(state["marks"], {entity.name: state["new_mark"]})
-        warehouse.replace("high_water_mark",
-                          warehouse.spark.createDataFrame(rows, MARK_SCHEMA), files=1)
+        # Read again, since a load of another entity may have moved its mark meanwhile.
+        marks = set_marks(warehouse.read("high_water_mark"), {entity.name: state["new_mark"]})
+        warehouse.replace("high_water_mark", marks, files=1)
         result.mark = state["new_mark"]
 
     steps = (("get_mark", get_mark), ("extract_to_mirror", extract_to_mirror),
              ("transform_to_staging", transform_to_staging),
              ("load_to_warehouse", load_to_warehouse), ("update_mark", update_mark))
-    try:
-        for step, body in steps:
-            ok, _, error = log.run(step, guarded(step, body))
-            if not ok:
-                result.succeeded, result.failed_step, result.error = False, step, error
-                break
-    finally:
+    for step, body in steps:
+        ok, _, error = log.run(step, guarded(step, body))
         log.flush()
+        if not ok:
+            result.succeeded, result.failed_step, result.error = False, step, error
+            break
     result.log_rows = log.rows
     return result
 
@@ -238,14 +249,15 @@ def replay_daily(warehouse: Warehouse, entity: Entity, source: DataFrame, *,
     """One load per day from the day after the stored mark through
     ``as_of``.  On day D the source shows only rows dated on or before D,
     and the last day shows every row.  Each run reads the tables the
-    previous run wrote, so lineage never spans more than one day."""
+    previous run wrote, so lineage never spans more than one day.  A day
+    that fails ends the replay with ``LoadFailed``."""
     mark = read_mark(warehouse.read("high_water_mark"), entity.name, as_of)
     results = []
     day = mark + timedelta(days=1)
     while day <= as_of:
         visible = source if day == as_of else source.where(F.col("updated_at") <= F.lit(day))
         results.append(run_load(warehouse, entity, visible, as_of=as_of,
-                                run_id=f"scheduled__{day.isoformat()}T00:00:00+00:00"))
+                                run_id=f"scheduled__{day.isoformat()}T00:00:00+00:00").check())
         day += timedelta(days=1)
     return results
 

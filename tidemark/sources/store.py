@@ -27,6 +27,10 @@ from tidemark.schemas import NOT_NULL, TABLE_SCHEMAS, ddl
 from tidemark.session import run_folder, unique_suffix
 
 
+#: Table property of data that lies outside the warehouse and is never written to.
+ATTACHED = "tidemark.attached"
+
+
 class ConstraintViolation(Exception):
     """A write was refused because the new contents break a declared rule."""
 
@@ -79,10 +83,13 @@ class Warehouse:
         return rows[0]["data_type"]
 
     def owns(self, name: str) -> bool:
-        """True when the table's files lie in this warehouse's folder."""
+        """True unless the table was attached and never replaced since.
+
+        The table's own property says so; where its files lie doesn't matter.
+        """
         if name not in self._owned:
-            location = self.location(name).split(":", 1)[-1]
-            self._owned[name] = location.startswith(self.root.split(":", 1)[-1])
+            properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()
+            self._owned[name] = (ATTACHED, "true") not in [(r["key"], r["value"]) for r in properties]
         return self._owned[name]
 
     # -- creation --------------------------------------------------------
@@ -110,7 +117,8 @@ class Warehouse:
     def attach(self, name: str, path: str) -> None:
         """Register existing Parquet data as table ``name``, read-only."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{path}'")
+        self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{path}' "
+                       f"TBLPROPERTIES ('{ATTACHED}' = 'true')")
         self._known.add(name)
         self._owned[name] = False
         self._empty.discard(name)
@@ -176,6 +184,8 @@ class Warehouse:
             result.swapped = False
             return result
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
+        if not self.owns(name):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ('{ATTACHED}' = 'false')")
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
         self._owned[name] = True
         if result.rows:
@@ -185,13 +195,19 @@ class Warehouse:
         return result
 
     def append(self, name: str, df: DataFrame, files: int | None = None) -> None:
-        """Append rows; data attached from outside is first copied in."""
+        """Append rows; data attached from outside is first copied in.
+
+        A null in a required column fails the write, and nothing is added.
+        """
         self.create(name, df.schema)
         if not self.owns(name):
             self.replace(name, self.read(name))
         schema = TABLE_SCHEMAS.get(name)
         if schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        for c in NOT_NULL.get(name, ()):
+            refused = F.raise_error(F.lit(f"{name}: null in required column {c}"))
+            df = df.withColumn(c, F.when(F.col(c).isNull(), refused.cast(df.schema[c].dataType)).otherwise(F.col(c)))
         if files:
             df = df.coalesce(files)
         df.write.insertInto(f"{self.database}.{name}")
