@@ -25,8 +25,10 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidemark.operators.checks import SchemaMismatch, schema_problems
 from tidemark.operators.increment import (clean, extract, latest_per_key, mark_from_rows,
@@ -104,9 +106,12 @@ class StepLog:
     def flush(self) -> None:
         pending, self.written = self.rows[self.written:], len(self.rows)
         if pending:
-            spark = self.warehouse.spark
-            self.warehouse.append("task_log", spark.createDataFrame(pending, TASK_LOG_SCHEMA),
-                                  files=1)
+            # An Arrow table becomes a local relation, which needs no Python worker.
+            schema = to_arrow_schema(TASK_LOG_SCHEMA)
+            columns = [pa.array(list(c), f.type) for c, f in zip(zip(*pending), schema)]
+            rows = self.warehouse.spark.createDataFrame(
+                pa.Table.from_arrays(columns, schema=schema), TASK_LOG_SCHEMA)
+            self.warehouse.append("task_log", rows, files=1)
 
 
 def default_run_id(kind: str = "manual") -> str:
