@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import tempfile
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -11,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from tidemark.session import SESSION_DEFAULTS, work_root
+from tidemark.session import SESSION_DEFAULTS
 
 TABLES = ("opr_customers", "opr_products", "opr_sales", "dwh_dim_customers",
           "dwh_dim_products", "dwh_fact_sales", "high_water_mark", "task_log")
@@ -30,12 +31,12 @@ def spark():
     builder = (SparkSession.builder.master("local[8]").appName("tidemark-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tidemark-tests-"))
                .config("spark.driver.memory", "8g"))
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    work_root(session)
     yield session
 
 

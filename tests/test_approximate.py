@@ -12,8 +12,9 @@ from datetime import date, timedelta
 import pytest
 
 from tests.conftest import data_folder, duck
-from tidemark.operators.analytics import daily_group_series, weekday_profile_forecast
+from tidemark.operators.analytics import customer_segments, daily_group_series, weekday_profile_forecast
 from tidemark.plans import log_jobs, report_jobs
+from tidemark.schemas import TABLE_SCHEMAS
 from tidemark.sources.files import SourceFolder
 
 FOLDERS = ["sf0.01", "odd"]
@@ -151,6 +152,37 @@ def test_customer_segments_cover_buying_customers(spark):
         assert r["segment"] is not None
 
 
+def test_customer_segments_of_known_customers(spark):
+    """Eight made-up customers, two of each kind of buying behaviour."""
+    today = date(2026, 3, 1)
+    sales = []
+    for customer, days_ago, lines, products in (
+            (1, 1, 20, (11, 12)), (2, 2, 18, (11, 11)),      # recent and frequent
+            (3, 3, 1, (11,)), (4, 4, 1, (12,)),              # recent, one line
+            (5, 60, 15, (11, 12)), (6, 61, 14, (11, 12)),    # frequent until two months ago
+            (7, 150, 2, (11,)), (8, 151, 2, (12,))):         # few lines long ago
+        sales += [(customer, products[k % len(products)], 5, today - timedelta(days=days_ago + k))
+                  for k in range(lines)]
+    out = customer_segments(
+        spark.createDataFrame(sales, TABLE_SCHEMAS["opr_sales"]),
+        spark.createDataFrame([(c, f"c{c}", "Peru", today) for c in range(1, 9)],
+                              TABLE_SCHEMAS["dwh_dim_customers"]),
+        spark.createDataFrame([(11, "a", "home", today), (12, "b", "tools", today)],
+                              TABLE_SCHEMAS["dwh_dim_products"]), today)
+    assert {r["customerid"]: r["segment"] for r in out.collect()} == {
+        1: "champions", 2: "specialists", 3: "new", 4: "new", 5: "at_risk", 6: "at_risk",
+        7: "lapsed", 8: "lapsed"}
+
+
+def test_forecast_uses_the_whole_series(spark):
+    cut = date(2026, 3, 1)
+    # One made-up group that sold 100 a day until eight weeks ago and nothing since.
+    series = spark.createDataFrame(
+        [("home", cut - timedelta(days=k), 100.0 if k >= 56 else 0.0) for k in range(112)],
+        "groupname string, day date, qty double")
+    assert all(0 < r["forecast_qty"] < 50 for r in weekday_profile_forecast(series, cut).collect())
+
+
 @pytest.mark.parametrize("folder_name", FOLDERS)
 def test_forecast_backtest_beats_seasonal_naive(spark, folder_name):
     row = report_jobs.forecast_backtest(spark, data_folder(folder_name)).first()

@@ -129,7 +129,7 @@ def test_seed_fills_only_empty_source_tables(spark):
         spark.createDataFrame([], TABLE_SCHEMAS[name]).write.parquet(f"{empty}/{name}.parquet")
     seeded = {r.table_name: (r.rows_before, r.seeded_rows, r.rows_after)
               for r in export_jobs.seed_demo_source(spark, empty, date(2026, 3, 1)).collect()}
-    assert seeded == {n: (0, 8, 8) for n in ("opr_customers", "opr_products", "opr_sales")}
+    assert seeded == {"opr_customers": (0, 5, 5), "opr_products": (0, 4, 4), "opr_sales": (0, 7, 7)}
 
 
 # -- properties of staging and upsert ----------------------------------------------

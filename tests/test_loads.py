@@ -1,7 +1,7 @@
 """Incremental loads on small hand-built tables: a golden run on the
 demonstration rows and one test per load rule.
 
-All rows here are made up for the tests.
+All other rows are made up for the tests.
 """
 
 from __future__ import annotations
@@ -56,20 +56,19 @@ def test_golden_run_on_demonstration_rows(spark):
     customers = wh.read("dwh_dim_customers")
     products = wh.read("dwh_dim_products")
     fact = wh.read("dwh_fact_sales")
-    assert sorted(r.id for r in customers.collect()) == [1010, 1020, 1030, 1040, 1060, 1070]
-    assert sorted(r.id for r in products.collect()) == [1100, 1200, 1300, 1600, 1700, 1800]
+    assert sorted(r.id for r in customers.collect()) == [1, 2, 3, 4]
+    assert sorted(r.id for r in products.collect()) == [101, 102, 103]
     assert fact.count() == 6
-    assert fact.agg(F.sum("qty")).first()[0] == 35
+    assert fact.agg(F.sum("qty")).first()[0] == 26
     assert rows_of(wh.read("high_water_mark")) == [
         ("customers", date(2026, 3, 2)), ("products", date(2026, 3, 2)),
         ("sales", date(2026, 3, 2))]
     assert rows_of(reports.sales_by_country(fact, customers)) == [
-        ("Albania", 2), ("Bhutan", 1), ("Chile", 30), ("France", 1)]
+        ("Kenya", 13), ("Norway", 12), ("Peru", 1)]
     assert rows_of(reports.avg_qty_by_product_30d(fact, products, T)) == [
-        ("PRODUCT100", 1.0), ("PRODUCT200", 1.0), ("PRODUCT300", 30.0), ("PRODUCT600", 1.0),
-        ("PRODUCT700", 1.0), ("PRODUCT800", 1.0)]
+        ("Desk lamp", 3.0), ("Hand drill", 5.5), ("Rain coat", 1.0)]
     assert reports.sales_star(fact, customers, products).count() == 5
-    assert reports.count_products(products).first()[0] == 6
+    assert reports.count_products(products).first()[0] == 3
     assert quality.audit_customers(customers, T).count() == 0
     log = wh.read("task_log")
     assert log.count() == 15

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 
 import pytest
 
 from tests.conftest import data_folder
+from tidemark.operators.merge import upsert
 from tidemark.plans import loading, report_jobs
-from tidemark.schemas import CUSTOMERS, SALES
+from tidemark.schemas import CUSTOMERS, SALES, TABLE_SCHEMAS
 from tidemark.session import run_folder
 from tidemark.sources.files import SourceFolder
 from tidemark.sources.store import Warehouse
@@ -62,3 +64,23 @@ def test_sample_does_not_depend_on_how_files_are_split(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert samples[0] == samples[1] and samples[0]
+
+
+def test_expiry_deletes_only_replaced_versions_of_its_own(spark):
+    outside = run_folder(spark, "given")
+    first = spark.createDataFrame([(1, "a", "Peru", date(2026, 1, 1))], TABLE_SCHEMAS["dwh_dim_customers"])
+    first.write.parquet(outside)
+    wh = Warehouse.scratch(spark, "expiry")
+    wh.attach("dwh_dim_customers", outside)
+    versions = [wh.replace("dwh_dim_customers", first).location for _ in range(3)]
+    assert wh.expire_versions() == 2
+    assert [os.path.exists(v) for v in versions] == [False, False, True]
+    assert wh.read("dwh_dim_customers").count() == spark.read.parquet(outside).count() == 1
+
+
+def test_upsert_of_whole_rows_scans_the_target_once(spark, capsys):
+    path = run_folder(spark, "target")
+    rows = spark.createDataFrame([(1, "a", "Peru", date(2026, 1, 1))], TABLE_SCHEMAS["dwh_dim_customers"])
+    rows.write.parquet(path)
+    upsert(spark.read.parquet(path), rows, CUSTOMERS.upsert_key, CUSTOMERS.update_cols, plan="broadcast").explain()
+    assert capsys.readouterr().out.count("FileScan parquet") == 1

@@ -7,12 +7,16 @@ query; the rows come from the given tables.
 from __future__ import annotations
 
 import tempfile
-from datetime import date
+from datetime import date, datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_folder
+from tidemark.plans.load_jobs import merge_sales
 from tidemark.schemas import TABLE_SCHEMAS
+from tidemark.session import run_folder
+from tidemark.streaming import jobs
 from tidemark.streaming import queries as sq
 
 
@@ -81,38 +85,46 @@ def test_daily_windows_resume_from_checkpoint_without_loss(spark):
     assert_same_rows([tuple(r) for r in wh.read("daily_qty").collect()], expected, "daily")
 
 
-def test_streamed_upsert_applies_arriving_parts_in_order(spark):
-    import duckdb
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_streamed_upsert_keeps_the_newest_quantity_in_any_order(spark, newest_first):
+    given = data_folder("sf0.001")
+    sales = spark.read.parquet(f"{given}/opr_sales.parquet")
+    recent = F.coalesce(F.col("updated_at") >= F.lit(date(2026, 1, 1)), F.lit(True))
+    parts = [sales.where(~recent), sales.where(recent)]
+    folder = tempfile.mkdtemp(prefix="stream-source-")
+    spark.read.parquet(f"{given}/dwh_fact_sales.parquet").write.parquet(f"{folder}/dwh_fact_sales.parquet")
+    run = run_folder(spark, "stream-upsert")
+    for part in reversed(parts) if newest_first else parts:
+        part.write.mode("append").parquet(f"{folder}/opr_sales.parquet")
+        fact = jobs.stream_sales_upsert(spark, folder, run)
+    columns = ("customer_id", "product_id", "qty")
+    assert_same_rows([tuple(r) for r in fact.select(*columns).collect()],
+                     [tuple(r) for r in merge_sales(spark, given).select(*columns).collect()], "upsert")
+
 
-    from tidemark.plans.load_jobs import open_warehouse
-    from tidemark.schemas import SALES
+def test_mirror_job_goes_on_where_it_stopped(spark):
     folder, given, second = _split_table(spark, "opr_sales", 0.5)
-    wh = open_warehouse(spark, data_folder("sf0.01"), "stream-upsert", (SALES.target,))
-    checkpoint = f"{wh.root}/_checkpoint"
-    parts = []
-    for part in (second, None):
-        before = set(spark.read.parquet(f"{folder}/opr_sales.parquet").inputFiles())
-        stream = sq.table_stream(spark, folder, "opr_sales")
-        sq.run_to_end(sq.start_foreach(stream, sq.upsert_batches(wh), checkpoint, "append"))
-        parts.append(sorted(before - {f for p in parts for f in p}))
-        if part is not None:
-            part.write.mode("append").parquet(f"{folder}/opr_sales.parquet")
-    con = duckdb.connect()
-    con.execute(f"CREATE TABLE t AS SELECT * FROM '{data_folder('sf0.01')}/dwh_fact_sales.parquet'")
-    for files in parts:
-        paths = ", ".join(f"'{f.removeprefix('file:')}'" for f in files)
-        con.execute(f"""CREATE OR REPLACE TABLE t AS
-            WITH b AS (SELECT customerid AS customer_id, productid AS product_id, qty, updated_at
-                       FROM (SELECT *, row_number() OVER (PARTITION BY customerid, productid
-                             ORDER BY updated_at DESC NULLS FIRST, qty DESC NULLS LAST) rn
-                             FROM read_parquet([{paths}])
-                             WHERE customerid IS NOT NULL AND productid IS NOT NULL) x
-                       WHERE rn = 1)
-            SELECT d.customer_id, d.product_id,
-                   CASE WHEN b.customer_id IS NOT NULL THEN b.qty ELSE d.qty END AS qty,
-                   d.updated_at
-            FROM t d LEFT JOIN b ON d.customer_id = b.customer_id AND d.product_id = b.product_id
-            UNION ALL SELECT * FROM b WHERE NOT EXISTS (SELECT 1 FROM t d
-                WHERE d.customer_id = b.customer_id AND d.product_id = b.product_id)""")
-    expected = con.execute("SELECT * FROM t").fetchall()
-    assert_same_rows([tuple(r) for r in wh.read(SALES.target).collect()], expected, "upsert")
+    marks = spark.createDataFrame([("sales", date(2026, 2, 20))], TABLE_SCHEMAS["high_water_mark"])
+    marks.write.parquet(f"{folder}/high_water_mark.parquet")
+    run = run_folder(spark, "mirror-job")
+    jobs.stream_sales_to_mirror(spark, folder, run=run)
+    second.write.mode("append").parquet(f"{folder}/opr_sales.parquet")
+    mirror = jobs.stream_sales_to_mirror(spark, folder, run=run)
+    expected = given.where(F.col("updated_at") > F.lit(date(2026, 2, 20)))
+    assert_same_rows([tuple(r) for r in mirror.collect()],
+                     [tuple(r) for r in expected.collect()], "mirror")
+
+
+def test_sessions_split_at_exactly_half_an_hour_and_tell_microseconds_apart(spark):
+    """Made-up steps of one job; the second differs from the first by a microsecond."""
+    start, tick = datetime(2026, 1, 5, 10), timedelta(microseconds=1)
+    half_hour = timedelta(minutes=30)
+    times = [(start, start), (start, start + tick), (start, start), (start + half_hour - tick, start + half_hour),
+             (start + 2 * half_hour - tick, start + 2 * half_hour)]
+    rows = [("sales_etl", "get_mark", "manual__1", True, a, b, None, None, None) for a, b in times]
+    folder = tempfile.mkdtemp(prefix="sessions-")
+    spark.createDataFrame(rows, TABLE_SCHEMAS["task_log"]).write.parquet(f"{folder}/task_log.parquet")
+    got = [tuple(r) for r in jobs.stream_run_sessions(spark, folder).collect()]
+    assert sorted(got) == [
+        ("sales_etl", start, start + 2 * half_hour - tick, 3, 0),
+        ("sales_etl", start + 2 * half_hour - tick, start + 3 * half_hour - tick, 1, 0)]

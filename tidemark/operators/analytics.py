@@ -115,16 +115,17 @@ def daily_group_series(sales: DataFrame, products: DataFrame, first: date, last:
 
 
 def weekday_profile_forecast(series: DataFrame, as_of: date, horizon: int = 14,
-                             weeks: int = 4) -> DataFrame:
+                             half_life: float = 3.0) -> DataFrame:
     """Forecast each group's daily qty for the ``horizon`` days after ``as_of``.
 
-    The forecast for a day is the mean of the same weekday over the last
-    ``weeks`` weeks: it keeps the weekly pattern of a seasonal-naive
-    forecast while averaging out single-day noise.
+    The forecast for a day is the weighted mean of the same weekday over the
+    whole series, where a day weighs half as much for every ``half_life``
+    weeks of age.  It keeps the weekly pattern of a seasonal-naive forecast,
+    averages out single-day noise and follows slow changes.
     """
-    recent = series.where(F.col("day") > F.lit(as_of - timedelta(days=7 * weeks)))
-    profile = recent.groupBy("groupname", F.dayofweek("day").alias("dow")).agg(
-        F.avg("qty").alias("forecast_qty"))
+    weight = F.pow(F.lit(0.5), F.datediff(F.lit(as_of), "day") / F.lit(7.0 * half_life))
+    profile = series.groupBy("groupname", F.dayofweek("day").alias("dow")).agg(
+        (F.sum(F.col("qty") * weight) / F.sum(weight)).alias("forecast_qty"))
     future = series.select("groupname").distinct().select(
         "groupname", F.explode(F.sequence(F.lit(as_of + timedelta(days=1)),
                                           F.lit(as_of + timedelta(days=horizon)))).alias("day"))
@@ -136,14 +137,14 @@ def weekday_profile_forecast(series: DataFrame, as_of: date, horizon: int = 14,
 
 def forecast_daily_qty_by_group(sales: DataFrame, products: DataFrame,
                                 as_of: date = DEFAULT_AS_OF, horizon: int = 14,
-                                weeks: int = 4, start: date = SPAN_START) -> DataFrame:
+                                half_life: float = 3.0, start: date = SPAN_START) -> DataFrame:
     """Forecast of each group's daily quantity for ``horizon`` days after ``as_of``."""
     series = daily_group_series(sales, products, start, as_of)
-    return weekday_profile_forecast(series, as_of, horizon, weeks)
+    return weekday_profile_forecast(series, as_of, horizon, half_life)
 
 
 def forecast_backtest(sales: DataFrame, products: DataFrame, cutoff: date, horizon: int = 14,
-                      weeks: int = 4, start: date = SPAN_START) -> DataFrame:
+                      half_life: float = 3.0, start: date = SPAN_START) -> DataFrame:
     """Backtest of :func:`weekday_profile_forecast`: fitted on days through
     ``cutoff`` and scored on the ``horizon`` days after it.
 
@@ -154,7 +155,7 @@ def forecast_backtest(sales: DataFrame, products: DataFrame, cutoff: date, horiz
     end = cutoff + timedelta(days=horizon)
     series = daily_group_series(sales, products, start, end)
     forecast = weekday_profile_forecast(series.where(F.col("day") <= F.lit(cutoff)), cutoff,
-                                        horizon, weeks)
+                                        horizon, half_life)
     actual = series.where(F.col("day") > F.lit(cutoff)).alias("a")
     week_before = series.select(F.col("groupname").alias("g"),
                                 F.date_add("day", 7).alias("d"), F.col("qty").alias("naive"))
@@ -178,7 +179,9 @@ def customer_segments(sales: DataFrame, customers: DataFrame, products: DataFram
     profile (one row per customer) is checkpointed to the shared folder so
     it is computed once; recency, frequency and quantity are then scored
     1-4 against quartiles estimated with ``percentile_approx`` (nine numbers
-    reach the driver), and the scores name the segment.
+    reach the driver), and the scores name the segment.  The best customers
+    are ``champions`` if they buy from several product groups, and
+    ``specialists`` otherwise.
     """
     lines = sales.where(F.col("customerid").isNotNull() & (F.col("updated_at") <= F.lit(as_of)))
     per_day = lines.groupBy("customerid", "updated_at").agg(
@@ -212,7 +215,9 @@ def customer_segments(sales: DataFrame, customers: DataFrame, products: DataFram
                             score("lines", "f").alias("f_score"),
                             score("total_qty", "m").alias("m_score"))
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
-    segment = (F.when((r >= 3) & (f >= 3) & (m >= 3), "champions")
+    good = (r >= 3) & (f >= 3) & (m >= 3)
+    segment = (F.when(good & (F.col("groups") > 1), "champions")
+               .when(good, "specialists")
                .when((r >= 3) & (f <= 2) & (F.col("active_days") <= 2), "new")
                .when((r >= 3), "active")
                .when((r == 2) & (f >= 3), "at_risk")

@@ -7,8 +7,8 @@ the batch (:func:`choose_plan`):
 
 * ``broadcast``: the batch fits the broadcast limit (the daily increment,
   up to a measured 128 MB by default).  It is broadcast; the target is
-  scanned once in full and once for its key columns only, and is never
-  shuffled.
+  scanned once in full and, unless a match replaces whole rows, once for
+  its key columns only.  It is never shuffled.
 * ``broadcast_keys``: only the batch's keys fit.  They are broadcast to
   split the target, without a shuffle, into untouched rows (written
   through as they are) and rows whose key the batch carries; only those
@@ -44,6 +44,9 @@ def upsert(target: DataFrame, batch: DataFrame, keys, update_cols,
     plan = plan or ("broadcast" if broadcast_batch else "shuffle")
     cols = target.columns
     batch = batch.select(*cols)
+    if plan == "broadcast" and {*keys, *update_cols} == set(cols):
+        # A match replaces the whole row, so the batch takes the place of all rows it matches.
+        return target.join(F.broadcast(batch.select(*keys)), keys, "left_anti").select(*cols).unionByName(batch)
     if plan == "broadcast":
         new = batch.select(*keys, *[F.col(c).alias(_NEW + c) for c in update_cols],
                            F.lit(True).alias(_HIT))

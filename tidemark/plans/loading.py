@@ -254,8 +254,9 @@ def replay_daily(warehouse: Warehouse, entity: Entity, source: DataFrame, *,
     """One load per day from the day after the stored mark through
     ``as_of``.  On day D the source shows only rows dated on or before D,
     and the last day shows every row.  Each run reads the tables the
-    previous run wrote, so lineage never spans more than one day.  A day
-    that fails ends the replay with ``LoadFailed``."""
+    previous run wrote, so lineage never spans more than one day, and the
+    versions it replaced are deleted.  A day that fails ends the replay with
+    ``LoadFailed``."""
     mark = read_mark(warehouse.read("high_water_mark"), entity.name, as_of)
     results = []
     day = mark + timedelta(days=1)
@@ -263,6 +264,7 @@ def replay_daily(warehouse: Warehouse, entity: Entity, source: DataFrame, *,
         visible = source if day == as_of else source.where(F.col("updated_at") <= F.lit(day))
         results.append(run_load(warehouse, entity, visible, as_of=as_of,
                                 run_id=f"scheduled__{day.isoformat()}T00:00:00+00:00").check())
+        warehouse.expire_versions()
         day += timedelta(days=1)
     return results
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -33,24 +32,13 @@ def build_session(app_name: str = "tidemark", master: str | None = None,
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The folder named by ``spark.checkpoint.dir``, or else ``spark.sql.warehouse.dir``.
 
     Job warehouses, stream checkpoints and lineage cuts all live below it,
-    so every executor can reach them.  On a cluster the setting is
-    required.  In local mode without it, a private folder is created once
-    per session (kept in ``tidemark.workRoot``) and registered as the
-    context's checkpoint folder.
+    so on a cluster every executor must reach it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("tidemark.workRoot", None)
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="tidemark-")
-    spark.conf.set("tidemark.workRoot", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return root.rstrip("/")
 
 
 def utc_now() -> datetime:

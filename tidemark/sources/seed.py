@@ -1,8 +1,8 @@
 """Demonstration rows for empty source tables.
 
-Eight customers, products and sales; most are dated relative to the day of
-seeding, two of each have no date, and one of each lies in the future, so
-a first load shows every rule of the incremental extract.
+A small shop, dated relative to the day of seeding.  Each table has rows
+from the past, of the day itself, from the future and without a date, so a
+first load shows every rule of the incremental extract.
 """
 
 from __future__ import annotations
@@ -16,40 +16,33 @@ from tidemark.schemas import CUSTOMER_SCHEMA, PRODUCT_SCHEMA, SOURCE_SALES_SCHEM
 
 def demo_rows(today: date) -> dict[str, list[tuple]]:
     """The demonstration rows, dated relative to ``today``."""
-    t, d = today, timedelta(days=1)
-    # Customers: id, name, country, updated_at.  1050 ends in the letter O.
+    def day(offset: int) -> date:
+        return today + timedelta(days=offset)
+
+    # id, name, country, updated_at
     customers = [
-        (1010, "CUSTOMER10", "France", date(2026, 2, 18)),
-        (1020, "CUSTOMER20", "Bhutan", t + d),
-        (1030, "CUSTOMER30", "Chile", t),
-        (1040, "CUSTOMER40", "Chile", t),
-        (1050, "CUSTOMER5O", "Chile", None),
-        (1060, "CUSTOMER60", "Albania", t - d),
-        (1070, "CUSTOMER70", "Albania", t - d),
-        (1080, "CUSTOMER80", "Albania", None),
+        (1, "Alder Books", "Norway", day(-3)),
+        (2, "Birch Tools", "Norway", day(-1)),
+        (3, "Cedar Foods", "Kenya", day(0)),
+        (4, "Dune Travel", "Peru", day(1)),
+        (5, "Elm Textiles", "Kenya", None),
     ]
-    # Products: id, name, groupname, updated_at (a 23:59:59 time of day is
-    # cut to its date).
+    # id, name, groupname, updated_at
     products = [
-        (1100, "PRODUCT100", "VIP", t - d),
-        (1200, "PRODUCT200", "VIP", t + d),
-        (1300, "PRODUCT300", "VIP", t),
-        (1400, "PRODUCT400", "VIP", None),
-        (1500, "PRODUCT500", "VIP", None),
-        (1600, "PRODUCT600", "TOP", date(2026, 2, 18)),
-        (1700, "PRODUCT700", "TOP", date(2026, 2, 19)),
-        (1800, "PRODUCT800", "TOP", t),
+        (101, "Desk lamp", "home", day(-2)),
+        (102, "Hand drill", "tools", day(0)),
+        (103, "Rain coat", "outdoor", day(1)),
+        (104, "Tea pot", "home", None),
     ]
-    # Sales: customerid, productid, qty, updated_at.
+    # customerid, productid, qty, updated_at; the last sale's product has no date and is never loaded
     sales = [
-        (1010, 1100, 1, t - d),
-        (1020, 1200, 1, t + d),
-        (1030, 1300, 30, t),
-        (1040, 1400, 2, None),
-        (1050, 1500, 10, None),
-        (1060, 1600, 1, t - d),
-        (1070, 1700, 1, t),
-        (1080, 1800, 1, t),
+        (1, 101, 4, day(-2)),
+        (2, 101, 2, day(-1)),
+        (2, 102, 6, day(0)),
+        (3, 102, 5, day(0)),
+        (4, 103, 1, day(1)),
+        (5, 101, 3, None),
+        (3, 104, 8, day(0)),
     ]
     return {"opr_customers": customers, "opr_products": products, "opr_sales": sales}
 

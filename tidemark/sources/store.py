@@ -58,6 +58,8 @@ class Warehouse:
         self._known: set[str] = set()
         self._owned: dict[str, bool] = {}
         self._empty: set[str] = set()
+        self._written: dict[str, str] = {}
+        self._replaced: list[str] = []
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}'")
 
     @classmethod
@@ -114,14 +116,19 @@ class Warehouse:
         """True when this warehouse created ``name`` and never wrote rows to it."""
         return name in self._empty
 
-    def attach(self, name: str, path: str) -> None:
-        """Register existing Parquet data as table ``name``, read-only."""
+    def attach(self, name: str, path: str, schema: T.StructType | None = None) -> None:
+        """Register existing Parquet data as table ``name``, read-only.
+
+        ``schema`` is needed only for data that may have no files yet.
+        """
+        columns = f"({ddl(schema)}) " if schema else ""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{path}' "
+        self.spark.sql(f"CREATE TABLE {self.qualified(name)} {columns}USING parquet LOCATION '{path}' "
                        f"TBLPROPERTIES ('{ATTACHED}' = 'true')")
         self._known.add(name)
         self._owned[name] = False
         self._empty.discard(name)
+        self._written.pop(name, None)
 
     # -- reads -----------------------------------------------------------
     def read(self, name: str) -> DataFrame:
@@ -188,12 +195,29 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ('{ATTACHED}' = 'false')")
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
         self._owned[name] = True
+        if name in self._written:
+            self._replaced.append(self._written[name])
+        self._written[name] = path
         if result.rows:
             self._empty.discard(name)
         else:
             self._empty.add(name)
         return result
 
+    def expire_versions(self) -> int:
+        """Delete the table versions that this object wrote and has since replaced.
+
+        Returns their number.  Versions written by others or by earlier runs
+        stay.  DataFrames that still read an expired version fail, so call
+        this only between jobs.
+        """
+        context = self.spark.sparkContext
+        expired, self._replaced = self._replaced, []
+        for path in expired:
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+        return len(expired)
+
     def append(self, name: str, df: DataFrame, files: int | None = None) -> None:
         """Append rows; data attached from outside is first copied in.
 

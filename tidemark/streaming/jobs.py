@@ -3,11 +3,14 @@
 Each job streams a table of the folder through its query with an
 available-now trigger, so the run ends once everything present has been
 processed, and returns the sink's contents.  Checkpoints and sinks live in
-a new folder below the shared working folder.
+the folder ``run``.  A job called again with the same folder goes on where
+it stopped; result tables are found again as long as the catalog keeps them.
+Without ``run``, a new folder below the shared working folder is used.
 """
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,44 +18,63 @@ from pyspark.sql import types as T
 
 from tidemark.operators.activity import SPAN_START
 from tidemark.operators.increment import read_mark
-from tidemark.plans.load_jobs import open_warehouse
+from tidemark.plans.loading import merge_source
 from tidemark.schemas import DEFAULT_AS_OF, SALES, SOURCE_SALES_SCHEMA
 from tidemark.session import run_folder
 from tidemark.sources.files import SourceFolder
 from tidemark.sources.store import Warehouse
 from tidemark.streaming import queries as sq
 
+#: Newest line per pair of each micro-batch that the streamed sales load has read.
+SALES_CHANGES = "sales_changes"
+
 DAILY_QTY_SCHEMA = T.StructType([T.StructField("day", T.DateType()),
                                  T.StructField("row_count", T.LongType()),
                                  T.StructField("total_qty", T.LongType())])
 
 
-def stream_sales_to_mirror(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF
-                           ) -> DataFrame:
+def _warehouse(spark: SparkSession, label: str, run: str | None) -> Warehouse:
+    """The warehouse in the folder ``run``, or a new one without it."""
+    if run is None:
+        return Warehouse.scratch(spark, label)
+    return Warehouse(spark, run, f"tidemark_{hashlib.sha256(run.encode()).hexdigest()[:12]}")
+
+
+def stream_sales_to_mirror(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF,
+                           run: str | None = None) -> DataFrame:
     """Continuous extract: sales lines after the sales mark (read once at
-    start) appended to the mirror."""
+    start) appended to the mirror table."""
+    wh = _warehouse(spark, "stream_sales_to_mirror", run)
     mark = read_mark(SourceFolder(spark, folder)["high_water_mark"], "sales", as_of)
-    run = run_folder(spark, "stream_sales_to_mirror")
-    mirror = f"{run}/{SALES.mirror}"
+    mirror = f"{wh.root}/{SALES.mirror}"
     sq.run_to_end(sq.sales_to_mirror(sq.table_stream(spark, folder, "opr_sales"), mark, mirror,
-                                     f"{run}/checkpoint"))
-    return spark.read.schema(SOURCE_SALES_SCHEMA).parquet(mirror)
-
-
-def stream_sales_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Continuous sales load: every micro-batch is cleaned, deduplicated
-    and upserted into the fact.  Returns the fact afterwards."""
-    wh = open_warehouse(spark, folder, "stream_sales_upsert", (SALES.target,))
-    query = sq.start_foreach(sq.table_stream(spark, folder, "opr_sales"), sq.upsert_batches(wh),
-                             f"{wh.root}/_checkpoint", "append")
-    sq.run_to_end(query)
-    return wh.read(SALES.target)
-
-
-def stream_daily_qty(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF
-                     ) -> DataFrame:
+                                     f"{wh.root}/_checkpoint"))
+    wh.attach(SALES.mirror, mirror, SOURCE_SALES_SCHEMA)
+    return wh.read(SALES.mirror)
+
+
+def stream_sales_upsert(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Continuous sales load.  Every micro-batch is cleaned, deduplicated
+    and added to a table of changes.  At the end of the run the newest
+    change per pair is upserted into the fact, in one rewrite.
+
+    All changes collected so far take part, so a late line never replaces a
+    newer quantity, however the stream was cut.  Returns the fact afterwards.
+    """
+    wh = _warehouse(spark, "stream_sales_upsert", run)
+    if not wh.exists(SALES.target):
+        wh.attach(SALES.target, SourceFolder(spark, folder).path(SALES.target))
+    wh.create(SALES_CHANGES, SOURCE_SALES_SCHEMA)
+    sq.run_to_end(sq.start_foreach(
+        sq.table_stream(spark, folder, "opr_sales"), sq.collect_changes(wh, SALES_CHANGES),
+        f"{wh.root}/_checkpoint", "append"))
+    return merge_source(wh, SALES, wh.read(SALES_CHANGES))
+
+
+def stream_daily_qty(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF,
+                     run: str | None = None) -> DataFrame:
     """Daily rows and qty of the source stream in one-day event-time windows."""
-    wh = Warehouse.scratch(spark, "stream_daily_qty")
+    wh = _warehouse(spark, "stream_daily_qty", run)
     wh.create("daily_qty", DAILY_QTY_SCHEMA)
     windows = sq.daily_qty(sq.table_stream(spark, folder, "opr_sales"), SPAN_START, as_of)
     sink = sq.keyed_upsert_sink(wh, "daily_qty", ["day"], ["row_count", "total_qty"])
@@ -60,9 +82,9 @@ def stream_daily_qty(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_
     return wh.read("daily_qty")
 
 
-def stream_failed_step_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_failed_step_alerts(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """One alert per distinct failed step-log row."""
-    run = run_folder(spark, "stream_failed_step_alerts")
+    run = run or run_folder(spark, "stream_failed_step_alerts")
     alerts = sq.failed_step_alerts(sq.table_stream(spark, folder, "task_log"))
     query = (alerts.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True)
@@ -71,9 +93,9 @@ def stream_failed_step_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/alerts")
 
 
-def stream_run_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_run_sessions(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Sessions of load activity per job, split by 30-minute gaps."""
-    wh = Warehouse.scratch(spark, "stream_run_sessions")
+    wh = _warehouse(spark, "stream_run_sessions", run)
     sessions = sq.run_sessions(sq.table_stream(spark, folder, "task_log"))
     wh.create("load_sessions", sessions.schema)
     sq.run_to_end(sq.start_foreach(sessions, sq.latest_result_sink(wh, "load_sessions"),

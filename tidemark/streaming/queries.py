@@ -10,7 +10,7 @@ the next run resumes from the checkpoint.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.text import error_type
 from tidemark.operators.increment import clean, latest_per_key
-from tidemark.operators.merge import batch_size_bound, upsert, upsert_plan
+from tidemark.operators.merge import upsert
 from tidemark.schemas import SALES, TABLE_SCHEMAS
 from tidemark.sources.files import table_path
 from tidemark.sources.store import Warehouse
@@ -47,7 +47,8 @@ def table_stream(spark: SparkSession, folder: str, name: str,
 def row_fingerprint(df: DataFrame) -> F.Column:
     """SHA-256 of all columns: equal exactly for exact repeats, and small
     enough to keep in deduplication state instead of the whole row."""
-    return F.sha2(F.to_json(F.struct(*df.columns)), 256)
+    microseconds = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.sha2(F.to_json(F.struct(*df.columns), microseconds), 256)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -74,27 +75,16 @@ def sales_to_mirror(stream: DataFrame, mark: date, mirror_path: str, checkpoint:
 
 # -- continuous upsert -------------------------------------------------------
 
-def upsert_batches(warehouse: Warehouse, target: str = SALES.target
-                   ) -> Callable[[DataFrame, int], None]:
-    """foreachBatch body: clean one micro-batch, keep the newest line per
-    pair and upsert it into the fact.  The staged micro-batch is persisted
-    for its two uses (size measure and upsert).  Reapplying a batch after
-    a restart gives the same fact, so the sink is idempotent."""
+def collect_changes(warehouse: Warehouse, changes: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch body: clean one micro-batch and append its newest line
+    per pair to the table ``changes``, which is small next to the fact.
+
+    A batch applied again after a restart repeats its lines.  That is
+    harmless, because only the newest line per pair of the whole table is
+    ever upserted into the fact.
+    """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean(batch, SALES.required)
-        latest = latest_per_key(cleaned, SALES.dedup_key)
-        staged = latest.select(*[F.col(c).alias(SALES.renamed(c)) for c in latest.columns])
-        staged.persist()
-        try:
-            rows, size = batch_size_bound(staged)
-            if rows == 0:
-                return
-            plan = upsert_plan(warehouse.spark, rows, size, len(SALES.upsert_key))
-            merged = upsert(warehouse.read(target), staged, SALES.upsert_key,
-                            SALES.update_cols, plan=plan)
-            warehouse.replace(target, merged)
-        finally:
-            staged.unpersist()
+        warehouse.append(changes, latest_per_key(clean(batch, SALES.required), SALES.dedup_key))
     return apply
 
 
@@ -147,21 +137,24 @@ def failed_step_alerts(stream: DataFrame) -> DataFrame:
                         error_type(F.col("error_message")).alias("error_type"))
 
 
-def run_sessions(stream: DataFrame, gap: str = "30 minutes") -> DataFrame:
+def run_sessions(stream: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Sessions of step activity per job, split by ``gap`` of inactivity.
 
     Exact repeats are counted once by collecting row fingerprints per
-    session.  Session end is the last start plus the gap, as a session
-    window defines it.
+    session.  Session end is the last start plus the gap.
     """
     keyed = stream.withColumn("_row", row_fingerprint(stream))
-    return (keyed.groupBy("dag_id", F.session_window("start_time", gap).alias("s"))
+    # Session windows also merge rows that lie exactly their gap apart, which
+    # here begin a new session.  So the window's gap is a microsecond shorter.
+    tick = timedelta(microseconds=1)
+    window = F.session_window("start_time", f"{(gap - tick) // tick} microseconds")
+    return (keyed.groupBy("dag_id", window.alias("s"))
             .agg(F.size(F.collect_set("_row")).cast("bigint").alias("steps"),
                  F.size(F.collect_set(F.when(~F.col("status"), F.col("_row"))))
                  .cast("bigint").alias("failures"))
             .select("dag_id",
                     F.col("s.start").cast("timestamp_ntz").alias("session_start"),
-                    F.col("s.end").cast("timestamp_ntz").alias("session_end"),
+                    (F.col("s.end") + F.lit(tick)).cast("timestamp_ntz").alias("session_end"),
                     "steps", "failures"))
 
 
