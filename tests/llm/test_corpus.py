@@ -53,6 +53,23 @@ def test_components_and_link_counts_match_all_pairs(spark, width, percent):
         assert (found[k].n_shingles, found[k].component_id, found[k].n_links) == (len(own), root[k], len(links[own]))
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_as_many_segments_as_they_need(percent):
+    rng = np.random.default_rng(8)
+    for _ in range(3000):
+        both = int(rng.integers(percent // (100 - percent), 80))
+        extra = int(rng.integers(1, both * (100 - percent) // percent + 1))
+        values = rng.integers(0, 1 << 64, both + extra, dtype=np.uint64)
+        left = both + int(rng.integers(0, extra + 1))
+        sets = [np.sort(values[:left]), np.sort(np.concatenate([values[:both], values[left:]]))]
+        sizes = np.array([len(s) for s in sets])
+        text, segment, need = jaccard.segment_hashes(
+            np.repeat([0, 1], sizes), np.concatenate(sets), sizes, percent)
+        needs = [dict(zip(segment[text == k].tolist(), need[text == k].tolist())) for k in (0, 1)]
+        common = needs[0].keys() & needs[1].keys()
+        assert common and len(common) >= min(max(needs[0][s], needs[1][s]) for s in common)
+
+
 def test_empty_tables_and_repeated_rows(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard.similar_documents(none).count() == 0 and repeats.without_repeats(none).count() == 0

@@ -9,7 +9,8 @@ in four steps:
    with all others is done.
 2. Classes with common segments are put into groups of similar members.
 3. The matrix of segments and groups names the pairs of groups that can
-   hold a link at all.
+   hold a link at all: those with as many common segments as two similar
+   members need.
 4. For such a pair, the shingles of each member are held against the union
    of the other group's shingles.  Only where that bound allows a link is
    the group opened and the member compared with the others exactly.
@@ -99,7 +100,8 @@ def segment_hashes(texts: np.ndarray, hashes: np.ndarray, sizes: np.ndarray,
         text, segment = text[new], segment[new]
         filled = np.bincount(text, minlength=len(sizes))
         lacking = used - filled
-        need = np.where(lacking < equal[band], equal[band] - lacking, equal[band])
+        # The similar set may leave out empty segments that this one lists.
+        need = np.maximum(equal[band] - lacking, 1)
         for sparse in np.flatnonzero((used > 0) & (lacking >= equal[band])):
             empty = np.setdiff1d(np.arange(used[sparse]), segment[text == sparse])
             text = np.append(text, np.full(len(empty), sparse))
@@ -292,9 +294,13 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         homes.join(parts, "lead").select("member", "doc_id", F.xxhash64(
             "lead", F.pmod(F.xxhash64("member"), "parts")).alias("group")), "groups")
 
-    matrix = scratch.keep(shared.join(groups.select("member", "group"), "member").select("segment", "group").distinct(), "matrix")
+    matrix = scratch.keep(
+        shared.join(groups.select("member", "group"), "member")
+        .groupBy("segment", "group").agg(F.min("need").alias("need")), "matrix")
     pairs = matrix.alias("x").join(matrix.alias("y"), "segment").where("x.group < y.group") \
-        .select(F.col("x.group").alias("one"), F.col("y.group").alias("two")).distinct()
+        .groupBy(F.col("x.group").alias("one"), F.col("y.group").alias("two")) \
+        .agg(F.count(F.lit(1)).alias("n_shared"), F.min(F.greatest("x.need", "y.need")).alias("need")) \
+        .where("n_shared >= need").select("one", "two")
     alone = groups.groupBy("group").count().where("count > 1") \
         .select(F.col("group").alias("one"), F.col("group").alias("two"))
     sides = pairs.unionByName(alone).select(
