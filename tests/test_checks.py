@@ -37,6 +37,20 @@ def test_column_null_profile_matches_counts(spark, folder_name):
     assert_same_rows(actual, _profile_sql(folder), "column_null_profile")
 
 
+def test_column_reports_cover_undeclared_columns(spark, tmp_path):
+    for name in MONITORED_TABLES:
+        table = spark.createDataFrame([], TABLE_SCHEMAS[name])
+        if name == "opr_sales":
+            table = spark.createDataFrame(
+                [(1, 2, 3, None, "a"), (1, 2, 3, None, "b"), (1, 2, 3, None, "b")],
+                "customerid long, productid long, qty long, updated_at date, `sales.channel` string")
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    profile = quality_jobs.column_null_profile(spark, str(tmp_path)).where("column_name = 'sales.channel'")
+    assert [tuple(r) for r in profile.collect()] == [("opr_sales", "sales.channel", 3, 0, 0, 0)]
+    repeats = quality_jobs.duplicate_source_rows(spark, str(tmp_path)).where("table_name = 'opr_sales'")
+    assert [tuple(r) for r in repeats.collect()] == [("opr_sales", 1, 1)]
+
+
 def test_schema_validation_reports_missing_extra_and_wrong_types(spark):
     odd = spark.createDataFrame([(1, "a", date(2026, 1, 1), "x")],
                                 "ID int, name string, updated_at date, extra string")

@@ -119,7 +119,7 @@ WHERE EXISTS (SELECT 1 FROM opr_customers o WHERE o.id = d.id)
 
 def duplicate_rows(table_name: str, df: DataFrame) -> DataFrame:
     """Distinct rows occurring more than once, and the extra copies."""
-    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    counted = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     return counted.agg(F.lit(table_name).alias("table_name"),
                        F.count(F.lit(1)).alias("repeated_values"),
                        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint")

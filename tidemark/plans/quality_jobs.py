@@ -28,7 +28,7 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Null, empty and blank counts for every column of those tables."""
     t = SourceFolder(spark, folder)
-    return monitoring.column_null_profile({n: t[n] for n in MONITORED_TABLES})
+    return monitoring.column_null_profile({n: t.raw(n) for n in MONITORED_TABLES})
 
 
 def max_updated_per_table(spark: SparkSession, folder: str,
@@ -142,7 +142,7 @@ def dim_rows_without_source_state(spark: SparkSession, folder: str) -> DataFrame
 def duplicate_source_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Exact repeats per source table: repeated rows and their extra copies."""
     t = SourceFolder(spark, folder)
-    parts = [quality.duplicate_rows(n, t[n]) for n in SOURCE_TABLES]
+    parts = [quality.duplicate_rows(n, t.raw(n)) for n in SOURCE_TABLES]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
