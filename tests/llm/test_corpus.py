@@ -173,7 +173,8 @@ def test_token_counts_match_the_library(spark):
     import sentencepiece
     from sentencepiece import sentencepiece_model_pb2 as model_pb2
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    vocabulary = token_counts.read_vocabulary(path)
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    vocabulary = token_counts.estimated_vocabulary(docs, path)
     model = model_pb2.ModelProto()
     with open(path, "rb") as file:
         model.ParseFromString(file.read())
@@ -182,6 +183,15 @@ def test_token_counts_match_the_library(spark):
     model.pieces.extend([*special, *(model_pb2.ModelProto.SentencePiece(piece=p, score=s) for p, s in vocabulary)])
     model.trainer_spec.model_type = model_pb2.TrainerSpec.UNIGRAM
     library = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
-    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     for row in token_counts.token_counts(docs, vocabulary).collect():
         assert row.n_tokens == len(library.encode(TEXTS[row.doc_id] or "")), TEXTS[row.doc_id]
+
+
+def test_common_words_count_as_the_model_splits_them(spark):
+    import sentencepiece
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    words = "the people who work in this house have often seen water under the table".split()
+    docs = spark.createDataFrame([(k, " ".join(words[k:] + words[:k])) for k in range(len(words))], "doc_id long, text string")
+    for row in token_counts.token_counts(docs, token_counts.estimated_vocabulary(docs, path)).collect():
+        assert row.n_tokens == len(model.encode(" ".join(words)))

@@ -45,8 +45,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def counted_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Unigram token counts of every document."""
-    vocabulary = token_counts.read_vocabulary(_tokenizer("piece_bpe_32k.model"))
-    return token_counts.token_counts(_table(spark, folder, "documents"), vocabulary)
+    docs = _table(spark, folder, "documents")
+    return token_counts.token_counts(docs, token_counts.estimated_vocabulary(docs, _tokenizer("piece_bpe_32k.model")))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

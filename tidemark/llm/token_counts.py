@@ -1,5 +1,9 @@
 """Token counts under a unigram vocabulary, without making the tokens.
 
+The pieces come from a SentencePiece model, and their log-probabilities from
+the documents.  A byte-pair model has no probabilities of its own: its scores
+only rank the merges, and sums of them would favour short pieces.
+
 For each distinct word an Aho-Corasick automaton lists the pieces of the
 vocabulary inside it, and dynamic programming carries the best score and
 its number of pieces.  No piece reaches past a word's start, so the counts
@@ -8,7 +12,10 @@ of a text's words add up to the text's.
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -29,22 +36,63 @@ LEAST_SCORE = -1e8
 REMEMBERED = 500_000
 
 
-def read_vocabulary(path: str) -> list[tuple[str, float]]:
-    """Pieces and scores of a SentencePiece model file that Spark's driver can read.
+def _usable_pieces(model) -> dict[int, str]:
+    """Ids and pieces of a SentencePiece model, without control pieces, byte pieces and placeholders."""
+    pieces = {k: model.id_to_piece(k) for k in range(model.get_piece_size())
+              if not (model.is_unknown(k) or model.is_control(k) or model.is_byte(k) or model.is_unused(k))
+              and model.get_score(k) > LEAST_SCORE}
+    if inner := [piece for piece in pieces.values() if MARK in piece[1:]]:
+        raise ValueError(f"pieces that reach past a word's start: {inner[:5]}")
+    return pieces
+
 
-    Control pieces, byte pieces and placeholders are left out.  The mark by
-    itself is always a piece, if need be with the lowest score.
+def estimated_vocabulary(docs: DataFrame, path: str) -> list[tuple[str, float]]:
+    """Pieces of a SentencePiece model, with their log-probabilities in ``docs``.
+
+    ``path`` is a file that Spark's driver can read.  All documents are split
+    by the model itself, and each piece's share of the pieces found is its
+    probability.  One is added to every count, so a piece that never occurs
+    stays possible.  The mark by itself is always a piece.
     """
     import sentencepiece
 
-    model = sentencepiece.SentencePieceProcessor(model_file=path)
-    ids = [k for k in range(model.get_piece_size())
-           if not (model.is_unknown(k) or model.is_control(k) or model.is_byte(k) or model.is_unused(k))]
-    pieces = {model.id_to_piece(k): model.get_score(k) for k in ids if model.get_score(k) > LEAST_SCORE}
-    if inner := [piece for piece in pieces if MARK in piece[1:]]:
-        raise ValueError(f"pieces that reach past a word's start: {inner[:5]}")
-    pieces.setdefault(MARK, min(pieces.values()))
-    return list(pieces.items())
+    with open(path, "rb") as file:
+        proto = file.read()
+    pieces = _usable_pieces(sentencepiece.SentencePieceProcessor(model_proto=proto))
+    shared = docs.sparkSession.sparkContext.broadcast(proto)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
+        totals, words = np.zeros(model.get_piece_size(), np.int64), Counter()
+
+        def split() -> None:
+            asked = list(words)
+            for at in range(0, len(asked), 10_000):
+                part = asked[at:at + 10_000]
+                ids = model.encode(part, num_threads=1)
+                times = np.repeat([words[word] for word in part], [len(i) for i in ids])
+                np.add.at(totals, np.fromiter(chain.from_iterable(ids), np.int64), times)
+            words.clear()
+
+        for batch in batches:
+            for part in blocks(batch, 0):
+                coded = pc.split_pattern(part.column(0).fill_null(""), " ").flatten().dictionary_encode()
+                times = np.bincount(coded.indices.to_numpy(), minlength=len(coded.dictionary))
+                for word, n in zip(coded.dictionary.to_pylist(), times.tolist()):
+                    words[word] += n
+                if len(words) >= REMEMBERED:
+                    split()
+        split()
+        found = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(totals[found])], ["piece", "n"])
+
+    counted = docs.select("text").mapInArrow(count, "piece long, n long").groupBy("piece").agg(F.sum("n"))
+    counts = {piece: 1 for piece in [*pieces.values(), MARK]}
+    for k, n in counted.collect():  # no more rows than the model has pieces
+        if k in pieces:
+            counts[pieces[k]] += n
+    total = sum(counts.values())
+    return [(piece, math.log(n / total)) for piece, n in counts.items()]
 
 
 class PieceCounter:
