@@ -90,6 +90,16 @@ def test_words_beside_one_address_only_are_taken_out(spark):
     assert all(clean[100 + k] == rows[8 + k][1] for k in range(200))
 
 
+def test_a_revealing_word_goes_wherever_it_stands_in_the_document(spark):
+    # Made-up text: "quellborn" stands far from the only mention of an invented address.
+    filler = "many people wrote today from some street " * 5
+    rows = [(0, f"Quellborn {filler}to qb@mail.example {filler}signed quellborn")]
+    rows += [(k, f"{filler}to signed mail {k}") for k in range(1, 200)]
+    clean = {r.doc_id: r.text for r in disclosure.sanitised(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[0].split() == f"[TERM] {filler}to [EMAIL] {filler}signed [TERM]".split()
+
+
 def test_sanitised_keeps_columns_and_finds_what_a_neighbour_hid(docs):
     clean = disclosure.sanitised(docs)
     assert clean.columns == docs.columns and clean.count() == docs.count()

@@ -4,9 +4,9 @@ The patterns find e-mail and IP addresses, card and phone numbers.  Each
 distinct value is a protected entity.  How strongly a word reveals an
 entity is estimated from the corpus: the pointwise mutual information of
 word and entity, as a share of the entity's own information content.  It
-is 1 when the word occurs only beside the entity, and 0 when the two are
-independent.  Words above one threshold are generalised, and above a second
-one removed, wherever they stand beside that entity.
+nears 1 when the word occurs only in documents that hold the entity, and is
+0 when the two are independent.  Words above one threshold are generalised,
+and above a second one removed, wherever they stand in those documents.
 """
 
 from __future__ import annotations
@@ -34,12 +34,11 @@ KINDS = ("email", "ip", "card", "phone")
 
 @dataclass(frozen=True)
 class Disclosure:
-    """When a word beside an entity counts as revealing it."""
+    """When a word in an entity's documents counts as revealing it."""
 
-    #: Code points looked at on either side of an entity.
-    reach: int = 60
-    #: Different surroundings of one entity that must share the word.
-    support: int = 3
+    #: Average texts added to those that hold a word.  So few sightings weigh less than
+    #: many, and a single one in a handful of texts proves nothing.
+    prior: float = 5.0
     #: Share of the entity's information that the word carries.
     generalise: float = 0.5
     remove: float = 0.8
@@ -106,49 +105,42 @@ def personal_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*[marked(k, spans) for k, spans in enumerate(kinds)]))
 
 
-def _beside(text: Column, span: Column, reach: int) -> Column:
-    """Whole words within ``reach`` of ``span``, on both sides: start, end and value."""
-    start, end = span["start"], span["end"]
-    origin = F.greatest(F.lit(0), start - reach)
-    left, right = F.substr(text, origin + 1, start - origin), F.substr(text, end + 1, F.lit(reach))
-
-    def shifted(side: Column, by: Column, keep) -> Column:
-        spans = F.filter(_found(side, _WORD, lambda v: F.lit(True)), keep)
-        return F.transform(spans, lambda s: F.struct(
-            (s["start"] + by).alias("start"), (s["end"] + by).alias("end"), F.lower(s["value"]).alias("term")))
-
-    return F.concat(shifted(left, origin, lambda s: (s["start"] > 0) | (origin == 0)),
-                    shifted(right, end, lambda s: s["end"] < reach))
-
-
 _KEY = ("doc_id", "text_hash")
 
 
-def _revealing(traces: DataFrame, docs: DataFrame, rule: Disclosure) -> DataFrame:
-    """Words that reveal an entity beside them: ``doc_id``, ``text_hash`` and their spans as ``terms``.
+def _words(text: Column) -> Column:
+    """The distinct words of ``text`` in lower case."""
+    found = F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)))
+    return F.array_distinct(F.transform(found, lambda word: F.lower(word)))
 
-    An entity's surroundings count once however often they repeat, so the
-    copies of one document are no evidence.  How often a word occurs is
-    counted over all documents.
-    """
-    near = traces.select(*_KEY, F.explode("spans").alias("span")).select(
-        *_KEY, F.lower("span.value").alias("entity"), "span.terms", F.xxhash64("span.terms.term").alias("place"))
-    seen = near.select("entity", "place", F.explode("terms.term").alias("term")).distinct()
-    together = seen.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both")).where(
-        F.col("n_both") >= rule.support)
-    entities = near.select("entity", "place").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+
+def _revealing(traces: DataFrame, docs: DataFrame, rule: Disclosure, scratch: Scratch) -> DataFrame:
+    """Words that reveal an entity of their text: ``text_hash``, and ``kinds`` by word."""
+    holding = traces.where("held is not null").dropDuplicates(["text_hash"])
+    near = holding.select("text_hash", F.explode(F.array_distinct(F.transform(
+        "spans", lambda s: F.xxhash64(F.lower(s["value"]))))).alias("entity"))
+    entities = near.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
+    words = docs.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("n_term"))
     total = F.lit(float(max(traces.count(), 2)))
-    share = F.log2(F.col("n_both") * total / (F.col("n_term") * F.col("n_entity"))) \
-        / F.log2(F.greatest(total / F.col("n_entity"), F.lit(2.0)))
-    told = together.join(words, "term").join(entities, "entity").withColumn("share", share) \
-        .where(F.col("share") >= rule.generalise) \
+
+    def share(n_both: Column) -> Column:
+        usual = F.col("n_entity") / total
+        given = (n_both + rule.prior * usual) / (F.col("n_term") + rule.prior)
+        return F.log2(given / usual) / F.log2(F.greatest(1 / usual, F.lit(2.0)))
+
+    # Pairs that stay below the threshold even if they always occur together are left out early.
+    together = scratch.keep(
+        holding.select("text_hash", F.explode(_words(F.col("held"))).alias("term")).join(words, "term")
+        .join(near.join(entities, "entity"), "text_hash")
+        .where(share(F.least("n_term", "n_entity")) >= rule.generalise), "together")
+    told = together.groupBy("entity", "term", "n_entity", "n_term").agg(F.count(F.lit(1)).alias("n_both")) \
+        .withColumn("share", share(F.col("n_both"))).where(F.col("share") >= rule.generalise) \
         .select("entity", "term", F.when(F.col("share") >= rule.remove, F.lit(len(KINDS) + 1))
                 .otherwise(F.lit(len(KINDS))).alias("kind"))
-    return near.select(*_KEY, "entity", F.explode("terms").alias("t")).select(*_KEY, "entity", "t.*") \
-        .join(told, ["entity", "term"]).groupBy(*_KEY, "start", "end").agg(F.max("kind").alias("kind")) \
-        .groupBy(*_KEY).agg(F.collect_list(F.struct("start", "kind", "end")).alias("terms"))
+    return together.select("text_hash", "entity", "term").join(told, ["entity", "term"]) \
+        .groupBy("text_hash", "term").agg(F.max("kind").alias("kind")) \
+        .groupBy("text_hash").agg(F.map_from_entries(F.collect_list(F.struct("term", "kind"))).alias("kinds"))
 
 
 def located(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
@@ -160,17 +152,18 @@ def located(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
     A null text has no spans.  ``text_hash`` keeps apart documents that
     share an id.
     """
-    text = F.col("text")
-    spans = let(personal_spans(text), lambda all_: F.transform(all_, lambda s: F.struct(
-        s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), s["value"].alias("value"),
-        _beside(text, s, rule.reach).alias("terms"))))
-    traces = Scratch(docs.sparkSession, "disclosure").keep(
-        docs.select(F.col("doc_id"), F.xxhash64(text).alias("text_hash"), spans.alias("spans")), "traces")
-    terms = _revealing(traces, docs, rule).withColumnsRenamed({"doc_id": "of", "text_hash": "of_hash"})
+    text, scratch = F.col("text"), Scratch(docs.sparkSession, "disclosure")
+    traces = scratch.keep(
+        docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text, personal_spans(text).alias("spans"))
+        .select(*_KEY, "spans", F.when(F.size("spans") > 0, text).alias("held")), "traces")
+    terms = _revealing(traces, docs, rule, scratch)
     own = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
-    more = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    return traces.join(terms, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_hash")), "left") \
-        .select(*_KEY, F.when(F.col("terms").isNull(), own).otherwise(F.sort_array(F.concat(own, more))).alias("spans"))
+    words = F.transform(
+        _found(F.col("held"), _WORD, lambda v: F.map_contains_key("kinds", F.lower(v))), lambda s: F.struct(
+            s["start"].alias("start"), F.element_at("kinds", F.lower(s["value"])).alias("kind"), s["end"].alias("end")))
+    more = F.filter(words, lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    return traces.join(terms, "text_hash", "left").select(*_KEY, F.when(
+        F.col("kinds").isNull(), own).otherwise(F.sort_array(F.concat(own, more))).alias("spans"))
 
 
 def personal_data(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
