@@ -100,6 +100,15 @@ def test_a_revealing_word_goes_wherever_it_stands_in_the_document(spark):
     assert clean[0].split() == f"[TERM] {filler}to [EMAIL] {filler}signed [TERM]".split()
 
 
+def test_copies_do_not_hide_a_revealing_word(spark):
+    # Made-up sentences about an invented address; the first one has 300 copies.
+    rows = [(k, f"letter {k} by zorvath came from zv@mail.example today") for k in range(8)]
+    rows += [(1000 + k, rows[0][1]) for k in range(300)]
+    rows += [(2000 + k, f"many people came today from number {k} street") for k in range(100)]
+    clean = disclosure.sanitised(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert clean.where("text like '%zorvath%'").count() == 0
+
+
 def test_sanitised_keeps_columns_and_finds_what_a_neighbour_hid(docs):
     clean = disclosure.sanitised(docs)
     assert clean.columns == docs.columns and clean.count() == docs.count()

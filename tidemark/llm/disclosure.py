@@ -115,14 +115,17 @@ def _words(text: Column) -> Column:
 
 
 def _revealing(traces: DataFrame, docs: DataFrame, rule: Disclosure, scratch: Scratch) -> DataFrame:
-    """Words that reveal an entity of their text: ``text_hash``, and ``kinds`` by word."""
+    """Words that reveal an entity of their text: ``text_hash``, and ``kinds`` by word.
+
+    All counts are of distinct texts, so copies neither make nor hide evidence.
+    """
     holding = traces.where("held is not null").dropDuplicates(["text_hash"])
     near = holding.select("text_hash", F.explode(F.array_distinct(F.transform(
         "spans", lambda s: F.xxhash64(F.lower(s["value"]))))).alias("entity"))
     entities = near.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    words = docs.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(
-        F.count(F.lit(1)).alias("n_term"))
-    total = F.lit(float(max(traces.count(), 2)))
+    texts = docs.select(F.xxhash64("text").alias("text_hash"), _words(F.col("text")).alias("words")).dropDuplicates(["text_hash"])
+    words = texts.select(F.explode("words").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    total = F.lit(float(max(traces.select("text_hash").distinct().count(), 2)))
 
     def share(n_both: Column) -> Column:
         usual = F.col("n_entity") / total
