@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import decontamination, jaccard, packing, repeats, token_counts
@@ -104,6 +105,16 @@ def test_removed_bytes_match_a_search_of_all_strings(spark, crowded):
         assert (row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) == expected[row.doc_id]
 
 
+def test_a_crowded_passage_leaves_one_open_row_per_string():
+    passage = "".join(random.Random(6).choices("abcdefgh ", k=150)).encode()
+    units = [{"anchor": 1, "at": 3, "n": 51}]
+    batch = pa.RecordBatch.from_pylist(
+        [{"doc": k, "digest": 0, "data": b"%03d" % k + passage, "units": units} for k in range(500)])
+    rows = [row for out in repeats._crowded_strings([batch]) for row in out.to_pylist()]
+    assert [(r["doc"], r["at"]) for r in rows if not r["settled"]] == [(0, 3 + k) for k in range(51)]
+    assert [(r["doc"], r["at"], r["n"]) for r in rows if r["settled"]] == [(k, 3, 51) for k in range(1, 500)]
+
+
 def test_longest_previous_factors_of_a_word():
     text = "abracadabra"
     order = sorted(range(len(text)), key=lambda k: text[k:])

@@ -17,6 +17,8 @@ strings are dealt out by content first:
    units stay open.
 3. Open units are sorted into small suffix arrays, whose longest previous
    factors settle each string.
+4. A place with very many different units would fill one array.  Its strings
+   are compared one by one instead, by two hashes and without their bytes.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.folding import blocks
 from tidemark.llm.storage import Scratch
 from tidemark.llm.textblocks import mixed, prefix_hashes, span_hashes, text_blocks
 
@@ -36,7 +39,7 @@ LENGTH = 100
 ANCHOR = 24
 #: Units that share a suffix array.
 UNITS_PER_ARRAY = 4000
-#: From so many different units at one place on, their strings are dealt out singly.
+#: From so many different units at one place on, their strings are compared one by one.
 CROWDED = 2000
 
 _PLACE = np.uint64((1 << 28) - 1)
@@ -106,25 +109,51 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _open_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of each open unit; at a crowded place, each of its strings by itself."""
+    """The bytes of each open unit."""
     for batch in batches:
-        out = []
-        for doc, digest, data, units in zip(*[batch.column(k).to_pylist() for k in range(4)]):
-            for unit in units:
-                at, n = unit["at"], unit["n"]
-                if not unit["crowded"]:
-                    out.append((unit["anchor"], doc, digest, at, data[at:at + n - 1 + LENGTH]))
-                else:
-                    for k in range(at, at + n):
-                        string = data[k:k + LENGTH]
-                        key = int.from_bytes(hashlib.blake2b(string, digest_size=8).digest(), "little", signed=True)
-                        out.append((key, doc, digest, k, string))
+        out = [(unit["anchor"], doc, digest, unit["at"], data[unit["at"]:unit["at"] + unit["n"] - 1 + LENGTH])
+               for doc, digest, data, units in zip(*[batch.column(k).to_pylist() for k in range(4)]) for unit in units]
         columns = list(zip(*out)) or [[]] * 5
         types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, types)], ["anchor", "doc", "digest", "at", "data"])
 
 
+_STRING = "high long, low long, doc long, digest long, at int, n int, settled boolean"
+
+
+def _crowded_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The strings of units at crowded places, by two hashes; those that repeat within a block are settled at once.
+
+    So a string in very many documents costs each block one unsettled row.
+    Neighbouring settled strings are given as one run.
+    """
+    for batch in batches:
+        for part in blocks(batch, 2):
+            keys, places = [], []
+            for doc, digest, data, units in zip(*[part.column(k).to_pylist() for k in range(4)]):
+                for unit in units:
+                    for at in range(unit["at"], unit["at"] + unit["n"]):
+                        keys.append(hashlib.blake2b(data[at:at + LENGTH], digest_size=16).digest())
+                        places.append((doc, digest, at))
+            if not places:
+                continue
+            # A repeated row brings its strings again.
+            places, once = np.unique(np.array(places, np.int64), axis=0, return_index=True)
+            keys = np.frombuffer(b"".join(keys), np.int64).reshape(-1, 2)[once]
+            order = np.lexsort([np.arange(len(keys)), keys[:, 1], keys[:, 0]])
+            later = np.zeros(len(keys), bool)
+            later[order[1:]] = (keys[order[1:]] == keys[order[:-1]]).all(axis=1)
+            joined = np.zeros(len(keys), bool)
+            joined[1:] = later[1:] & later[:-1] & (places[1:] - places[:-1] == (0, 0, 1)).all(axis=1)
+            first = np.flatnonzero(~joined)
+            n = np.diff(np.append(first, len(keys)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[first, 0]), pa.array(keys[first, 1]), pa.array(places[first, 0]), pa.array(places[first, 1]),
+                 pa.array(places[first, 2].astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(later[first])],
+                ["high", "low", "doc", "digest", "at", "n", "settled"])
+
+
 def longest_previous_factors(suffixes: np.ndarray, common: np.ndarray) -> np.ndarray:
     """For each position, its longest match with a smaller position.
 
@@ -214,14 +243,25 @@ def without_repeats(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
         .where("repeated or crowd > 1") \
         .select("anchor", "doc", "digest", "at", "n", "repeated", (F.col("crowd") >= crowded).alias("crowded"))
     marks = scratch.keep(marks, "marks")
-    open_ = marks.where("not repeated").groupBy("doc", "digest").agg(
-        F.collect_set(F.struct("anchor", "at", "n", "crowded")).alias("units"))
-    arrays = max(1, marks.where("not repeated").count() // UNITS_PER_ARRAY)
     distinct = rows.select("doc", "digest", "data")
-    settled = distinct.join(open_, ["doc", "digest"]).select("doc", "digest", "data", "units") \
+
+    def opened(which: str) -> DataFrame:
+        units = marks.where("not repeated").where(which).groupBy("doc", "digest").agg(
+            F.collect_set(F.struct("anchor", "at", "n")).alias("units"))
+        return distinct.join(units, ["doc", "digest"]).select("doc", "digest", "data", "units")
+
+    arrays = max(1, marks.where("not repeated and not crowded").count() // UNITS_PER_ARRAY)
+    settled = opened("not crowded") \
         .mapInArrow(_open_units, "anchor long, doc long, digest long, at int, data binary") \
         .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(arrays)).alias("array")) \
         .applyInArrow(_settle, "doc long, digest long, at int, n int")
+    if not marks.where("not repeated and crowded").isEmpty():
+        strings = scratch.keep(opened("crowded").mapInArrow(_crowded_strings, _STRING), "strings")
+        # Settled strings have an earlier equal one in their block, which stands for them here.
+        firsts = strings.where("not settled").groupBy("high", "low").agg(F.min(place).alias("first"))
+        later = strings.where("not settled").join(firsts, ["high", "low"]).where(F.col("first") < place)
+        settled = settled.unionByName(strings.where("settled").select("doc", "digest", "at", "n")) \
+            .unionByName(later.select("doc", "digest", "at", "n"))
     runs = marks.where("repeated").select("doc", "digest", "at", "n").unionByName(settled) \
         .groupBy("doc", "digest").agg(F.collect_set(F.struct("at", "n")).alias("runs"))
     return rows.join(runs, ["doc", "digest"], "left").select("doc_id", "data", "runs").mapInArrow(
