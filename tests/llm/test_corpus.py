@@ -140,6 +140,13 @@ def test_edited_items_are_found_and_others_are_not(spark):
     assert decontamination.uncontaminated(docs, benchmark).count() == len(rows) - 21
 
 
+def test_clean_documents_stay_when_a_leaked_one_shares_their_id(spark):
+    rows = [(None, "this is the answer"), (None, "clean"), (1, "the answer again"), (1, "clean as well")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "the answer")], "item_id long, text string")
+    assert {tuple(r) for r in decontamination.uncontaminated(docs, benchmark).collect()} == {rows[1], rows[3]}
+
+
 def test_edit_distance_within_matches_the_plain_table():
     rng = random.Random(2)
     for _ in range(200):

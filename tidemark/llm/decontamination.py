@@ -98,10 +98,18 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, rate: float = ERROR_R
     searched alike.  The test items are held in memory ``ITEMS_PER_PASS``
     at a time, with one pass over the documents for each such part.
     """
+    return _leaks(docs, benchmark, rate).drop("text_hash")
+
+
+_LEAK = "doc_id long, text_hash long, item_id long, errors int, n_words_before long"
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, rate: float) -> DataFrame:
+    """``leaked_passages`` with a hash of the text, which keeps apart documents that share an id."""
     spark = docs.sparkSession
     parts = max(1, -(-benchmark.count() // ITEMS_PER_PASS))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-    found = spark.createDataFrame([], "doc_id long, item_id long, errors int, n_words_before long")
+    found = spark.createDataFrame([], _LEAK)
     for k in range(parts):
         asked = [(row.item_id, folded(row.text)) for row in
                  benchmark.where(part == k).select("item_id", "text").distinct().collect()]
@@ -119,20 +127,21 @@ def _search(docs: DataFrame, items: list[tuple[int, str]], rate: float) -> DataF
         for batch in batches:
             out = []
             for part in rows(batch):
-                for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                for doc, digest, text in zip(*[part.column(k).to_pylist() for k in range(3)]):
                     text = folded(text)
-                    out += [(doc, item, errors, text.count(" ", 0, stop) + 1)
+                    out += [(doc, digest, item, errors, text.count(" ", 0, stop) + 1)
                             for item, errors, stop in searcher.leaks(text)]
-            columns = list(zip(*out)) or [[]] * 4
+            columns = list(zip(*out)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int64()))],
-                ["doc_id", "item_id", "errors", "n_words_before"])
+                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()))],
+                ["doc_id", "text_hash", "item_id", "errors", "n_words_before"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        search, "doc_id long, item_id long, errors int, n_words_before long")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(search, _LEAK)
 
 
 def uncontaminated(docs: DataFrame, benchmark: DataFrame, rate: float = ERROR_RATE) -> DataFrame:
     """The rows of ``docs`` in which no test item was found, with their columns unchanged."""
-    leaked = leaked_passages(docs, benchmark, rate).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["_leaked"]), "left_anti")
+    leaked = _leaks(docs, benchmark, rate).select(
+        F.col("doc_id").alias("_leaked"), F.col("text_hash").alias("_leaked_hash")).distinct()
+    same = docs["doc_id"].eqNullSafe(leaked["_leaked"]) & (F.xxhash64(docs["text"]) == leaked["_leaked_hash"])
+    return docs.join(leaked, same, "left_anti")
