@@ -147,6 +147,12 @@ def test_clean_documents_stay_when_a_leaked_one_shares_their_id(spark):
     assert {tuple(r) for r in decontamination.uncontaminated(docs, benchmark).collect()} == {rows[1], rows[3]}
 
 
+def test_short_items_match_whole_words_only(spark):
+    docs = spark.createDataFrame([(1, "I know nothing"), (2, "Oh no, not now"), (3, "No")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "no")], "item_id long, text string")
+    assert sorted(map(tuple, decontamination.leaked_passages(docs, benchmark).collect())) == [(2, 1, 0, 2), (3, 1, 0, 1)]
+
+
 def test_edit_distance_within_matches_the_plain_table():
     rng = random.Random(2)
     for _ in range(200):

@@ -4,6 +4,7 @@ A test item with an error budget of e is split into e + 1 pieces.  Any
 occurrence within the budget holds at least one piece unchanged, so exact
 hits of the pieces find all candidates.  Myers' bit-parallel algorithm then
 measures the edit distance between the item and the text around the hit.
+Items are searched with a space on either side, so they match whole words.
 """
 
 from __future__ import annotations
@@ -57,7 +58,7 @@ class _Searcher:
     """Finds the items of one pass in folded texts."""
 
     def __init__(self, items: list[tuple[int, str]], rate: float):
-        self.items = [(item, text, error_budget(len(text), rate)) for item, text in items]
+        self.items = [(item, f" {text} ", error_budget(len(text), rate)) for item, text in items]
         self.index = ahocorasick.Automaton()
         for k, (_, text, errors) in enumerate(self.items):
             for offset, piece in pieces(text, errors + 1):
@@ -65,7 +66,8 @@ class _Searcher:
         self.index.make_automaton()
 
     def leaks(self, text: str) -> Iterator[tuple[int, int, int]]:
-        """Item id, errors and end of its best occurrence, for each item in ``text``."""
+        """Item id, errors and number of words up to the end of its best occurrence, for each item in ``text``."""
+        text = f" {text} "
         best: dict[int, tuple[int, int]] = {}
         tried: set[tuple[int, int]] = set()
         for end, hits in self.index.iter(text):
@@ -84,7 +86,8 @@ class _Searcher:
                 if distance <= errors and distance < best.get(k, (errors + 1,))[0]:
                     best[k] = distance, low + stop
         for k, (distance, stop) in best.items():
-            yield self.items[k][0], distance, stop
+            # Words that start before the end; the last character may be the space after the passage.
+            yield self.items[k][0], distance, text.count(" ", 0, stop - 1)
 
 
 def leaked_passages(docs: DataFrame, benchmark: DataFrame, rate: float = ERROR_RATE) -> DataFrame:
@@ -128,9 +131,7 @@ def _search(docs: DataFrame, items: list[tuple[int, str]], rate: float) -> DataF
             out = []
             for part in rows(batch):
                 for doc, digest, text in zip(*[part.column(k).to_pylist() for k in range(3)]):
-                    text = folded(text)
-                    out += [(doc, digest, item, errors, text.count(" ", 0, stop) + 1)
-                            for item, errors, stop in searcher.leaks(text)]
+                    out += [(doc, digest, *leak) for leak in searcher.leaks(folded(text))]
             columns = list(zip(*out)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()))],
