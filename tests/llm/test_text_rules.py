@@ -138,6 +138,12 @@ def test_url_verdicts(spark):
         6: ("", "", None, "allow"), 7: ("x.com", "", None, "allow"), 8: ("notexample.net", "/es/1", "net/es/", "block")}
 
 
+def test_hosts_are_blocked_by_general_words(spark):
+    urls = ["https://online-betting.org/", "https://adserver.site.org/x", "https://site.org/gambling", "https://site.org/alphabetting"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    assert {r.page_id for r in url_rules.judged_urls(pages).collect() if r.verdict == "block"} == {0, 1, 2}
+
+
 def test_shards_grow_without_moving_other_rows(docs, spark):
     many = spark.range(3000).selectExpr("id as doc_id", "repeat('é', int(id % 7)) as text")
     rows = sharding.sharded_documents(many, [1.0, 1.0, 2.0]).collect()

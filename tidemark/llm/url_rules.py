@@ -37,7 +37,7 @@ HOST_RULES = (
 #: Addresses to block.  ``*`` stands for any characters, ``^`` for a character
 #: that ends a word, or an end of the address.
 BLOCKED = (
-    "^spam-farm^", "^casino-win^", "^cheap-pills^", "^free-bets^", "^adult-x^", "^ads-track^",
+    "^gambling^", "^betting^", "^jackpot^", "^sex^", "^adserver^", "^popunder^",
     "^casino^", "^poker^", "^viagra^", "^porn^", "^xxx^", "^escort^", "^payday^loan*", "^torrent^download^",
     "^wp-login^", "^click^redirect*url=",
 )
