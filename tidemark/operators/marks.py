@@ -26,21 +26,6 @@ def mark_rows(spark: SparkSession, values: dict[str, date | None]) -> DataFrame:
     return spark.createDataFrame(list(values.items()), MARK_SCHEMA)
 
 
-def updated_mark_rows(rows: list[tuple], values: dict[str, date | None]) -> list[tuple]:
-    """(table_name, last_update) rows with the named marks replaced or added."""
-    return [r for r in rows if r[0] not in values] + list(values.items())
-
-
-def set_marks(marks: DataFrame, values: dict[str, date | None]) -> DataFrame:
-    """Replace or insert the named marks; other rows stay as they are.
-
-    The mark table holds one row per entity, so it is updated on the
-    driver: this plans no join and writes a single small file.
-    """
-    rows = [(r["table_name"], r["last_update"]) for r in marks.collect()]
-    return marks.sparkSession.createDataFrame(updated_mark_rows(rows, values), MARK_SCHEMA)
-
-
 def seed_marks(marks: DataFrame, names=("customers", "products", "sales"),
                seed: date = SEED_MARK) -> DataFrame:
     """Add a seed mark for every absent name; existing rows win, even null."""

@@ -12,7 +12,9 @@ A step that raises is logged with status false and its traceback, and the
 steps after it do not run.  Every write goes through
 :class:`~tidemark.sources.store.Warehouse`, so a failed step leaves its
 table as it was, and the mark is written last: rerunning a failed or
-interrupted load is always safe.
+interrupted load is always safe.  Loads of different entities may run at the
+same time: they share only marks and the step log, and each writes its own
+mark and its own log rows.
 
 Only the mark, step timings and a few counts reach the driver; table rows
 stay on the executors.
@@ -20,23 +22,23 @@ stay on the executors.
 
 from __future__ import annotations
 
+import threading
 import traceback
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
-import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidemark.operators.checks import SchemaMismatch, schema_problems
 from tidemark.operators.increment import (clean, extract, latest_per_key, mark_from_rows,
                                          read_mark, stage)
-from tidemark.operators.marks import (max_updated, seed_marks, set_marks, table_mark)
+from tidemark.operators.marks import max_updated, seed_marks, table_mark
 from tidemark.operators.merge import batch_size_bound, row_bytes_sum, upsert, upsert_plan
-from tidemark.schemas import (CUSTOMERS, DEFAULT_AS_OF, ENTITIES, PRODUCTS, SALES,
-                              TASK_LOG_SCHEMA, Entity)
+from tidemark.schemas import COUNT_COLUMNS, CUSTOMERS, DEFAULT_AS_OF, ENTITIES, PRODUCTS, SALES, Entity
 from tidemark.session import utc_now
 from tidemark.functions.time import seconds_between
 from tidemark.sources.store import Warehouse
@@ -63,6 +65,8 @@ class LoadResult:
     mark: date | None = None
     extracted_rows: int | None = None
     staged_rows: int | None = None
+    inserted_rows: int | None = None
+    updated_rows: int | None = None
     log_rows: list[tuple] = field(default_factory=list)
 
     @property
@@ -78,10 +82,9 @@ class LoadResult:
 
 
 class StepLog:
-    """Runs the steps of one job run and records one task_log row per step.
+    """Runs the steps of one job run and stores one task_log row as soon as each step ends.
 
-    A load calls :meth:`flush` after every step, so a run that is killed
-    leaves the rows of the steps it finished.
+    A run that is killed thus leaves the rows of the steps it finished.
     """
 
     def __init__(self, warehouse: Warehouse, dag_id: str, run_id: str):
@@ -89,29 +92,23 @@ class StepLog:
         self.dag_id = dag_id
         self.run_id = run_id
         self.rows: list[tuple] = []
-        self.written = 0
 
-    def run(self, task_id: str, action: Callable[[], object]) -> tuple[bool, object, str | None]:
+    def run(self, task_id: str, action: Callable[[], dict[str, int] | None]) -> str | None:
+        """Run one step; returns its traceback if it fails.
+
+        ``action`` may return row counts by the name of their log column.
+        """
         start = utc_now()
         try:
-            value, ok, error = action(), True, None
+            counts, error = action() or {}, None
         except Exception:
-            value, ok, error = None, False, traceback.format_exc()
+            counts, error = {}, traceback.format_exc()
         end = utc_now()
-        row = (self.dag_id, task_id, self.run_id, ok, start, end,
-               seconds_between(start, end), error, utc_now())
+        row = (self.dag_id, task_id, self.run_id, error is None, start, end,
+               seconds_between(start, end), error, utc_now(), *[counts.get(c) for c in COUNT_COLUMNS])
         self.rows.append(row)
-        return ok, value, error
-
-    def flush(self) -> None:
-        pending, self.written = self.rows[self.written:], len(self.rows)
-        if pending:
-            # An Arrow table becomes a local relation, which needs no Python worker.
-            schema = to_arrow_schema(TASK_LOG_SCHEMA)
-            columns = [pa.array(list(c), f.type) for c, f in zip(zip(*pending), schema)]
-            rows = self.warehouse.spark.createDataFrame(
-                pa.Table.from_arrays(columns, schema=schema), TASK_LOG_SCHEMA)
-            self.warehouse.append("task_log", rows, files=1)
+        self.warehouse.append_rows("task_log", [row])
+        return error
 
 
 def default_run_id(kind: str = "manual") -> str:
@@ -152,6 +149,19 @@ def run_load(warehouse: Warehouse, entity: Entity, source: DataFrame, *,
     ``interrupt`` is called with each step name before the step runs; an
     exception it raises fails that step exactly as a real fault would.
     """
+    for _, result in load_steps(warehouse, entity, source, as_of=as_of, run_id=run_id, interrupt=interrupt):
+        pass
+    return result
+
+
+def load_steps(warehouse: Warehouse, entity: Entity, source: DataFrame, *,
+               as_of: date = DEFAULT_AS_OF, run_id: str | None = None,
+               interrupt: Callable[[str], None] | None = None) -> Iterator[tuple[str, LoadResult]]:
+    """The steps of :func:`run_load`: each name after its step has ended and been logged, with the result so far.
+
+    A caller that stops asking leaves everything as a killed process would,
+    since nothing runs after the last step it saw.
+    """
     for name in (entity.mirror, entity.staging, entity.target, "high_water_mark", "task_log"):
         warehouse.create(name)
     result = LoadResult(entity.name, run_id or default_run_id())
@@ -166,8 +176,7 @@ def run_load(warehouse: Warehouse, entity: Entity, source: DataFrame, *,
         return action
 
     def get_mark():
-        marks = [(r["table_name"], r["last_update"]) for r in warehouse.read("high_water_mark").collect()]
-        state["mark"] = mark_from_rows(marks, entity.name, as_of)
+        state["mark"] = mark_from_rows(warehouse.get_rows("high_water_mark", entity.name), entity.name, as_of)
 
     def extract_to_mirror():
         problems = schema_problems(source, entity.source_schema)
@@ -176,6 +185,7 @@ def run_load(warehouse: Warehouse, entity: Entity, source: DataFrame, *,
         batch = extract(entity, source, state["mark"])
         written = warehouse.replace(entity.mirror, batch, only_if_rows=True)
         result.extracted_rows = written.rows
+        return {"extracted_rows": written.rows}
 
     def transform_to_staging():
         staged = stage(entity, warehouse.read(entity.mirror))
@@ -185,6 +195,7 @@ def run_load(warehouse: Warehouse, entity: Entity, source: DataFrame, *,
         result.staged_rows = written.rows
         if written.swapped:
             state["staged"] = (written.rows, int(written.metrics["bytes"] or 0))
+        return {"staged_rows": written.rows}
 
     def load_to_warehouse():
         staged = warehouse.read(entity.staging)
@@ -192,7 +203,9 @@ def run_load(warehouse: Warehouse, entity: Entity, source: DataFrame, *,
         target = warehouse.read(entity.target)
         if rows == 0:
             state["new_mark"] = table_mark(target)
-            return
+            result.inserted_rows = result.updated_rows = 0
+            return {"inserted_rows": 0, "updated_rows": 0}
+        before = warehouse.row_count(entity.target)
         if warehouse.known_empty(entity.target):
             merged = staged
         else:
@@ -201,24 +214,26 @@ def run_load(warehouse: Warehouse, entity: Entity, source: DataFrame, *,
         written = warehouse.replace(entity.target, merged,
                                     observe={"mark": max_updated()})
         state["new_mark"] = written.metrics["mark"]
+        # An upsert deletes nothing, so the table grows by exactly the new keys.
+        result.inserted_rows = written.rows - before
+        result.updated_rows = rows - result.inserted_rows
+        return {"inserted_rows": result.inserted_rows, "updated_rows": result.updated_rows}
 
     def update_mark():
-        # Read again, since a load of another entity may have moved its mark meanwhile.
-        marks = set_marks(warehouse.read("high_water_mark"), {entity.name: state["new_mark"]})
-        warehouse.replace("high_water_mark", marks, files=1)
+        warehouse.put_row("high_water_mark", (entity.name, state["new_mark"]))
         result.mark = state["new_mark"]
 
     steps = (("get_mark", get_mark), ("extract_to_mirror", extract_to_mirror),
              ("transform_to_staging", transform_to_staging),
              ("load_to_warehouse", load_to_warehouse), ("update_mark", update_mark))
+    result.log_rows = log.rows
     for step, body in steps:
-        ok, _, error = log.run(step, guarded(step, body))
-        log.flush()
-        if not ok:
+        error = log.run(step, guarded(step, body))
+        if error:
             result.succeeded, result.failed_step, result.error = False, step, error
-            break
-    result.log_rows = log.rows
-    return result
+        yield step, result
+        if error:
+            return
 
 
 def daily_load(warehouse: Warehouse, sources: dict[str, DataFrame], *,
@@ -231,13 +246,29 @@ def daily_load(warehouse: Warehouse, sources: dict[str, DataFrame], *,
             for name in ("customers", "products", "sales")]
 
 
+def overlapping_loads(warehouse: Warehouse, sources: dict[str, DataFrame], *,
+                      as_of: date = DEFAULT_AS_OF, run_id: str | None = None) -> list[LoadResult]:
+    """The loads of :func:`daily_load`, all at the same time and with the same outcome.
+
+    Each runs in its own thread, and Spark shares its executors among them.
+    No load goes on before all have started.
+    """
+    run_id = run_id or default_run_id("scheduled")
+    started = threading.Barrier(len(ENTITIES))
+
+    def load(entity: Entity) -> LoadResult:
+        started.wait()
+        return run_load(warehouse, entity, sources[entity.source], as_of=as_of, run_id=run_id)
+
+    with ThreadPoolExecutor(len(ENTITIES)) as pool:
+        runs = [pool.submit(inheritable_thread_target(load), e) for e in ENTITIES.values()]
+        return [r.result() for r in runs]
+
+
 def reset_mark(warehouse: Warehouse, entity: Entity, since: date, run_id: str) -> bool:
     """Overwrite one mark (logged as step ``reset_mark``) ahead of a backfill."""
     log = StepLog(warehouse, entity.dag_id, run_id)
-    ok, _, _ = log.run("reset_mark", lambda: warehouse.replace(
-        "high_water_mark", set_marks(warehouse.read("high_water_mark"), {entity.name: since})))
-    log.flush()
-    return ok
+    return log.run("reset_mark", lambda: warehouse.put_row("high_water_mark", (entity.name, since))) is None
 
 
 def backfill(warehouse: Warehouse, entity: Entity, source: DataFrame, since: date, *,

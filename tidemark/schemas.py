@@ -57,6 +57,12 @@ TASK_LOG_SCHEMA = T.StructType([
     T.StructField("created_at", T.TimestampNTZType()),
 ])
 
+# Row counts that a load keeps in its step log, each in the row of the step
+# that found it.  Log rows written before these columns existed have none.
+COUNT_COLUMNS = ("extracted_rows", "staged_rows", "inserted_rows", "updated_rows")
+STEP_LOG_SCHEMA = T.StructType(
+    TASK_LOG_SCHEMA.fields + [T.StructField(c, T.LongType()) for c in COUNT_COLUMNS])
+
 ACTION_LOG_SCHEMA = T.StructType([
     T.StructField("object_name", T.StringType()),
     T.StructField("id", T.LongType()),
@@ -98,11 +104,15 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "quarantine": QUARANTINE_SCHEMA,
 }
 
+# The same tables as a warehouse stores them.
+STORED_SCHEMAS = TABLE_SCHEMAS | {"task_log": STEP_LOG_SCHEMA}
+
 SOURCE_TABLES = ("opr_customers", "opr_products", "opr_sales")
 WAREHOUSE_TABLES = ("dwh_dim_customers", "dwh_dim_products", "dwh_fact_sales")
 MONITORED_TABLES = SOURCE_TABLES + WAREHOUSE_TABLES + ("high_water_mark", "task_log")
 
-# Columns that must never be null, enforced on every write of the table.
+# Columns that must never be null, enforced on every write of the table.  The
+# fact may keep rows with a null id that it already holds, but gains no others.
 NOT_NULL: dict[str, tuple[str, ...]] = {
     "task_log": ("dag_id", "task_id", "run_id", "status", "start_time", "end_time",
                  "duration_seconds"),
@@ -112,7 +122,9 @@ NOT_NULL: dict[str, tuple[str, ...]] = {
     "high_water_mark": ("table_name",),
     "stg_dim_customers": ("id",),
     "stg_dim_products": ("id",),
+    "stg_fact_sales": ("customer_id", "product_id"),
 }
+KEEPS_NULL_ROWS = ("dwh_fact_sales",)
 
 # Declared keys: repeated values are violations (for the fact, only among
 # rows whose key parts are all present, since the source may carry nulls).
