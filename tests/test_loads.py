@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import quality, reports
 from tidemark.operators.increment import MissingMark, latest_per_key, read_mark, stage
-from tidemark.operators.marks import table_mark
+from tidemark.operators.marks import max_updated
 from tidemark.plans import loading
 from tidemark.schemas import (CUSTOMERS, PRODUCTS, SALES, TABLE_SCHEMAS)
 from tidemark.sources import seed
@@ -97,7 +97,7 @@ def test_mark_defaults(spark):
     with pytest.raises(MissingMark):
         read_mark(marks, "sales", T)
     empty = frame(spark, "dwh_dim_customers", [])
-    assert table_mark(empty) == date(2000, 1, 1)
+    assert empty.agg(max_updated()).first()[0] == date(2000, 1, 1)
 
 
 def test_mark_missing_fails_the_load_and_is_logged(spark):

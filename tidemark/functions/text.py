@@ -20,6 +20,11 @@ def strip_blank(col: Column) -> Column:
     return F.regexp_replace(col, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
 
 
+def trimmed(col: Column) -> Column:
+    """Remove all Unicode white space at both ends, no-break spaces included."""
+    return F.regexp_replace(col, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
+
+
 def normalized_text(col: Column) -> Column:
     """Trimmed and lower-cased by Unicode rules; accents are kept."""
     return F.lower(strip_blank(col))

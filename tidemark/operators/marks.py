@@ -11,16 +11,11 @@ from tidemark.operators.merge import insert_if_absent, upsert
 from tidemark.schemas import EMPTY_TABLE_MARK, MARK_SCHEMA, SEED_MARK
 
 
-def max_updated(column: str = "updated_at") -> Column:
+def max_updated(column: str | Column = "updated_at") -> Column:
     """Latest non-null date, 2000-01-01 when there is none (an aggregate)."""
     return F.coalesce(F.max(column), F.lit(EMPTY_TABLE_MARK))
 
 
-def table_mark(df: DataFrame) -> date:
-    """The mark a warehouse table implies: its latest non-null date."""
-    return df.agg(max_updated().alias("mark")).first()["mark"]
-
-
 def mark_rows(spark: SparkSession, values: dict[str, date | None]) -> DataFrame:
     """A mark table holding the given (name, date) pairs."""
     return spark.createDataFrame(list(values.items()), MARK_SCHEMA)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import normalized_text
+from tidemark.functions.text import normalized_text, trimmed
 from tidemark.functions.time import timestamp_literal
 from tidemark.operators.increment import all_present, latest_per_key
 
@@ -172,6 +172,16 @@ def name_variants(products: DataFrame) -> DataFrame:
             .where(F.col("name_count") > 1))
 
 
+def by_name_conflict(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A product batch in two: rows of ids with one name, and rows of ids with several.
+
+    Rows without an id or a name are in neither.
+    """
+    named = batch.where(F.col("id").isNotNull() & F.col("name").isNotNull())
+    several = name_variants(named).select("id")
+    return named.join(several, "id", "left_anti"), named.join(several, "id", "left_semi")
+
+
 PRODUCT_RENAMES_SQL = """
 SELECT id, count(*) AS name_count, list_sort(list(name)) AS names
 FROM (SELECT DISTINCT id, name FROM opr_products WHERE name IS NOT NULL) t
@@ -189,6 +199,25 @@ def deleted_in_source(customers_dim: DataFrame, products_dim: DataFrame,
                                        "updated_at")))
 
 
+def common_spellings(customers: DataFrame) -> DataFrame:
+    """``key`` and ``spelling``: how most customer rows write each country, with case and outer spaces aside.
+
+    Ties go to the smallest spelling in binary order.
+    """
+    spelled = customers.select(trimmed(F.col("country")).alias("spelling")).where("spelling <> ''")
+    counts = spelled.groupBy("spelling").agg(F.count(F.lit(1)).alias("rows"))
+    return (counts.groupBy(F.lower("spelling").alias("key"))
+            .agg(F.min(F.struct(-F.col("rows"), "spelling")).alias("first"))
+            .select("key", F.col("first.spelling").alias("spelling")))
+
+
+def with_common_spelling(customers: DataFrame) -> DataFrame:
+    """``customers`` with the column ``new_country``: the common spelling of their country, or the value itself."""
+    keyed = customers.withColumn("key", F.lower(trimmed(F.col("country"))))
+    return (keyed.join(common_spellings(customers), "key", "left")
+            .select(*customers.columns, F.coalesce("spelling", "country").alias("new_country")))
+
+
 DELETED_IN_SOURCE_SQL = """
 SELECT 'customers' AS entity, id, name, updated_at FROM dwh_dim_customers d
 WHERE NOT EXISTS (SELECT 1 FROM opr_customers o WHERE o.id = d.id)

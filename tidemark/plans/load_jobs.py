@@ -329,7 +329,7 @@ UNION ALL SELECT id, name, country, updated_at FROM b
 """
 
 
-def _product_upsert_sql(batch: str, fail_on_two_names: bool) -> str:
+def product_upsert_sql(batch: str, fail_on_two_names: bool) -> str:
     guard = ("(SELECT count(*) FROM (SELECT id FROM b GROUP BY id HAVING count(*) > 1) x) = 0"
              if fail_on_two_names else "TRUE")
     return f"""
@@ -361,7 +361,7 @@ WHERE NOT EXISTS (SELECT 1 FROM dwh_fact_sales d
 
 
 LOAD_CUSTOMERS_SQL = _customer_upsert_sql(STAGED_CUSTOMERS_SQL)
-LOAD_PRODUCTS_SQL = _product_upsert_sql(STAGED_PRODUCTS_SQL, fail_on_two_names=True)
+LOAD_PRODUCTS_SQL = product_upsert_sql(STAGED_PRODUCTS_SQL, fail_on_two_names=True)
 LOAD_SALES_SQL = _sales_upsert_sql(STAGED_SALES_SQL)
 BACKFILL_SALES_SINCE_SQL = _sales_upsert_sql(latest_sql(
     "opr_sales", f"updated_at > DATE '2026-02-01' AND {SALES_VALID_SQL}",
@@ -375,7 +375,7 @@ INITIAL_LOAD_SALES_SQL = latest_sql(
 MERGE_CUSTOMERS_SQL = _customer_upsert_sql(latest_sql(
     "opr_customers", CUSTOMER_VALID_SQL, "id", CUSTOMER_ORDER_SQL,
     "id, name, country, updated_at"))
-MERGE_PRODUCTS_SQL = _product_upsert_sql(latest_sql(
+MERGE_PRODUCTS_SQL = product_upsert_sql(latest_sql(
     "opr_products", PRODUCT_VALID_SQL, "id", PRODUCT_BY_ID_ORDER_SQL,
     "id, name, groupname, updated_at"), fail_on_two_names=False)
 MERGE_SALES_SQL = _sales_upsert_sql(latest_sql(

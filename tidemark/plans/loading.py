@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.checks import SchemaMismatch, schema_problems
 from tidemark.operators.increment import (clean, extract, latest_per_key, mark_from_rows,
                                          read_mark, stage)
-from tidemark.operators.marks import max_updated, seed_marks, table_mark
+from tidemark.operators.marks import max_updated, seed_marks
 from tidemark.operators.merge import batch_size_bound, row_bytes_sum, upsert, upsert_plan
 from tidemark.schemas import COUNT_COLUMNS, CUSTOMERS, DEFAULT_AS_OF, ENTITIES, PRODUCTS, SALES, Entity
 from tidemark.session import utc_now
@@ -143,30 +143,38 @@ def initialize(warehouse: Warehouse, tables: Iterable[str] = ALL_TABLES) -> Data
 
 def run_load(warehouse: Warehouse, entity: Entity, source: DataFrame, *,
              as_of: date = DEFAULT_AS_OF, run_id: str | None = None,
-             interrupt: Callable[[str], None] | None = None) -> LoadResult:
-    """One incremental load of ``entity`` from ``source`` into ``warehouse``.
-
-    ``interrupt`` is called with each step name before the step runs; an
-    exception it raises fails that step exactly as a real fault would.
-    """
-    for _, result in load_steps(warehouse, entity, source, as_of=as_of, run_id=run_id, interrupt=interrupt):
+             **options) -> LoadResult:
+    """One incremental load of ``entity`` from ``source`` into ``warehouse``; takes the options of :func:`load_steps`."""
+    for _, result in load_steps(warehouse, entity, source, as_of=as_of, run_id=run_id, **options):
         pass
     return result
 
 
 def load_steps(warehouse: Warehouse, entity: Entity, source: DataFrame, *,
                as_of: date = DEFAULT_AS_OF, run_id: str | None = None,
-               interrupt: Callable[[str], None] | None = None) -> Iterator[tuple[str, LoadResult]]:
-    """The steps of :func:`run_load`: each name after its step has ended and been logged, with the result so far.
+               interrupt: Callable[[str], None] | None = None,
+               future_waits: bool = False,
+               divide: Callable[[DataFrame], tuple[DataFrame, DataFrame]] | None = None,
+               ) -> Iterator[tuple[str, LoadResult]]:
+    """The steps of one load: each name after its step has ended and been logged, with the result so far.
 
     A caller that stops asking leaves everything as a killed process would,
     since nothing runs after the last step it saw.
+
+    ``interrupt`` is called with each step name before the step runs; an
+    exception it raises fails that step exactly as a real fault would.
+    With ``future_waits``, rows dated after ``as_of`` are left for a later
+    load, and the mark never lies after ``as_of``.
+    ``divide`` splits the batch into rows to load and rows to set aside;
+    these are appended to the table ``set_aside_<entity>`` with the run id.
     """
     for name in (entity.mirror, entity.staging, entity.target, "high_water_mark", "task_log"):
         warehouse.create(name)
     result = LoadResult(entity.name, run_id or default_run_id())
     log = StepLog(warehouse, entity.dag_id, result.run_id)
     state: dict = {}
+    not_future = F.when(F.col("updated_at") <= F.lit(as_of), F.col("updated_at"))
+    new_mark = max_updated(not_future if future_waits else "updated_at")
 
     def guarded(step: str, body: Callable[[], object]) -> Callable[[], object]:
         def action():
@@ -176,19 +184,30 @@ def load_steps(warehouse: Warehouse, entity: Entity, source: DataFrame, *,
         return action
 
     def get_mark():
-        state["mark"] = mark_from_rows(warehouse.get_rows("high_water_mark", entity.name), entity.name, as_of)
+        mark = mark_from_rows(warehouse.get_rows("high_water_mark", entity.name), entity.name, as_of)
+        if future_waits and mark > as_of:
+            mark = warehouse.read(entity.target).agg(new_mark.alias("mark")).first()["mark"]
+            warehouse.put_row("high_water_mark", (entity.name, mark))
+        state["mark"] = mark
 
     def extract_to_mirror():
         problems = schema_problems(source, entity.source_schema)
         if problems:
             raise SchemaMismatch(f"{entity.source}: {problems}")
         batch = extract(entity, source, state["mark"])
+        if future_waits:
+            batch = batch.where(F.col("updated_at") <= F.lit(as_of))
         written = warehouse.replace(entity.mirror, batch, only_if_rows=True)
         result.extracted_rows = written.rows
         return {"extracted_rows": written.rows}
 
     def transform_to_staging():
-        staged = stage(entity, warehouse.read(entity.mirror))
+        batch = warehouse.read(entity.mirror)
+        if divide:
+            batch, aside = divide(batch)
+            if result.extracted_rows:
+                warehouse.append(f"set_aside_{entity.name}", aside.withColumn("run_id", F.lit(result.run_id)))
+        staged = stage(entity, batch)
         written = warehouse.replace(entity.staging, staged, only_if_rows=True,
                                     unique_key=staged_key_check(entity),
                                     observe={"bytes": row_bytes_sum(staged)})
@@ -202,7 +221,7 @@ def load_steps(warehouse: Warehouse, entity: Entity, source: DataFrame, *,
         rows, size = state.get("staged") or batch_size_bound(staged)
         target = warehouse.read(entity.target)
         if rows == 0:
-            state["new_mark"] = table_mark(target)
+            state["new_mark"] = target.agg(new_mark.alias("mark")).first()["mark"]
             result.inserted_rows = result.updated_rows = 0
             return {"inserted_rows": 0, "updated_rows": 0}
         before = warehouse.row_count(entity.target)
@@ -212,7 +231,7 @@ def load_steps(warehouse: Warehouse, entity: Entity, source: DataFrame, *,
             plan = upsert_plan(warehouse.spark, rows, size, len(entity.upsert_key))
             merged = upsert(target, staged, entity.upsert_key, entity.update_cols, plan=plan)
         written = warehouse.replace(entity.target, merged,
-                                    observe={"mark": max_updated()})
+                                    observe={"mark": new_mark})
         state["new_mark"] = written.metrics["mark"]
         # An upsert deletes nothing, so the table grows by exactly the new keys.
         result.inserted_rows = written.rows - before
@@ -261,7 +280,7 @@ def overlapping_loads(warehouse: Warehouse, sources: dict[str, DataFrame], *,
         return run_load(warehouse, entity, sources[entity.source], as_of=as_of, run_id=run_id)
 
     with ThreadPoolExecutor(len(ENTITIES)) as pool:
-        runs = [pool.submit(inheritable_thread_target(load), e) for e in ENTITIES.values()]
+        runs = [pool.submit(inheritable_thread_target(warehouse.spark)(load), e) for e in ENTITIES.values()]
         return [r.result() for r in runs]
 
 
@@ -300,6 +319,21 @@ def replay_daily(warehouse: Warehouse, entity: Entity, source: DataFrame, *,
     return results
 
 
+def load_days(warehouse: Warehouse, entity: Entity, source: DataFrame, first: date, last: date) -> list[LoadResult]:
+    """One load a day from ``first`` through ``last``, each as of its day and leaving later rows to later loads.
+
+    A source row with a mistyped date in the future thus neither enters the
+    warehouse nor moves the mark past the sales still to come.
+    """
+    days = [first + timedelta(days=n) for n in range((last - first).days + 1)]
+    results = []
+    for day in days:
+        results.append(run_load(warehouse, entity, source, as_of=day, future_waits=True,
+                                run_id=f"scheduled__{day.isoformat()}T00:00:00+00:00").check())
+        warehouse.expire_versions()
+    return results
+
+
 def merge_source(warehouse: Warehouse, entity: Entity, source: DataFrame,
                  dedup_key=None) -> DataFrame:
     """Upsert a whole source table without a mark.

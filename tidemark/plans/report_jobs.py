@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import activity, analytics, reports
+from tidemark.operators import activity, analytics, purchases, reports
 from tidemark.operators.increment import read_mark
 from tidemark.schemas import DEFAULT_AS_OF
 from tidemark.sources.files import SourceFolder
@@ -187,3 +187,24 @@ def late_sales_not_loaded(spark: SparkSession, folder: str, as_of: date = DEFAUL
     t = SourceFolder(spark, folder)
     mark = read_mark(t["high_water_mark"], "sales", as_of)
     return activity.late_sales_not_loaded(t["opr_sales"], t["dwh_fact_sales"], mark)
+
+
+def products_bought_together(spark: SparkSession, folder: str, min_customers: int = 20) -> DataFrame:
+    """Pairs of products that the same customers buy, and how much more often than by chance."""
+    return purchases.products_bought_together(SourceFolder(spark, folder)["opr_sales"], min_customers)
+
+
+def sales_by_country_at_sale(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per country where the customer lived on the day of the sale."""
+    t = SourceFolder(spark, folder)
+    return purchases.sales_by_country_at_sale(t["opr_sales"], t["opr_customers"])
+
+
+def customer_retention(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Customers of each monthly cohort who buy again in later months."""
+    return purchases.customer_retention(SourceFolder(spark, folder)["opr_sales"], as_of)
+
+
+def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Products in classes A, B and C by their share of the sold quantity."""
+    return purchases.product_abc_classes(SourceFolder(spark, folder)["opr_sales"])
