@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (decontamination, disclosure, jaccard, licenses, packing, quality_rules, repeats, sharding,
-                          token_counts, url_rules)
+from tidemark.llm import (decontamination, disclosure, fill_in_middle, jaccard, licenses, packing, quality_rules,
+                          repeats, sharding, token_counts, url_rules)
 from tidemark.sources.files import table_path
 
 SHARDS = 24
@@ -72,3 +72,11 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measurements and verdicts for every document."""
     return quality_rules.judged_documents(_table(spark, folder, "documents"))
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents cut in three with the middle moved to the end, as digests of the new and the restored text."""
+    cut = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                      F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
