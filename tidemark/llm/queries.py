@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (decontamination, disclosure, fill_in_middle, jaccard, licenses, packing, quality_rules,
-                          repeats, sharding, token_counts, url_rules)
+from tidemark.llm import (decontamination, disclosure, fill_in_middle, jaccard, licenses, packing,
+                          proximity_graph, quality_rules, repeats, sharding, token_counts, url_rules)
 from tidemark.sources.files import table_path
 
 SHARDS = 24
@@ -80,3 +80,9 @@ def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
                       F.sha2("output", 256).alias("output_sha256"),
                       F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors to every hundredth one."""
+    rows = _table(spark, folder, "embeddings")
+    return proximity_graph.nearest(rows, rows.where("vec_id % 100 = 0"))
