@@ -23,8 +23,9 @@ def _edited(words: list[str], edits: int, vocabulary: list[str], rng: random.Ran
     return words
 
 
-@pytest.mark.parametrize("width,percent", [(3, 90), (5, 80), (1, 80)])
-def test_components_and_link_counts_match_all_pairs(spark, width, percent):
+@pytest.mark.parametrize("width,percent,members", [(3, 90, 512), (5, 80, 512), (1, 80, 512), (3, 90, 3), (5, 80, 4)])
+def test_components_match_all_pairs(spark, monkeypatch, width, percent, members):
+    monkeypatch.setattr(jaccard, "GROUP_MEMBERS", members)
     rng = random.Random(5)
     vocabulary = [f"w{k}" for k in range(2000)]
     passage = rng.choices(vocabulary, k=60)
@@ -32,7 +33,7 @@ def test_components_and_link_counts_match_all_pairs(spark, width, percent):
     for b in range(40):
         base = rng.choices(vocabulary, k=rng.choice([9, 11, 13, 21, 40, 150])) + passage * (b % 3 == 0)
         texts += [" ".join(_edited(base, rng.randint(0, len(base) // 30 + 1), vocabulary, rng))
-                  for _ in range(rng.choice([1, 2, 8]))]
+                  for _ in range(rng.choice([1, 2, 8, 25]))]
     found = {r.doc_id: r for r in jaccard.similar_documents(
         spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3), width, percent).collect()}
     sets = []
@@ -40,18 +41,15 @@ def test_components_and_link_counts_match_all_pairs(spark, width, percent):
         words = (text or "").lower().split()
         sets.append(frozenset(tuple(words[k:k + width]) for k in range(len(words) - width + 1))
                     or frozenset([tuple(words)] if words else []))
-    root, links = list(range(len(texts))), collections.defaultdict(set)
+    root = list(range(len(texts)))
     for x, a in enumerate(sets):
         for y, b in enumerate(sets[:x]):
             both = len(a & b)
             if a and b and 100 * both >= percent * (len(a) + len(b) - both):
                 low, high = sorted((root[x], root[y]))
                 root = [low if r == high else r for r in root]
-                if a != b:
-                    links[a].add(b)
-                    links[b].add(a)
     for k, own in enumerate(sets):
-        assert (found[k].n_shingles, found[k].component_id, found[k].n_links) == (len(own), root[k], len(links[own]))
+        assert (found[k].n_shingles, found[k].component_id) == (len(own), root[k])
 
 
 @pytest.mark.parametrize("percent", [80, 90])

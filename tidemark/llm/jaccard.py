@@ -7,13 +7,15 @@ in four steps:
    than two classes above the threshold can differ in.  Such classes
    therefore have some segments in common, and a class that shares fewer
    with all others is done.
-2. Classes with common segments are put into groups of similar members.
+2. Classes with common segments are put into groups of similar members.  The
+   members of each group are compared, and each group with the next one of
+   its family.  That connects most copies of a text, however many there are.
 3. The matrix of segments and groups names the pairs of groups that can
-   hold a link at all: those with as many common segments as two similar
-   members need.
-4. For such a pair, the shingles of each member are held against the union
-   of the other group's shingles.  Only where that bound allows a link is
-   the group opened and the member compared with the others exactly.
+   still connect something: those with as many common segments as two similar
+   members need, unless all their members are connected already.
+4. For every pair, the shingles of each member are held against the union of
+   the other group's shingles.  Only where that bound allows a link is the
+   group opened and the member compared with the others exactly.
 """
 
 from __future__ import annotations
@@ -249,19 +251,48 @@ def _compare(percent: int):
             links[:cut, cut:] = group_links(*groups, percent)
             links[cut:, :cut] = links[:cut, cut:].T
         at = np.flatnonzero(links.any(axis=1))
-        return pa.table({"a": members[at], "b": members[_roots(links)[at]],
-                         "n": links[at].sum(axis=1).astype(np.int64)})
+        return pa.table({"a": members[at], "b": members[_roots(links)[at]]})
     return compare
 
 
+def _grouped(members: DataFrame, together: str) -> DataFrame:
+    """``members`` with a ``group`` of bounded size among those with their ``lead``.
+
+    Members with the same value of ``together`` share a group.
+    """
+    parts = members.groupBy("lead").agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) / GROUP_MEMBERS), F.ceil(F.sum("n") / GROUP_SHINGLES)).alias("parts"))
+    return members.join(parts, "lead").withColumn(
+        "group", F.xxhash64("lead", F.pmod(F.xxhash64(together), "parts"))).drop("parts")
+
+
+def _with_itself(groups: DataFrame) -> DataFrame:
+    """Pairs of each group that has several members with itself."""
+    return groups.groupBy("group").count().where("count > 1") \
+        .select(F.col("group").alias("one"), F.col("group").alias("two"))
+
+
+def _compared(docs: DataFrame, groups: DataFrame, pairs: DataFrame, width: int, percent: int,
+              scratch: Scratch) -> DataFrame:
+    """Links ``a`` and ``b`` that connect the similar members of each pair of groups."""
+    sides = scratch.keep(pairs.select(
+        "one", "two", F.explode(F.array_distinct(F.array("one", "two"))).alias("group")), "sides")
+    wanted = groups.join(sides.select("group").distinct(), "group", "left_semi").select("member", "doc_id", "group")
+    unions = scratch.keep(
+        _members(docs.join(wanted, "doc_id"), width).groupBy("group").applyInArrow(
+            _united, "group long, members binary, sizes binary, union binary, steps binary"), "unions")
+    return scratch.keep(
+        unions.join(sides, "group").groupBy("one", "two").applyInArrow(_compare(percent), "a long, b long"), "found")
+
+
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of near duplicates among all ``docs``.
 
     Two documents link when their sets of distinct ``width``-word shingles
     have ``100 * intersection >= percent * union``.  The result has one row
-    per row of ``docs``: ``doc_id``, ``n_shingles`` (set size),
+    per row of ``docs``: ``doc_id``, ``n_shingles`` (set size) and
     ``component_id`` (smallest ``doc_id`` reachable by links, its own
-    included) and ``n_links`` (other distinct shingle sets it links with).
+    included).
 
     Words are runs of characters other than ASCII white space, and A-Z
     count as a-z.  A text with fewer words than ``width`` has its whole
@@ -288,43 +319,43 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         .agg(F.min("lead").alias("lead"), F.count(F.lit(1)).alias("n_shared"), F.min("need").alias("need"))
         .where("n_shared >= need").select("member", "lead").join(classes, "member"),
         "homes")
-    parts = homes.groupBy("lead").agg(F.greatest(
-        F.ceil(F.count(F.lit(1)) / GROUP_MEMBERS), F.ceil(F.sum("n") / GROUP_SHINGLES)).alias("parts"))
-    groups = scratch.keep(
-        homes.join(parts, "lead").select("member", "doc_id", F.xxhash64(
-            "lead", F.pmod(F.xxhash64("member"), "parts")).alias("group")), "groups")
-
+    groups = scratch.keep(_grouped(homes, "member"), "groups")
+    next_group = Window.partitionBy("lead").orderBy("group")
+    chain = groups.select("lead", "group").distinct() \
+        .select(F.col("group").alias("one"), F.lead("group").over(next_group).alias("two")).where("two is not null")
+    found = _compared(docs, groups, chain.unionByName(_with_itself(groups)), width, percent, scratch)
+    roots = connected_components(found, scratch).withColumnRenamed("node", "member")
+
+    # Most of a family is now one component.  Its other members get groups of their own.
+    known = groups.join(roots, "member", "left").withColumn("part", F.coalesce("root", "member")).drop("root")
+    largest = known.groupBy("lead", "part").count().groupBy("lead").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
+    known = known.join(largest, "lead")
+    rest = _grouped(known.where("part <> main").drop("group", "main")
+                    .withColumn("lead", F.xxhash64("lead", F.lit("rest"))), "part")
+    known = scratch.keep(known.where("part = main").drop("main").unionByName(rest), "known")
+
+    # Only segments that two components share can still hold a link.
+    marked = shared.join(known.select("member", "group", "part"), "member")
+    apart = marked.groupBy("segment").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a <> b")
     matrix = scratch.keep(
-        shared.join(groups.select("member", "group"), "member")
-        .groupBy("segment", "group").agg(F.min("need").alias("need")), "matrix")
-    pairs = matrix.alias("x").join(matrix.alias("y"), "segment").where("x.group < y.group") \
+        marked.join(apart.select("segment"), "segment").groupBy("segment", "group")
+        .agg(F.min("need").alias("need"), F.min("part").alias("low"), F.max("part").alias("high")), "matrix")
+    pairs = matrix.alias("x").join(matrix.alias("y"), "segment") \
+        .where("x.group < y.group and least(x.low, y.low) <> greatest(x.high, y.high)") \
         .groupBy(F.col("x.group").alias("one"), F.col("y.group").alias("two")) \
         .agg(F.count(F.lit(1)).alias("n_shared"), F.min(F.greatest("x.need", "y.need")).alias("need")) \
         .where("n_shared >= need").select("one", "two")
-    alone = groups.groupBy("group").count().where("count > 1") \
-        .select(F.col("group").alias("one"), F.col("group").alias("two"))
-    sides = pairs.unionByName(alone).select(
-        "one", "two", F.explode(F.array_distinct(F.array("one", "two"))).alias("group"))
+    late = _compared(docs, known, pairs.unionByName(_with_itself(rest)), width, percent, scratch)
+    roots = connected_components(found.unionByName(late), scratch).withColumnRenamed("node", "key")
 
-    unions = scratch.keep(
-        _members(docs.join(groups, "doc_id"), width).groupBy("group").applyInArrow(
-            _united, "group long, members binary, sizes binary, union binary, steps binary"), "unions")
-    found = scratch.keep(
-        unions.join(sides, "group").groupBy("one", "two")
-        .applyInArrow(_compare(percent), "a long, b long, n long"), "found")
-    roots = connected_components(found.select("a", "b"), scratch).withColumnRenamed("node", "key")
-    counts = found.groupBy(F.col("a").alias("key")).agg(F.sum("n").alias("n_links"))
-    linked = counts.join(roots, "key", "left")
     rooted = scratch.keep(
-        sketches.where("n > 0").join(linked, "key", "left")
-        .select("doc_id", "n", F.coalesce("root", "key").alias("root"), "n_links"), "rooted")
+        sketches.where("n > 0").join(roots, "key", "left").select("doc_id", "n", F.coalesce("root", "key").alias("root")),
+        "rooted")
     smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     alone = sketches.where("n = 0").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"),
-        F.lit(0).cast("long").alias("n_links"))
+        "doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
     return rooted.join(smallest, "root").select(
-        "doc_id", F.col("n").alias("n_shingles"), "component_id",
-        F.coalesce("n_links", F.lit(0)).alias("n_links")).unionByName(alone)
+        "doc_id", F.col("n").alias("n_shingles"), "component_id").unionByName(alone)
 
 
 def distinct_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
