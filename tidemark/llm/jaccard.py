@@ -154,24 +154,22 @@ def _segments(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _members(placed: DataFrame, width: int) -> DataFrame:
-    """The whole shingle set of each placed class, as packed hashes."""
+    """The whole shingle set of each class with a place in a group, as packed hashes."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, offsets, data in text_blocks(batch.column(2)):
+            for row, offsets, data in text_blocks(batch.column(1)):
                 texts, hashes = shingle_sets(offsets, data, width)
                 n = len(offsets) - 1
                 _, keys = _set_keys(texts, hashes, n)
                 ends = np.searchsorted(texts, np.arange(n + 1))
                 packed = [hashes[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
-                out = pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, n), batch.column(1).slice(row, n),
-                     pa.array(packed, pa.binary())], ["group", "member", "shingles"])
+                members = batch.column(0).slice(row, n)
+                out = pa.RecordBatch.from_arrays([members, pa.array(packed, pa.binary())], ["member", "shingles"])
                 # An id may stand for several texts; only the class's own counts.
-                yield out.filter(pa.array(keys == batch.column(1).slice(row, n).to_numpy()))
+                yield out.filter(pa.array(keys == members.to_numpy()))
 
-    return placed.select("group", "member", "text").mapInArrow(
-        sets, "group long, member long, shingles binary")
+    return placed.select("member", "text").mapInArrow(sets, "member long, shingles binary")
 
 
 def _united(table: pa.Table) -> pa.Table:
@@ -272,14 +270,13 @@ def _with_itself(groups: DataFrame) -> DataFrame:
         .select(F.col("group").alias("one"), F.col("group").alias("two"))
 
 
-def _compared(docs: DataFrame, groups: DataFrame, pairs: DataFrame, width: int, percent: int,
-              scratch: Scratch) -> DataFrame:
+def _compared(sets: DataFrame, groups: DataFrame, pairs: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Links ``a`` and ``b`` that connect the similar members of each pair of groups."""
     sides = scratch.keep(pairs.select(
         "one", "two", F.explode(F.array_distinct(F.array("one", "two"))).alias("group")), "sides")
-    wanted = groups.join(sides.select("group").distinct(), "group", "left_semi").select("member", "doc_id", "group")
+    wanted = groups.join(sides.select("group").distinct(), "group", "left_semi").select("member", "group")
     unions = scratch.keep(
-        _members(docs.join(wanted, "doc_id"), width).groupBy("group").applyInArrow(
+        sets.join(wanted, "member").select("group", "member", "shingles").groupBy("group").applyInArrow(
             _united, "group long, members binary, sizes binary, union binary, steps binary"), "unions")
     return scratch.keep(
         unions.join(sides, "group").groupBy("one", "two").applyInArrow(_compare(percent), "a long, b long"), "found")
@@ -320,10 +317,13 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         .where("n_shared >= need").select("member", "lead").join(classes, "member"),
         "homes")
     groups = scratch.keep(_grouped(homes, "member"), "groups")
+    # A merge join at every size, since no bound is known for the ids.
+    sets = scratch.keep(
+        _members(docs.join(groups.select("member", "doc_id").hint("merge"), "doc_id"), width), "sets")
     next_group = Window.partitionBy("lead").orderBy("group")
     chain = groups.select("lead", "group").distinct() \
         .select(F.col("group").alias("one"), F.lead("group").over(next_group).alias("two")).where("two is not null")
-    found = _compared(docs, groups, chain.unionByName(_with_itself(groups)), width, percent, scratch)
+    found = _compared(sets, groups, chain.unionByName(_with_itself(groups)), percent, scratch)
     roots = connected_components(found, scratch).withColumnRenamed("node", "member")
 
     # Most of a family is now one component.  Its other members get groups of their own.
@@ -345,7 +345,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         .groupBy(F.col("x.group").alias("one"), F.col("y.group").alias("two")) \
         .agg(F.count(F.lit(1)).alias("n_shared"), F.min(F.greatest("x.need", "y.need")).alias("need")) \
         .where("n_shared >= need").select("one", "two")
-    late = _compared(docs, known, pairs.unionByName(_with_itself(rest)), width, percent, scratch)
+    late = _compared(sets, known, pairs.unionByName(_with_itself(rest)), percent, scratch)
     roots = connected_components(found.unionByName(late), scratch).withColumnRenamed("node", "key")
 
     rooted = scratch.keep(
