@@ -91,15 +91,28 @@ def test_words_beside_one_address_only_are_taken_out(spark):
 
 
 def test_a_revealing_word_goes_wherever_it_stands_in_the_document(spark):
-    # Made-up text: "quellborn" stands far from the only mention of an invented address.
+    # Made-up texts: "quellborn" stands far from the mentions of an invented address.
     filler = "many people wrote today from some street " * 5
     rows = [(0, f"Quellborn {filler}to qb@mail.example {filler}signed quellborn")]
-    rows += [(k, f"{filler}to signed mail {k}") for k in range(1, 200)]
+    rows += [(k, f"{rows[0][1]} {k}") for k in range(1, 5)]
+    rows += [(k, f"{filler}to signed mail {k}") for k in range(5, 200)]
     clean = {r.doc_id: r.text for r in disclosure.sanitised(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert clean[0].split() == f"[TERM] {filler}to [EMAIL] {filler}signed [TERM]".split()
 
 
+def test_unrelated_texts_change_nothing_and_one_sighting_proves_nothing(spark):
+    # Made-up sentences about an invented address.
+    rows = [(k, f"letter {k} by zorvath came from zv@mail.example today") for k in range(5)]
+    rows += [(5, "a single bramwick wrote from bw@mail.example today")]
+    rows += [(10 + k, f"people came today by number {'abcdefghij'[k % 10] * 4} street {k}") for k in range(60)]
+    more = [(1000 + k, f"nothing of it stands here {k}") for k in range(700)]
+    few, many = ({r.doc_id: r.text for r in disclosure.sanitised(
+        spark.createDataFrame(r, "doc_id long, text string")).collect()} for r in (rows, rows + more))
+    assert few[5] == "a single bramwick wrote from [EMAIL] today" and "zorvath" not in few[0]
+    assert few == {k: many[k] for k in few}
+
+
 def test_copies_do_not_hide_a_revealing_word(spark):
     # Made-up sentences about an invented address; the first one has 300 copies.
     rows = [(k, f"letter {k} by zorvath came from zv@mail.example today") for k in range(8)]

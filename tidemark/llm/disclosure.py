@@ -2,11 +2,12 @@
 
 The patterns find e-mail and IP addresses, card and phone numbers.  Each
 distinct value is a protected entity.  How strongly a word reveals an
-entity is estimated from the corpus: the pointwise mutual information of
-word and entity, as a share of the entity's own information content.  It
-nears 1 when the word occurs only in documents that hold the entity, and is
-0 when the two are independent.  Words above one threshold are generalised,
-and above a second one removed, wherever they stand in those documents.
+entity is estimated from the corpus: the bits of information that are still
+missing to name the entity once the word is known.  There are none if every
+text with the word also holds the entity, one if half of them do.  Words that
+leave fewer bits than one threshold are generalised, and than a second one
+removed, wherever they stand in the entity's documents.  The rest of the
+corpus has no say in this, so a text's result doesn't change as others are added.
 """
 
 from __future__ import annotations
@@ -36,12 +37,12 @@ KINDS = ("email", "ip", "card", "phone")
 class Disclosure:
     """When a word in an entity's documents counts as revealing it."""
 
-    #: Average texts added to those that hold a word.  So few sightings weigh less than
-    #: many, and a single one in a handful of texts proves nothing.
-    prior: float = 5.0
-    #: Share of the entity's information that the word carries.
-    generalise: float = 0.5
-    remove: float = 0.8
+    #: Texts without the entity that are imagined beside those with the word, so that
+    #: a few sightings prove nothing.
+    prior: float = 3.0
+    #: Most bits that a word may leave hidden to be generalised or removed.
+    generalise: float = 1.0
+    remove: float = 0.4
 
 
 def _found(text: Column, pattern: str, valid) -> Column:
@@ -125,21 +126,18 @@ def _revealing(traces: DataFrame, docs: DataFrame, rule: Disclosure, scratch: Sc
     entities = near.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
     texts = docs.select(F.xxhash64("text").alias("text_hash"), _words(F.col("text")).alias("words")).dropDuplicates(["text_hash"])
     words = texts.select(F.explode("words").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    total = F.lit(float(max(traces.select("text_hash").distinct().count(), 2)))
 
-    def share(n_both: Column) -> Column:
-        usual = F.col("n_entity") / total
-        given = (n_both + rule.prior * usual) / (F.col("n_term") + rule.prior)
-        return F.log2(given / usual) / F.log2(F.greatest(1 / usual, F.lit(2.0)))
+    def hidden(n_both: Column) -> Column:
+        return F.log2((F.col("n_term") + rule.prior) / n_both)
 
-    # Pairs that stay below the threshold even if they always occur together are left out early.
+    # Pairs that stay above the threshold even if they always occur together are left out early.
     together = scratch.keep(
         holding.select("text_hash", F.explode(_words(F.col("held"))).alias("term")).join(words, "term")
         .join(near.join(entities, "entity"), "text_hash")
-        .where(share(F.least("n_term", "n_entity")) >= rule.generalise), "together")
-    told = together.groupBy("entity", "term", "n_entity", "n_term").agg(F.count(F.lit(1)).alias("n_both")) \
-        .withColumn("share", share(F.col("n_both"))).where(F.col("share") >= rule.generalise) \
-        .select("entity", "term", F.when(F.col("share") >= rule.remove, F.lit(len(KINDS) + 1))
+        .where(hidden(F.least("n_term", "n_entity")) <= rule.generalise), "together")
+    told = together.groupBy("entity", "term", "n_term").agg(F.count(F.lit(1)).alias("n_both")) \
+        .withColumn("hidden", hidden(F.col("n_both"))).where(F.col("hidden") <= rule.generalise) \
+        .select("entity", "term", F.when(F.col("hidden") <= rule.remove, F.lit(len(KINDS) + 1))
                 .otherwise(F.lit(len(KINDS))).alias("kind"))
     return together.select("text_hash", "entity", "term").join(told, ["entity", "term"]) \
         .groupBy("text_hash", "term").agg(F.max("kind").alias("kind")) \
