@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import random
 import re
 import zlib
 
@@ -151,6 +152,40 @@ def test_url_verdicts(spark):
         6: ("", "", None, "allow"), 7: ("x.com", "", None, "allow"), 8: ("notexample.net", "/es/1", "net/es/", "block")}
 
 
+def test_long_rule_lists_judge_like_trying_every_rule(spark):
+    rng = random.Random(4)
+    words = [f"{a}{b}" for a in ("ad", "pop", "img", "news", "shop", "x1") for b in range(400)]
+    forms = ["||{0}.example^", "^{0}^", "/{0}/*{1}", "{0}-", "@@||{0}.example/{1}^", "*{0}={1}*", "@@^{0}^{1}^"]
+    rules = [rng.choice(forms).format(rng.choice(words), rng.choice(words)) for _ in range(10_000)]
+    urls = [f"https://{rng.choice(['', 'www.'])}{rng.choice(words)}.example/{rng.choice(words)}{rng.choice('-/=^')}{rng.choice(words)}"
+            for _ in range(300)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    table = spark.createDataFrame([(r,) for r in [*rules, None, rules[0]]], "rule string")
+    got = {r.page_id: r.verdict for r in url_rules.judged_urls(pages, (), table).collect()}
+    exact = {"*": ".*", "^": r"(?:^|$|[^a-z0-9%])"}
+
+    def fits(rule: str, url: str) -> bool:
+        host = r"^https://(www\.)?" if rule.startswith("||") else ""
+        return bool(re.search(host + "".join(exact.get(c) or re.escape(c) for c in rule.replace("||", "")), url))
+
+    expected = {k: "block" if any(fits(r, u) for r in rules if r[0] != "@") and not any(
+        fits(r[2:], u) for r in rules if r[0] == "@") else "allow" for k, u in enumerate(urls[:60])}
+    assert {k: got[k] for k in expected} == expected and len(set(got.values())) == 2
+
+
+def test_notices_are_those_of_a_search_without_seeds():
+    rng = random.Random(6)
+    search = licenses.NoticeSearch()
+    for label, errors, size, pattern in search.notices:
+        text = next(t for t, _ in licenses.NOTICES if len(t) == size)
+        for _ in range(20):
+            letters = list(text)
+            for _ in range(rng.randint(0, errors + 1)):
+                letters[rng.randrange(len(letters))] = rng.choice("aeiou")
+            around = f" some words before {''.join(letters)} and after "
+            assert (label in {s[2] for s in search.spans(around)}) >= (pattern.search(around) is not None)
+
+
 def test_hosts_are_blocked_by_general_words(spark):
     urls = ["https://online-betting.org/", "https://adserver.site.org/x", "https://site.org/gambling", "https://site.org/alphabetting"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")

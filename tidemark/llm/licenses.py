@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -70,11 +71,11 @@ class NoticeSearch:
         return found
 
 
-def _places(text: str, phrase: str) -> Iterator[int]:
-    """Word numbers at which ``phrase`` stands in ``text``, which has a space at either end."""
+def _starts(text: str, phrase: str) -> Iterator[int]:
+    """Where ``phrase`` stands in ``text`` as whole words; ``text`` has a space at either end."""
     at = text.find(f" {phrase} ")
     while at >= 0:
-        yield text.count(" ", 0, at)
+        yield at
         at = text.find(f" {phrase} ", at + 1)
 
 
@@ -103,7 +104,9 @@ def scanned_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataF
                 for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                     words = folded_words(text)
                     plain = f" {b' '.join(words).decode('latin-1')} "
-                    places = [(at, label) for phrase, label in phrases for at in _places(plain, phrase)]
+                    spaces = np.flatnonzero(np.frombuffer(plain.encode("latin-1"), np.uint8) == 32)
+                    places = [(int(np.searchsorted(spaces, at)), label)
+                              for phrase, label in phrases for at in _starts(plain, phrase)]
                     base = {label for _, label in places}
                     spans = search.spans(plain)
                     score = max([float(bool(places)), *(1 - errors / size for *_, errors, size in spans)])
@@ -111,7 +114,7 @@ def scanned_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataF
                         doc, len(words), len(places), min(places)[0] if places else None,
                         max(places)[0] if places else None, ",".join(sorted(base)),
                         ",".join(sorted(base | {span[2] for span in spans})), score,
-                        ",".join(f"{label}:{plain.count(' ', 0, start + 1) - 1}:{plain.count(' ', 0, end)}"
+                        ",".join(f"{label}:{np.searchsorted(spaces, start, 'right') - 1}:{np.searchsorted(spaces, end)}"
                                  for start, end, label, *_ in sorted(spans))))
             columns = list(zip(*out)) or [[]] * len(_COLUMNS)
             yield pa.RecordBatch.from_arrays(

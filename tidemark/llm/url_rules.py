@@ -35,7 +35,9 @@ HOST_RULES = (
 )
 
 #: Addresses to block.  ``*`` stands for any characters, ``^`` for a character
-#: that ends a word, or an end of the address.
+#: that ends a word, or an end of the address.  A pattern that starts with
+#: ``||`` begins at a host or one of its parent domains, and one that starts with ``@@``
+#: is an exception, which lets an address pass whatever blocks it.
 BLOCKED = (
     "^gambling^", "^betting^", "^jackpot^", "^sex^", "^adserver^", "^popunder^",
     "^casino^", "^poker^", "^viagra^", "^porn^", "^xxx^", "^escort^", "^payday^loan*", "^torrent^download^",
@@ -45,7 +47,8 @@ BLOCKED = (
 
 def _compiled(pattern: str) -> re.Pattern:
     parts = {"*": ".*", "^": r"(?:^|$|[^a-z0-9%])"}
-    return re.compile("".join(parts.get(c) or re.escape(c) for c in pattern))
+    start = r"^[a-z0-9+.-]*://(?:[^/?#]*\.)?" if pattern.startswith("||") else ""
+    return re.compile(start + "".join(parts.get(c) or re.escape(c) for c in pattern.removeprefix("||")))
 
 
 def _whole_tokens(pattern: str) -> list[str]:
@@ -56,10 +59,10 @@ def _whole_tokens(pattern: str) -> list[str]:
 
 def _frequencies(urls: DataFrame, patterns: tuple[str, ...]) -> dict[str, int]:
     """In how many addresses each word of the patterns occurs (no more rows than the patterns have words)."""
-    asked = sorted({token for pattern in patterns for token in _whole_tokens(pattern)})
-    words = F.array_intersect(F.regexp_extract_all(F.lower("url"), F.lit("[a-z0-9]+"), F.lit(0)),
-                              F.array(*[F.lit(t) for t in asked]).cast("array<string>"))
-    counted = urls.select(F.explode(words).alias("token")).groupBy("token").count()
+    asked = sorted({token for pattern in patterns for token in _whole_tokens(pattern.removeprefix("@@"))})
+    known = urls.sparkSession.createDataFrame([(t,) for t in asked], "token string")
+    words = F.array_distinct(F.regexp_extract_all(F.lower("url"), F.lit("[a-z0-9]+"), F.lit(0)))
+    counted = urls.select(F.explode(words).alias("token")).join(F.broadcast(known), "token").groupBy("token").count()
     return {token: 0 for token in asked} | {row[0]: row[1] for row in counted.collect()}
 
 
@@ -67,16 +70,24 @@ class PatternIndex:
     """Patterns under their rarest word; those without a whole word are always tried."""
 
     def __init__(self, patterns: tuple[str, ...], frequencies: dict[str, int]):
-        self.always, self.by_token = [], {}
+        self.always, self.by_token, self.compiled = [], {}, {}
         for pattern in patterns:
-            tokens = _whole_tokens(pattern)
+            tokens = _whole_tokens(pattern.removeprefix("@@"))
             rarest = min(tokens, key=lambda t: (frequencies.get(t, 0), -len(t), t), default=None)
-            (self.always if rarest is None else self.by_token.setdefault(rarest, [])).append(_compiled(pattern))
+            (self.always if rarest is None else self.by_token.setdefault(rarest, [])).append(pattern)
 
-    def matches(self, url: str) -> bool:
+    def _fits(self, pattern: str, url: str) -> bool:
+        if pattern not in self.compiled:
+            self.compiled[pattern] = _compiled(pattern.removeprefix("@@"))
+        return self.compiled[pattern].search(url) is not None
+
+    def blocks(self, url: str) -> bool:
+        """Whether a pattern fits ``url`` and no exception does."""
         url = url.lower()
         tried = [*self.always, *(p for token in set(_TOKEN.findall(url)) for p in self.by_token.get(token, ()))]
-        return any(pattern.search(url) for pattern in tried)
+        exceptions = [p for p in tried if p.startswith("@@")]
+        return any(self._fits(p, url) for p in tried if not p.startswith("@@")) and not any(
+            self._fits(p, url) for p in exceptions)
 
 
 _UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -100,15 +111,19 @@ def best_rule(host: str, path: str, rules: dict[str, list[HostRule]]) -> HostRul
 
 
 def judged_urls(pages: DataFrame, rules: tuple[HostRule, ...] = HOST_RULES,
-                blocked: tuple[str, ...] = BLOCKED) -> DataFrame:
+                blocked: tuple[str, ...] | DataFrame = BLOCKED) -> DataFrame:
     """Per row of ``pages``: ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``.
 
     The longest host rule that fits decides.  Without one, ``rule`` is null
     and the address is blocked if it matches one of the ``blocked``
-    patterns.  A null address has an empty host and path and is allowed.
+    patterns.  These are given as texts in the form of ``BLOCKED``, or as a
+    table whose first column holds them; every task keeps the whole list, so it
+    should stay below a million.  A null address has an empty host and path and is allowed.
     Only ``page_id`` and ``url`` are read.
     """
     urls = pages.select(F.col("page_id").cast("long"), "url")
+    if isinstance(blocked, DataFrame):
+        blocked = tuple(sorted(row[0] for row in blocked.select(blocked.columns[0]).distinct().collect() if row[0]))
     frequencies = _frequencies(urls, blocked)
     by_host: dict[str, list[HostRule]] = {}
     for rule in rules:
@@ -121,7 +136,7 @@ def judged_urls(pages: DataFrame, rules: tuple[HostRule, ...] = HOST_RULES,
             for url in batch.column(1).to_pylist():
                 host, path = host_and_path(url)
                 rule = best_rule(host, path, by_host)
-                verdict = rule.verdict if rule else "block" if index.matches(url or "") else "allow"
+                verdict = rule.verdict if rule else "block" if index.blocks(url or "") else "allow"
                 out.append((host, path, rule and rule.name, verdict))
             columns = list(zip(*out)) or [[]] * 4
             yield pa.RecordBatch.from_arrays(
