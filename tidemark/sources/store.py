@@ -310,6 +310,7 @@ class Warehouse:
     def append_rows(self, name: str, rows: list[tuple]) -> None:
         """Append a few rows, in declared column order, as one small file and without a Spark job."""
         schema = STORED_SCHEMAS[name]
+        self.create(name)
         self._refuse_nulls(name, rows)
         self._take_over(name)
         Folder(self.spark, self.location(name)).put(f"rows-{unique_suffix()}.parquet", parquet_bytes(rows, schema))
@@ -321,6 +322,7 @@ class Warehouse:
         Every row lies in a file of its own, so writers of different rows
         never undo each other's work.
         """
+        self.create(name)
         self._refuse_nulls(name, [row])
         self._row_folder(name).put(_row_file(row[0]), parquet_bytes([row], STORED_SCHEMAS[name]))
         self._grown(name)
