@@ -97,6 +97,8 @@ def test_streamed_upsert_keeps_the_newest_quantity_in_any_order(spark, newest_fi
     for part in reversed(parts) if newest_first else parts:
         part.write.mode("append").parquet(f"{folder}/opr_sales.parquet")
         fact = jobs.stream_sales_upsert(spark, folder, run)
+    kept = jobs._warehouse(spark, "stream_sales_upsert", run).read(jobs.SALES_CHANGES)
+    assert kept.count() == kept.select("customerid", "productid").distinct().count()
     columns = ("customer_id", "product_id", "qty")
     assert_same_rows([tuple(r) for r in fact.select(*columns).collect()],
                      [tuple(r) for r in merge_sales(spark, given).select(*columns).collect()], "upsert")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tidemark.operators.activity import SPAN_START
-from tidemark.operators.increment import read_mark
+from tidemark.operators.increment import latest_per_key, read_mark
 from tidemark.plans.loading import merge_source
 from tidemark.schemas import DEFAULT_AS_OF, SALES, SOURCE_SALES_SCHEMA
 from tidemark.session import run_folder
@@ -58,8 +58,9 @@ def stream_sales_upsert(spark: SparkSession, folder: str, run: str | None = None
     and added to a table of changes.  At the end of the run the newest
     change per pair is upserted into the fact, in one rewrite.
 
-    All changes collected so far take part, so a late line never replaces a
-    newer quantity, however the stream was cut.  Returns the fact afterwards.
+    The newest changes of earlier runs take part, so a late line never
+    replaces a newer quantity, however the stream was cut.  The table of
+    changes keeps one line per pair from run to run.  Returns the fact afterwards.
     """
     wh = _warehouse(spark, "stream_sales_upsert", run)
     if not wh.exists(SALES.target):
@@ -68,6 +69,8 @@ def stream_sales_upsert(spark: SparkSession, folder: str, run: str | None = None
     sq.run_to_end(sq.start_foreach(
         sq.table_stream(spark, folder, "opr_sales"), sq.collect_changes(wh, SALES_CHANGES),
         f"{wh.root}/_checkpoint", "append"))
+    if run:
+        wh.replace(SALES_CHANGES, latest_per_key(wh.read(SALES_CHANGES), SALES.dedup_key))
     return merge_source(wh, SALES, wh.read(SALES_CHANGES))
 
 
