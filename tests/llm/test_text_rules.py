@@ -123,6 +123,17 @@ def test_copies_do_not_hide_a_revealing_word(spark):
     assert clean.where("text like '%zorvath%'").count() == 0
 
 
+def test_long_texts_are_cleaned_to_their_end(spark):
+    # Made-up addresses, more than fit one chunk of spans.
+    text = " ".join(f"né{k}@m.example x" for k in range(1000)) + " end"
+    docs = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
+    row = disclosure.personal_data(docs).where("doc_id = 1").first()
+    spans = ",".join(f"email:{m.start()}:{m.end()}" for m in re.finditer(PATTERNS["email"][0], text))
+    assert (row.n_email, row.spans) == (1000, spans)
+    assert {r.doc_id: r.text for r in disclosure.sanitised(docs).collect()} == {
+        1: re.sub(PATTERNS["email"][0], "[EMAIL]", text), 2: None, 3: ""}
+
+
 def test_sanitised_keeps_columns_and_finds_what_a_neighbour_hid(docs):
     clean = disclosure.sanitised(docs)
     assert clean.columns == docs.columns and clean.count() == docs.count()

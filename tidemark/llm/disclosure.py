@@ -12,6 +12,7 @@ corpus has no say in this, so a text's result doesn't change as others are added
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -45,18 +46,48 @@ class Disclosure:
     remove: float = 0.4
 
 
+#: Results that are gathered in one array before it joins the others.
+_CHUNK = 256
+
+
+def _collected(n: Column, kind: str, step: Callable[[Column, Column, Column], tuple[Column, Column, Column]],
+               view: Callable[[Column, Column], Column] = lambda at, last: F.lit(0)) -> Column:
+    """An array of type ``kind`` with what ``step`` finds at 0 to ``n`` - 1; ``n`` is at least 1.
+
+    ``step`` takes the place reached in the text, the index, and the chunk's
+    ``view``.  It returns the new place, whether there is a result, and the
+    result.  An array that grows is copied each time, so results are
+    gathered in chunks, and the work stays in proportion to the text.
+    """
+    def chunk(acc: Column, k: Column) -> Column:
+        last = F.least(k * _CHUNK + _CHUNK, n) - 1
+
+        def one(own: Column, at: Column, seen: Column) -> Column:
+            reached, there, result = step(own["at"], at, seen)
+            return F.struct(reached.alias("at"), F.when(
+                there, F.concat(own["out"], F.array(result))).otherwise(own["out"]).alias("out"))
+
+        part = let(view(acc["at"], last), lambda seen: F.aggregate(
+            F.sequence(k * _CHUNK, last), F.struct(acc["at"].alias("at"), F.expr(f"cast(array() as {kind})").alias("out")),
+            lambda own, at: one(own, at, seen)))
+        return let(part, lambda p: F.struct(p["at"].alias("at"), F.concat(acc["out"], F.array(p["out"])).alias("out")))
+
+    zero = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as array<{kind}>)").alias("out"))
+    chunks = F.sequence(F.lit(0), F.floor((n - 1) / _CHUNK).cast("int"))
+    return F.aggregate(chunks, zero, chunk, lambda acc: F.flatten(acc["out"]))
+
+
 def _found(text: Column, pattern: str, valid) -> Column:
     """Spans of the pattern's matches that pass ``valid``: start, end and value."""
-    nothing = F.expr("cast(array() as array<struct<start:int,end:int,value:string>>)")
+    kind = "array<struct<start:int,end:int,value:string>>"
+    nothing = F.expr(f"cast(array() as {kind})")
 
     def walk(gaps: Column, hits: Column) -> Column:
-        def step(acc: Column, at: Column) -> Column:
-            value, start = F.get(hits, at), acc["at"] + F.char_length(F.get(gaps, at))
-            span = F.struct(start.alias("start"), (start + F.char_length(value)).alias("end"), value.alias("value"))
-            return F.struct(span["end"].alias("at"), F.when(
-                valid(value), F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"]).alias("spans"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(hits) - 1), F.struct(
-            F.lit(0).alias("at"), nothing.alias("spans")), step, lambda acc: acc["spans"])
+        def step(reached: Column, at: Column, _: Column) -> tuple[Column, Column, Column]:
+            value, start = F.get(hits, at), reached + F.char_length(F.get(gaps, at))
+            end = start + F.char_length(value)
+            return end, valid(value), F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
+        return _collected(F.size(hits), kind, step)
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda hits: F.when(
         F.size(hits) == 0, nothing).otherwise(let(F.split(text, pattern), lambda gaps: walk(gaps, hits))))
@@ -116,7 +147,7 @@ def _words(text: Column) -> Column:
 
 
 def _revealing(traces: DataFrame, docs: DataFrame, rule: Disclosure, scratch: Scratch) -> DataFrame:
-    """Words that reveal an entity of their text: ``text_hash``, and ``kinds`` by word.
+    """Words that reveal an entity of their text: ``text_hash``, ``term`` and ``kind``.
 
     All counts are of distinct texts, so copies neither make nor hide evidence.
     """
@@ -130,18 +161,31 @@ def _revealing(traces: DataFrame, docs: DataFrame, rule: Disclosure, scratch: Sc
     def hidden(n_both: Column) -> Column:
         return F.log2((F.col("n_term") + rule.prior) / n_both)
 
+    def common(n: str) -> Column:
+        """In enough texts to reveal, or be revealed, at all."""
+        return F.log2((F.col(n) + rule.prior) / F.col(n)) <= rule.generalise
+
     # Pairs that stay above the threshold even if they always occur together are left out early.
     together = scratch.keep(
-        holding.select("text_hash", F.explode(_words(F.col("held"))).alias("term")).join(words, "term")
-        .join(near.join(entities, "entity"), "text_hash")
+        holding.select("text_hash", F.explode(_words(F.col("held"))).alias("term")).join(words.where(common("n_term")), "term")
+        .join(near.join(entities.where(common("n_entity")), "entity"), "text_hash")
         .where(hidden(F.least("n_term", "n_entity")) <= rule.generalise), "together")
     told = together.groupBy("entity", "term", "n_term").agg(F.count(F.lit(1)).alias("n_both")) \
         .withColumn("hidden", hidden(F.col("n_both"))).where(F.col("hidden") <= rule.generalise) \
         .select("entity", "term", F.when(F.col("hidden") <= rule.remove, F.lit(len(KINDS) + 1))
                 .otherwise(F.lit(len(KINDS))).alias("kind"))
     return together.select("text_hash", "entity", "term").join(told, ["entity", "term"]) \
-        .groupBy("text_hash", "term").agg(F.max("kind").alias("kind")) \
-        .groupBy("text_hash").agg(F.map_from_entries(F.collect_list(F.struct("term", "kind"))).alias("kinds"))
+        .groupBy("text_hash", "term").agg(F.max("kind").alias("kind"))
+
+
+def _apart(spans: Column) -> Column:
+    """Sorted ``spans`` without the words that overlap a pattern's match."""
+    def step(reached: Column, at: Column, _: Column) -> tuple[Column, Column, Column]:
+        span, word = F.get(spans, at), F.get(spans, at)["kind"] >= len(KINDS)
+        # Words don't overlap each other, so only the next span can begin inside one.
+        hit = (span["start"] < reached) | F.coalesce(F.get(spans, at + 1)["start"] < span["end"], F.lit(False))
+        return F.when(word, reached).otherwise(F.greatest(reached, span["end"])), ~(word & hit), span
+    return _collected(F.size(spans), "array<struct<start:int,kind:int,end:int>>", step)
 
 
 def located(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
@@ -157,14 +201,14 @@ def located(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
     traces = scratch.keep(
         docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text, personal_spans(text).alias("spans"))
         .select(*_KEY, "spans", F.when(F.size("spans") > 0, text).alias("held")), "traces")
-    terms = _revealing(traces, docs, rule, scratch)
     own = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
-    words = F.transform(
-        _found(F.col("held"), _WORD, lambda v: F.map_contains_key("kinds", F.lower(v))), lambda s: F.struct(
-            s["start"].alias("start"), F.element_at("kinds", F.lower(s["value"])).alias("kind"), s["end"].alias("end")))
-    more = F.filter(words, lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    return traces.join(terms, "text_hash", "left").select(*_KEY, F.when(
-        F.col("kinds").isNull(), own).otherwise(F.sort_array(F.concat(own, more))).alias("spans"))
+    words = traces.where("held is not null").dropDuplicates(["text_hash"]).select(
+        "text_hash", F.explode(_found(F.col("held"), _WORD, lambda v: F.lit(True))).alias("word")) \
+        .withColumn("term", F.lower("word.value")) \
+        .join(_revealing(traces, docs, rule, scratch), ["text_hash", "term"]) \
+        .groupBy("text_hash").agg(F.collect_list(F.struct("word.start", "kind", "word.end")).alias("words"))
+    return traces.join(words, "text_hash", "left").select(*_KEY, F.when(F.col("words").isNull(), own).otherwise(
+        let(F.sort_array(F.concat(own, "words")), _apart)).alias("spans"))
 
 
 def personal_data(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
@@ -192,23 +236,32 @@ def _cleaned(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by its kind's mark; overlapping spans become one."""
     marks = F.array(*[F.lit(m) for m in ("[EMAIL]", "[IP]", "[CARD]", "[PHONE]", "[TERM]", "")])
 
-    def step(acc: Column, s: Column) -> Column:
-        piece = F.concat(F.substr(text, acc["at"] + 1, s["start"] - acc["at"]), F.get(marks, s["kind"]))
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.when(
-            s["start"] >= acc["at"], F.concat(acc["out"], F.array(piece))).otherwise(acc["out"]).alias("out"))
+    def step(reached: Column, at: Column, seen: Column) -> tuple[Column, Column, Column]:
+        span = F.get(spans, at)
+        gap = F.substr(seen["text"], reached - seen["at"] + 1, span["start"] - reached)
+        return F.greatest(reached, span["end"]), span["start"] >= reached, F.concat(gap, F.get(marks, span["kind"]))
 
-    zero = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("out"))
-    return F.aggregate(spans, zero, step, lambda acc: F.concat(
-        F.array_join(acc["out"], ""), F.substr(text, acc["at"] + 1)))
+    def view(reached: Column, last: Column) -> Column:
+        """The part of the text that a chunk of spans needs."""
+        return F.struct(reached.alias("at"), F.substr(
+            text, reached + 1, F.greatest(F.lit(0), F.get(spans, last)["start"] - reached)).alias("text"))
+
+    ends = F.array_max(F.transform(spans, lambda s: s["end"]))
+    return F.when(F.size(spans) == 0, text).otherwise(F.concat(
+        F.array_join(_collected(F.size(spans), "array<string>", step, view), ""), F.substr(text, ends + 1)))
 
 
 def sanitised(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
-    """``docs`` with personal data and revealing words taken out of ``text``; other columns stay."""
+    """``docs`` with personal data and revealing words taken out of ``text``; other columns stay.
+
+    Null and empty texts stay as they are, and repeated rows are each cleaned.
+    """
     spans = located(docs, rule).where(F.size("spans") > 0).groupBy(*_KEY).agg(F.any_value("spans").alias("_spans")) \
         .withColumnsRenamed({"doc_id": "_of", "text_hash": "_of_hash"})
     same = docs["doc_id"].eqNullSafe(spans["_of"]) & (F.xxhash64(docs["text"]) == spans["_of_hash"])
     # A match that failed beside another one can be a good one once that is gone.
-    again = let(_cleaned(docs["text"], spans["_spans"]), lambda once: _cleaned(once, personal_spans(once)))
+    again = let(_cleaned(docs["text"], spans["_spans"]), lambda once: let(
+        personal_spans(once), lambda found: _cleaned(once, found)))
     text = F.when(spans["_spans"].isNull(), docs["text"]).otherwise(again)
     return docs.join(spans, same, "left").select(
         *[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
