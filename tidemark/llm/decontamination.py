@@ -141,7 +141,10 @@ def _search(docs: DataFrame, items: list[tuple[int, str]], rate: float) -> DataF
 
 
 def uncontaminated(docs: DataFrame, benchmark: DataFrame, rate: float = ERROR_RATE) -> DataFrame:
-    """The rows of ``docs`` in which no test item was found, with their columns unchanged."""
+    """The rows of ``docs`` in which no test item was found, with their columns unchanged.
+
+    Rows with a null or blank text stay, and repeated rows share their fate.
+    """
     leaked = _leaks(docs, benchmark, rate).select(
         F.col("doc_id").alias("_leaked"), F.col("text_hash").alias("_leaked_hash")).distinct()
     same = docs["doc_id"].eqNullSafe(leaked["_leaked"]) & (F.xxhash64(docs["text"]) == leaked["_leaked_hash"])

@@ -156,13 +156,19 @@ def ablations(kept_ledger: DataFrame, policies: tuple[Policy, ...] = (BASE, STRI
 
 
 def judged_documents(docs: DataFrame) -> DataFrame:
-    """The ledger with the verdicts of the base and the strict policy as ``base_failed`` and ``kept``."""
+    """The ledger with the verdicts of the base and the strict policy as ``base_failed`` and ``kept``.
+
+    A null text counts as empty, and repeated rows are each judged.
+    """
     return ledger(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~passes(BASE)).alias("base_failed"), passes(STRICT).alias("kept"), "failures")
 
 
 def good_documents(docs: DataFrame, policy: Policy = STRICT) -> DataFrame:
-    """The rows of ``docs`` that ``policy`` keeps, with their columns unchanged."""
+    """The rows of ``docs`` that ``policy`` keeps, with their columns unchanged.
+
+    A null text counts as empty, and repeated rows share their fate.
+    """
     bits = let(measurements(F.col("text")), failures)
     return docs.where(bits.bitwiseAND(F.lit(policy.mask(RULES))) == 0)
