@@ -205,3 +205,23 @@ def test_one_customer_with_all_products_is_paired_in_parts(spark, monkeypatch):
                 expected.append((a, b, both, buyers[a], buyers[b], both * len(baskets) / (buyers[a] * buyers[b])))
     got = purchases.products_bought_together(frame(spark, "opr_sales", rows), min_customers=2)
     assert_same_rows(got.collect(), expected)
+
+
+def test_greatest_buyers_count_for_pairs_without_making_them(spark, monkeypatch):
+    # Customers 0 and 1 buy all 80 products, the others two or three neighbouring ones.
+    baskets = {c: set(range(80)) for c in (0, 1)}
+    baskets |= {c: {c % 40 * 2, c % 40 * 2 + 1} | ({7} if c % 3 else set()) for c in range(2, 242)}
+    rows = [(c, p, 1, AS_OF) for c, basket in baskets.items() for p in sorted(basket)]
+    buyers = {p: sum(p in b for b in baskets.values()) for p in range(80)}
+    expected = []
+    for a in range(80):
+        for b in range(a + 1, 80):
+            both = sum(a in k and b in k for k in baskets.values())
+            if both >= 6:
+                expected.append((a, b, both, buyers[a], buyers[b], both * len(baskets) / (buyers[a] * buyers[b])))
+    made = []
+    make = purchases.made_pairs
+    monkeypatch.setattr(purchases, "made_pairs", lambda b: made.append(make(b)) or made[-1])
+    got = purchases.products_bought_together(frame(spark, "opr_sales", rows), min_customers=6)
+    assert_same_rows(got.collect(), expected)
+    assert made[0].count() <= sum(len(b) * (len(b) - 1) // 2 for c, b in baskets.items() if c > 1)

@@ -18,16 +18,44 @@ from tidemark.schemas import DEFAULT_AS_OF
 #: Most products of one customer that are paired with his others in a single task.
 PAIRED_AT_ONCE = 512
 
+#: Customers that must make a pair before the greatest buyers of its products are compared.
+MADE_AT_LEAST = 4
+
+
+def made_pairs(baskets: DataFrame) -> DataFrame:
+    """Each customer's pairs ``product_a`` and ``product_b`` that at most one product sets the customer ``aside`` for.
+
+    ``baskets`` has one row per ``customerid`` and ``productid``, with the
+    customer's number of ``products``.  These are dealt to parts of about
+    ``PAIRED_AT_ONCE``, and each part is a join key of its own.  So the pairs
+    of one customer are made in many tasks.
+    """
+    making = F.count(F.when(~F.col("aside"), 1)).over(Window.partitionBy("customerid"))
+    parts = baskets.withColumn("making", making).where("making > 0") \
+        .withColumn("parts", F.ceil(F.col("products") / PAIRED_AT_ONCE))
+    left = parts.where(~F.col("aside")).select(
+        "customerid", F.col("productid").alias("one"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"))
+    right = parts.select("customerid", F.col("productid").alias("two"), "aside",
+                         F.pmod(F.xxhash64("productid"), F.col("parts")).alias("part"))
+    return (left.join(right, ["customerid", "part"])
+            .where((F.col("one") < F.col("two")) | (F.col("aside") & (F.col("one") != F.col("two"))))
+            .select(F.least("one", "two").alias("product_a"), F.greatest("one", "two").alias("product_b")))
+
 
 def products_bought_together(sales: DataFrame, min_customers: int = 20) -> DataFrame:
     """Pairs of products that at least ``min_customers`` customers have both bought, with their lift.
 
     A lift of 2 means that twice as many customers bought both as if the
     products were independent.  Products with too few buyers can't be in any
-    pair and go first.  A customer with very many products is then split: the
-    products are dealt to parts of about ``PAIRED_AT_ONCE``, each part meets
-    the whole list under a join key of its own, and so the pairs of one
-    customer are made in many tasks.
+    pair and go first.
+
+    Pairs are made from each customer's products, so customers with very many
+    would make almost all of them.  Every product therefore sets aside its
+    greatest buyers, those with the most products, ``MADE_AT_LEAST`` fewer
+    than a pair needs.  So every pair of the result is still made by that many
+    others, which leaves few to look at.  For these, the buyers that both
+    products have set aside are compared as short lists.
     """
     bought = (sales.where(all_present(("customerid", "productid")) & (F.col("qty") > 0))
               .select("customerid", "productid").distinct())
@@ -35,18 +63,20 @@ def products_bought_together(sales: DataFrame, min_customers: int = 20) -> DataF
               .where(F.col("buyers") >= min_customers))
     everyone = sales.where(all_present(("customerid", "productid")) & (F.col("qty") > 0)) \
         .agg(F.count_distinct("customerid"))
-    parts = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("customerid")) / PAIRED_AT_ONCE)
-    baskets = bought.join(buyers.select("productid"), "productid", "left_semi").withColumn("parts", parts)
-    left = baskets.select("customerid", F.col("productid").alias("product_a"),
-                          F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"))
-    right = baskets.select("customerid", F.col("productid").alias("product_b"),
-                           F.pmod(F.xxhash64("productid"), F.col("parts")).alias("part"))
-    both = (left.join(right, ["customerid", "part"]).where(F.col("product_a") < F.col("product_b"))
-            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("customers_both"))
-            .where(F.col("customers_both") >= min_customers))
+    set_aside = max(0, min_customers - MADE_AT_LEAST)
+    greatest_first = Window.partitionBy("productid").orderBy(F.col("products").desc(), "customerid")
+    baskets = (bought.join(buyers.select("productid"), "productid", "left_semi")
+               .withColumn("products", F.count(F.lit(1)).over(Window.partitionBy("customerid")))
+               .withColumn("aside", F.row_number().over(greatest_first) <= set_aside))
+    aside = baskets.where("aside").groupBy("productid").agg(F.collect_list("customerid").alias("aside"))
+    both = made_pairs(baskets).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("made")) \
+        .where(F.col("made") >= min_customers - set_aside)
     for side in ("a", "b"):
-        both = both.join(buyers.select(F.col("productid").alias(f"product_{side}"),
-                                       F.col("buyers").alias(f"customers_{side}")), f"product_{side}")
+        both = both.join(buyers.join(aside, "productid", "left").select(
+            F.col("productid").alias(f"product_{side}"), F.col("buyers").alias(f"customers_{side}"),
+            F.coalesce("aside", F.array().cast("array<bigint>")).alias(f"aside_{side}")), f"product_{side}")
+    both = both.withColumn("customers_both", F.col("made") + F.size(F.array_intersect("aside_a", "aside_b"))) \
+        .where(F.col("customers_both") >= min_customers)
     lift = (F.col("customers_both").cast("double") * everyone.scalar()
             / (F.col("customers_a").cast("double") * F.col("customers_b")))
     return both.select("product_a", "product_b", "customers_both", "customers_a", "customers_b", lift.alias("lift"))
