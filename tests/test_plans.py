@@ -7,7 +7,7 @@ import io
 from datetime import date
 
 from tests.conftest import data_folder
-from tidemark.operators import reports
+from tidemark.operators import activity, reports
 from tidemark.operators.increment import extract, stage
 from tidemark.operators.merge import upsert
 from tidemark.plans import log_jobs, quality_jobs, report_jobs
@@ -100,3 +100,11 @@ def test_no_cross_products_or_python_in_any_read_only_job(spark):
             plan = plan_text(job(spark, folder), "simple")
             for node in ("CartesianProduct", "BroadcastNestedLoopJoin") + PYTHON_NODES:
                 assert node not in plan, (name, node)
+
+
+def test_purchase_spans_sum_a_bounded_number_of_sales_lines_per_task(spark, monkeypatch):
+    monkeypatch.setattr(activity, "ROWS_AT_ONCE", 1000)
+    sales = SourceFolder(spark, data_folder("sf0.01"))["opr_sales"]
+    plan = plan_text(activity.customer_purchase_span(sales), "simple")
+    dealt = plan.index(f", {1 + sales.count() // 1000}), REPARTITION_BY_NUM")
+    assert "HashAggregate" not in plan[dealt:], "nothing is summed before the rows are dealt to tasks"

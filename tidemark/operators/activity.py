@@ -18,6 +18,9 @@ from tidemark.schemas import DEFAULT_AS_OF
 # First day of the reporting span of the daily series.
 SPAN_START = date(2025, 9, 1)
 
+#: Sales lines that one task sums per customer and day.
+ROWS_AT_ONCE = 500_000
+
 
 def daily_source_qty(sales: DataFrame) -> DataFrame:
     """Rows and summed qty per date of the raw source (null dates left out)."""
@@ -95,10 +98,17 @@ GROUP BY ROLLUP (month, country)
 
 
 def customer_purchase_span(sales: DataFrame) -> DataFrame:
-    """First and last sale, active days, rows and qty per source customer."""
+    """First and last sale, active days, rows and qty per source customer.
+
+    Most customers buy once a day at most, so summing each file's rows per
+    customer and day would hold almost all of them in memory and save little.
+    The rows are first dealt by customer and day, to as many tasks as keep
+    ``ROWS_AT_ONCE`` each.
+    """
     rows = sales.where(F.col("customerid").isNotNull() & F.col("updated_at").isNotNull())
-    per_day = rows.groupBy("customerid", "updated_at").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("qty").alias("q"))
+    per_day = (rows.select("customerid", "updated_at", "qty")
+               .repartition(1 + sales.count() // ROWS_AT_ONCE, "customerid", "updated_at")
+               .groupBy("customerid", "updated_at").agg(F.count(F.lit(1)).alias("n"), F.sum("qty").alias("q")))
     return per_day.groupBy("customerid").agg(
         F.min("updated_at").alias("first_date"), F.max("updated_at").alias("last_date"),
         F.count(F.lit(1)).alias("active_days"), F.sum("n").alias("rows"),
