@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 
 from tidemark.llm import decontamination, jaccard, packing, repeats, token_counts
+from tidemark.llm.storage import Scratch
 
 
 def _edited(words: list[str], edits: int, vocabulary: list[str], rng: random.Random) -> list[str]:
@@ -217,3 +218,21 @@ def test_common_words_count_as_the_model_splits_them(spark):
     docs = spark.createDataFrame([(k, " ".join(words[k:] + words[:k])) for k in range(len(words))], "doc_id long, text string")
     for row in token_counts.token_counts(docs, token_counts.estimated_vocabulary(docs, path)).collect():
         assert row.n_tokens == len(model.encode(" ".join(words)))
+
+
+def test_a_large_group_travels_once_to_its_many_small_partners(spark):
+    kept = {}
+
+    class Kept(Scratch):
+        def keep(self, df, name):
+            kept[name] = super().keep(df, name)
+            return kept[name]
+
+    # Group 101 holds shingles 0 to 99, each further group 5 fewer than the one before it.
+    sets = [(k, np.arange(5 * (k - 1), 100, dtype=np.uint64).tobytes()) for k in range(1, 20)]
+    groups = spark.createDataFrame([(k, k + 100) for k, _ in sets], "member long, group long")
+    pairs = spark.createDataFrame([(101, k + 100) for k, _ in sets[1:]], "one long, two long")
+    found = jaccard._compared(spark.createDataFrame(sets, "member long, shingles binary"), groups, pairs, 80,
+                              Kept(spark, "test"))
+    assert {tuple(r) for r in found.where("a <> b").collect()} == {(2, 1), (3, 1), (4, 1), (5, 1)}
+    assert kept["sides"].where("group = 101").count() == 1

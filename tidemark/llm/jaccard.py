@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
+from tidemark.llm.folding import blocks
 from tidemark.llm.storage import Scratch
 from tidemark.llm.textblocks import mixed, shingle_sets, text_blocks
 
@@ -37,6 +38,8 @@ BAND_STEPS = 2
 #: A group holds about so many members at most, and so many shingles in all.
 GROUP_MEMBERS = 512
 GROUP_SHINGLES = 1_000_000
+#: Bytes of smaller groups that are compared with a larger one in one task.
+GUEST_BYTES = 4 << 20
 
 
 def _bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,13 +122,14 @@ def segment_hashes(texts: np.ndarray, hashes: np.ndarray, sizes: np.ndarray,
 def _segments(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Segments of every class: ``meet``, ``key``, ``segment`` if another class has it for certain, and ``need``.
 
-    Where a batch holds a segment in several classes, these are certain, and
-    only the outermost two go on to meet other batches under ``meet``.  So a
-    segment of very many documents costs each batch two rows there.
+    Where a block of texts holds a segment in several classes, these are
+    certain, and only the outermost two go on to meet other blocks under
+    ``meet``.  So a segment of very many documents costs each block two rows
+    there.  A text has hundreds of segments, so blocks are small.
     """
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in blocks(whole, 0)):
             parts = []
             for _, offsets, data in text_blocks(batch.column(0)):
                 texts, hashes = shingle_sets(offsets, data, width)
@@ -182,7 +186,8 @@ def _united(table: pa.Table) -> pa.Table:
     sets = [np.frombuffer(found[member], np.uint64) for member in sorted(found)]
     union, places = np.unique(np.concatenate(sets), return_inverse=True)
     return pa.table({
-        "group": table.column("group")[:1], "members": [np.array(sorted(found), np.int64).tobytes()],
+        "group": table.column("group")[:1], "bytes": [union.nbytes + 4 * len(places)],
+        "members": [np.array(sorted(found), np.int64).tobytes()],
         "sizes": [np.array([len(s) for s in sets], np.int64).tobytes()], "union": [union.tobytes()],
         "steps": [np.diff(places.astype(np.int32), prepend=np.int32(0)).tobytes()]})
 
@@ -237,19 +242,28 @@ def _roots(links: np.ndarray) -> np.ndarray:
 
 
 def _compare(percent: int):
+    """Links within a group, or between a group and each of its guests."""
+
     def compare(table: pa.Table) -> pa.Table:
-        groups = [Group.read(row) for row in table.to_pylist()]
-        members = np.concatenate([g.members for g in groups])
-        n, cut = len(members), len(groups[0].members)
-        links = np.zeros((n, n), bool)
-        if len(groups) == 1:
-            links[:] = group_links(groups[0], groups[0], percent)
+        rows = table.to_pylist()
+        host = Group.read(next(row for row in rows if row["group"] == row["host"]))
+        found = []
+        if rows[0]["share"] < 0:
+            links = group_links(host, host, percent)
             np.fill_diagonal(links, False)
-        else:
-            links[:cut, cut:] = group_links(*groups, percent)
-            links[cut:, :cut] = links[:cut, cut:].T
-        at = np.flatnonzero(links.any(axis=1))
-        return pa.table({"a": members[at], "b": members[_roots(links)[at]]})
+            found.append((host.members, links))
+        for row in rows:
+            if row["group"] != row["host"]:
+                guest, cut = Group.read(row), len(host.members)
+                links = np.zeros((cut + len(guest.members),) * 2, bool)
+                links[:cut, cut:] = group_links(host, guest, percent)
+                links[cut:, :cut] = links[:cut, cut:].T
+                found.append((np.concatenate([host.members, guest.members]), links))
+        ends = [(members[at], members[_roots(links)[at]])
+                for members, links in found for at in [np.flatnonzero(links.any(axis=1))] if len(at)]
+        none = np.zeros(0, np.int64)
+        return pa.table({"a": np.concatenate([none, *[a for a, _ in ends]]),
+                         "b": np.concatenate([none, *[b for _, b in ends]])})
     return compare
 
 
@@ -271,15 +285,30 @@ def _with_itself(groups: DataFrame) -> DataFrame:
 
 
 def _compared(sets: DataFrame, groups: DataFrame, pairs: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """Links ``a`` and ``b`` that connect the similar members of each pair of groups."""
-    sides = scratch.keep(pairs.select(
-        "one", "two", F.explode(F.array_distinct(F.array("one", "two"))).alias("group")), "sides")
-    wanted = groups.join(sides.select("group").distinct(), "group", "left_semi").select("member", "group")
+    """Links ``a`` and ``b`` that connect the similar members of each pair of groups.
+
+    The smaller group of a pair is the guest of the larger one.  A large group
+    with very many partners therefore travels once for every ``GUEST_BYTES``
+    of them, and not with each.
+    """
+    pairs = scratch.keep(pairs, "pairs")
+    wanted = groups.join(pairs.select(F.explode(F.array("one", "two")).alias("group")).distinct(), "group", "left_semi") \
+        .select("member", "group")
     unions = scratch.keep(
         sets.join(wanted, "member").select("group", "member", "shingles").groupBy("group").applyInArrow(
-            _united, "group long, members binary, sizes binary, union binary, steps binary"), "unions")
+            _united, "group long, members binary, sizes binary, union binary, steps binary, bytes long"), "unions")
+    sized = pairs.where("one <> two")
+    for side in ("one", "two"):
+        sized = sized.join(unions.select(F.col("group").alias(side), F.struct("bytes", F.col("group").alias("id")).alias(f"{side}_size")), side)
+    sized = sized.select(F.greatest("one_size", "two_size").alias("large"), F.least("one_size", "two_size").alias("small")) \
+        .select(F.col("large.id").alias("host"), F.col("small.id").alias("guest"), F.col("small.bytes").alias("bytes"))
+    shares = sized.groupBy("host").agg(F.ceil(F.sum("bytes") / GUEST_BYTES).alias("shares"))
+    dealt = sized.join(shares, "host").select("host", "guest", F.pmod(F.xxhash64("guest"), "shares").alias("share"))
+    alone = pairs.where("one = two").select(F.col("one").alias("host"), F.col("one").alias("guest"), F.lit(-1).cast("long").alias("share"))
+    sides = scratch.keep(
+        dealt.unionByName(alone).select("host", "share", F.explode(F.array("host", "guest")).alias("group")).distinct(), "sides")
     return scratch.keep(
-        unions.join(sides, "group").groupBy("one", "two").applyInArrow(_compare(percent), "a long, b long"), "found")
+        unions.join(sides, "group").groupBy("host", "share").applyInArrow(_compare(percent), "a long, b long"), "found")
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
