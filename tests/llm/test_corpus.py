@@ -114,6 +114,25 @@ def test_a_crowded_passage_leaves_one_open_row_per_string():
     assert [(r["doc"], r["at"], r["n"]) for r in rows if r["settled"]] == [(k, 3, 51) for k in range(1, 500)]
 
 
+def test_the_ends_of_a_crowded_passage_leave_few_strings_to_compare(spark, monkeypatch):
+    kept = {}
+    keep = Scratch.keep
+
+    def counted(self, df, name):
+        table = keep(self, df, name)
+        kept[name] = table.count()
+        return table
+
+    monkeypatch.setattr(Scratch, "keep", counted)
+    rng = random.Random(7)
+    passage, *others = ["".join(rng.choices("abcdefgh ", k=300)) for _ in range(401)]
+    texts = [(k, text[:150] + passage + text[150:]) for k, text in enumerate(others)]
+    found = repeats.without_repeats(spark.createDataFrame(texts, "doc_id long, text string").repartition(4), 50).collect()
+    assert all(r.n_removed >= 300 if r.doc_id else r.n_removed == 0 for r in found)
+    # Each document has two ends of the passage, and each end leaves one part of at most 13 strings.
+    assert 0 < kept["strings"] <= 2 * 13 * len(texts)
+
+
 def test_longest_previous_factors_of_a_word():
     text = "abracadabra"
     order = sorted(range(len(text)), key=lambda k: text[k:])

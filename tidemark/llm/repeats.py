@@ -15,10 +15,15 @@ strings are dealt out by content first:
 2. Units are brought together by the content at their place.  A unit that
    equals an earlier one is repeated as a whole.  Places with different
    units stay open.
-3. Open units are sorted into small suffix arrays, whose longest previous
+3. Open units are cut into parts of at most ``PART`` strings, which share far
+   more content than the place alone.  Parts are compared like units.  Most
+   then stand alone or repeat as a whole.  Where a passage begins or ends,
+   about one part of each document stays open.
+4. Open parts are sorted into small suffix arrays, whose longest previous
    factors settle each string.
-4. A place with very many different units would fill one array.  Its strings
-   are compared one by one instead, by two hashes and without their bytes.
+5. Very many different parts with the same shared content would fill one
+   array.  Their few strings are compared one by one instead, by two hashes
+   and without their bytes.
 """
 
 from __future__ import annotations
@@ -28,6 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,9 +43,11 @@ from tidemark.llm.textblocks import mixed, prefix_hashes, span_hashes, text_bloc
 
 LENGTH = 100
 ANCHOR = 24
-#: Units that share a suffix array.
-UNITS_PER_ARRAY = 4000
-#: From so many different units at one place on, their strings are compared one by one.
+#: Most strings in a part of a unit.
+PART = 13
+#: Parts that share a suffix array.
+PARTS_PER_ARRAY = 4000
+#: From so many different parts with the same shared content on, their strings are compared one by one.
 CROWDED = 2000
 
 _PLACE = np.uint64((1 << 28) - 1)
@@ -77,6 +85,24 @@ def _units(offsets: np.ndarray, data: np.ndarray) -> dict[str, np.ndarray]:
 _UNIT = "anchor long, unit long, doc long, digest long, at int, n int, settled boolean"
 
 
+def _marked(anchor: np.ndarray, unit: np.ndarray, doc: np.ndarray, digest: np.ndarray,
+            at: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """Units as rows, sorted; all but the first of equal ones are settled."""
+    order = np.lexsort([at, digest, doc, unit, anchor])
+    anchor, unit, doc, digest, at, n = (c[order] for c in (anchor, unit, doc, digest, at, n))
+    later = np.zeros(len(order), bool)
+    same = (anchor[1:] == anchor[:-1]) & (unit[1:] == unit[:-1])
+    twin = (doc[1:] == doc[:-1]) & (digest[1:] == digest[:-1]) & (at[1:] == at[:-1])
+    later[1:] = same & ~twin
+    for k in np.flatnonzero(same & twin) + 1:  # a repeated row has the fate of the row before it
+        later[k] = later[k - 1]
+    spread = mixed(doc.view(np.uint64) + at.astype(np.uint64)).view(np.int64)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.where(later, spread, anchor)), pa.array(unit), pa.array(doc), pa.array(digest),
+         pa.array(at.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(later)],
+        ["anchor", "unit", "doc", "digest", "at", "n", "settled"])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All units of each batch; those that repeat within the batch are settled at once.
 
@@ -92,20 +118,43 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if all_ is None or not len(all_["at"]):
             continue
         doc, digest = batch.column(0).to_numpy()[all_["text"]], batch.column(1).to_numpy()[all_["text"]]
-        order = np.lexsort([all_["at"], digest, doc, all_["unit"], all_["anchor"]])
-        anchor, unit, doc, digest, at, n = (c[order] for c in (
-            all_["anchor"], all_["unit"], doc, digest, all_["at"], all_["n"]))
-        later = np.zeros(len(order), bool)
-        same = (anchor[1:] == anchor[:-1]) & (unit[1:] == unit[:-1])
-        twin = (doc[1:] == doc[:-1]) & (digest[1:] == digest[:-1]) & (at[1:] == at[:-1])
-        later[1:] = same & ~twin
-        for k in np.flatnonzero(same & twin) + 1:  # a repeated row has the fate of the row before it
-            later[k] = later[k - 1]
-        spread = mixed(doc.view(np.uint64) + at.astype(np.uint64)).view(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.where(later, spread, anchor)), pa.array(unit), pa.array(doc), pa.array(digest),
-             pa.array(at.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(later)],
-            ["anchor", "unit", "doc", "digest", "at", "n", "settled"])
+        yield _marked(all_["anchor"], all_["unit"], doc, digest, all_["at"], all_["n"])
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Open units cut into parts by how far before the place their strings start.
+
+    Equal strings start equally far before it, so they fall into equal parts.
+    A part's ``anchor`` is the content that all strings of such a part share.
+    """
+    for batch in batches:
+        for block in blocks(batch, 2):
+            texts, units = block.column(2).to_pylist(), block.column(3)
+            row = pc.list_parent_indices(units).to_numpy()
+            at, n = (pc.struct_field(units.flatten(), c).to_numpy().astype(np.int64) for c in ("at", "n"))
+            if not len(row):
+                continue
+            sizes = np.array([len(t) for t in texts])
+            offsets = np.cumsum(sizes) - sizes
+            data = np.frombuffer(b"".join(texts), np.uint8)
+            sums = prefix_hashes(data)
+            grams = np.arange(len(data) - ANCHOR + 1)
+            hashes = mixed(span_hashes(sums, grams, grams + ANCHOR)) & ~_PLACE
+            # The place is the least of the grams that all strings of the unit hold.
+            place = np.array([first + int(hashes[first:last].argmin()) for first, last in zip(
+                (offsets[row] + at + n - 1).tolist(), (offsets[row] + at + LENGTH - ANCHOR + 1).tolist())])
+            most = place - offsets[row] - at  # bytes between the first string's start and the place
+            least = most - n + 1
+            count = most // PART - least // PART + 1
+            unit = np.repeat(np.arange(len(row)), count)
+            step = least[unit] // PART + np.arange(len(unit)) - np.repeat(np.cumsum(count) - count, count)
+            row, place = row[unit], place[unit]
+            low, high = step * PART, np.minimum(step * PART + PART - 1, LENGTH - ANCHOR)
+            shared = mixed(span_hashes(sums, place - low, place + LENGTH - high) + step.astype(np.uint64), 7)
+            low, high = np.maximum(low, least[unit]), np.minimum(high, most[unit])
+            whole = mixed(span_hashes(sums, place - high, place - low + LENGTH), 8)
+            yield _marked(shared.view(np.int64), whole.view(np.int64), block.column(0).to_numpy()[row],
+                          block.column(1).to_numpy()[row], place - high - offsets[row], high - low + 1)
 
 
 def _open_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,35 +283,38 @@ def without_repeats(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
     rows = docs.select(
         F.col("doc_id").cast("long"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"),
         F.xxhash64("text").alias("digest"), F.encode("text", "UTF-8").alias("data"))
-    units = rows.select("doc", "digest", "data").mapInArrow(_cut, _UNIT).repartition("anchor")
+    texts = rows.select("doc", "digest", "data")
     place = F.struct("doc", "digest", "at")
-    equal = Window.partitionBy("anchor", "unit")
-    marks = units.withColumn("first", F.min(place).over(equal)) \
-        .withColumn("repeated", F.col("settled") | (F.col("first") < place)) \
-        .withColumn("crowd", F.sum(F.when(F.col("repeated"), 0).otherwise(1)).over(Window.partitionBy("anchor"))) \
-        .where("repeated or crowd > 1") \
-        .select("anchor", "doc", "digest", "at", "n", "repeated", (F.col("crowd") >= crowded).alias("crowded"))
-    marks = scratch.keep(marks, "marks")
-    distinct = rows.select("doc", "digest", "data")
-
-    def opened(which: str) -> DataFrame:
-        units = marks.where("not repeated").where(which).groupBy("doc", "digest").agg(
+
+    def compared(units: DataFrame) -> DataFrame:
+        """Units that repeat an earlier one, and open ones: those that share their anchor with different units."""
+        return units.repartition("anchor") \
+            .withColumn("first", F.min(place).over(Window.partitionBy("anchor", "unit"))) \
+            .withColumn("repeated", F.col("settled") | (F.col("first") < place)) \
+            .withColumn("crowd", F.sum(F.when(F.col("repeated"), 0).otherwise(1)).over(Window.partitionBy("anchor"))) \
+            .where("repeated or crowd > 1") \
+            .select("anchor", "doc", "digest", "at", "n", "repeated", (F.col("crowd") >= crowded).alias("crowded"))
+
+    def opened(marks: DataFrame) -> DataFrame:
+        units = marks.where("not repeated").groupBy("doc", "digest").agg(
             F.collect_set(F.struct("anchor", "at", "n")).alias("units"))
-        return distinct.join(units, ["doc", "digest"]).select("doc", "digest", "data", "units")
+        return texts.join(units, ["doc", "digest"]).select("doc", "digest", "data", "units")
 
-    arrays = max(1, marks.where("not repeated and not crowded").count() // UNITS_PER_ARRAY)
-    settled = opened("not crowded") \
+    marks = scratch.keep(compared(texts.mapInArrow(_cut, _UNIT)), "marks")
+    parts = scratch.keep(compared(opened(marks).mapInArrow(_parts, _UNIT)), "parts")
+    arrays = max(1, parts.where("not repeated and not crowded").count() // PARTS_PER_ARRAY)
+    settled = opened(parts.where("not crowded")) \
         .mapInArrow(_open_units, "anchor long, doc long, digest long, at int, data binary") \
         .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(arrays)).alias("array")) \
         .applyInArrow(_settle, "doc long, digest long, at int, n int")
-    if not marks.where("not repeated and crowded").isEmpty():
-        strings = scratch.keep(opened("crowded").mapInArrow(_crowded_strings, _STRING), "strings")
+    if not parts.where("not repeated and crowded").isEmpty():
+        strings = scratch.keep(opened(parts.where("crowded")).mapInArrow(_crowded_strings, _STRING), "strings")
         # Settled strings have an earlier equal one in their block, which stands for them here.
         firsts = strings.where("not settled").groupBy("high", "low").agg(F.min(place).alias("first"))
         later = strings.where("not settled").join(firsts, ["high", "low"]).where(F.col("first") < place)
         settled = settled.unionByName(strings.where("settled").select("doc", "digest", "at", "n")) \
             .unionByName(later.select("doc", "digest", "at", "n"))
-    runs = marks.where("repeated").select("doc", "digest", "at", "n").unionByName(settled) \
+    runs = marks.unionByName(parts).where("repeated").select("doc", "digest", "at", "n").unionByName(settled) \
         .groupBy("doc", "digest").agg(F.collect_set(F.struct("at", "n")).alias("runs"))
     return rows.join(runs, ["doc", "digest"], "left").select("doc_id", "data", "runs").mapInArrow(
         _without, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
