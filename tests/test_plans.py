@@ -7,11 +7,11 @@ import io
 from datetime import date
 
 from tests.conftest import data_folder
-from tidemark.operators import activity, reports
+from tidemark.operators import activity, purchases, reports
 from tidemark.operators.increment import extract, stage
 from tidemark.operators.merge import upsert
 from tidemark.plans import log_jobs, quality_jobs, report_jobs
-from tidemark.schemas import SALES
+from tidemark.schemas import SALES, TABLE_SCHEMAS
 from tidemark.sources.files import SourceFolder
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
@@ -108,3 +108,13 @@ def test_purchase_spans_sum_a_bounded_number_of_sales_lines_per_task(spark, monk
     plan = plan_text(activity.customer_purchase_span(sales), "simple")
     dealt = plan.index(f", {1 + sales.count() // 1000}), REPARTITION_BY_NUM")
     assert "HashAggregate" not in plan[dealt:], "nothing is summed before the rows are dealt to tasks"
+
+
+def test_pairs_of_products_are_dealt_out_before_they_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(purchases, "LINES_PER_COUNT", 10)
+    lines = [(c, p, 1, None) for c in range(15) for p in range(4)] + [(None, 1, 1, None), (1, None, 1, None)]
+    for sales, tasks in ((lines, 7), (lines[:20], 3)):
+        found = purchases.products_bought_together(spark.createDataFrame(sales, TABLE_SCHEMAS["opr_sales"]), 5)
+        counted = plan_text(found, "simple").split("keys=[product_a", 2)[2]
+        assert f", {tasks}), REPARTITION_BY_NUM" in counted.split("SortMergeJoin")[0]
+        assert found.count() == 6

products_bought_together: deal pairs out before counting them

Symptom: counting pairs of products spilled to disk, because each task held nearly all the pairs that it made.
Evidence: 39.0 million pairs were made from 7 million sales lines, and adding them up in the tasks that made them left 36.6 million; both that step and the final count spilled.
Fix: pairs go by product pair to one task per 400,000 sales lines and are counted only there; a window that re-sorted all purchases to leave out few customers is gone.
Effect: at 1 GB of input CPU 2238 -> 1724 s, shuffle 7.96 -> 7.90 GB, spill 3.21 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 85 -> 16 s, peak JVM execution memory of a task 1745 -> 705 MB; at 6 GB of input CPU 12868 -> 9625 s, shuffle 51.99 -> 51.93 GB, spill 42.72 -> 1.17 GB, read 6.20 -> 6.20 GB, longest task 53 -> 28 s, peak JVM execution memory of a task 2953 -> 1040 MB; with hot keys, at 1 GB of input CPU 1509 -> 1297 s, shuffle 4.89 -> 4.87 GB, spill 1.44 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 42 -> 14 s, peak JVM execution memory of a task 1242 -> 503 MB.

@@ -21,6 +21,9 @@ PAIRED_AT_ONCE = 512
 #: Customers that must make a pair before the greatest buyers of its products are compared.
 MADE_AT_LEAST = 4
 
+#: Sales lines whose pairs one task counts.
+LINES_PER_COUNT = 400_000
+
 
 def made_pairs(baskets: DataFrame) -> DataFrame:
     """Each customer's pairs ``product_a`` and ``product_b`` that at most one product sets the customer ``aside`` for.
@@ -30,9 +33,7 @@ def made_pairs(baskets: DataFrame) -> DataFrame:
     ``PAIRED_AT_ONCE``, and each part is a join key of its own.  So the pairs
     of one customer are made in many tasks.
     """
-    making = F.count(F.when(~F.col("aside"), 1)).over(Window.partitionBy("customerid"))
-    parts = baskets.withColumn("making", making).where("making > 0") \
-        .withColumn("parts", F.ceil(F.col("products") / PAIRED_AT_ONCE))
+    parts = baskets.withColumn("parts", F.ceil(F.col("products") / PAIRED_AT_ONCE))
     left = parts.where(~F.col("aside")).select(
         "customerid", F.col("productid").alias("one"),
         F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"))
@@ -56,6 +57,10 @@ def products_bought_together(sales: DataFrame, min_customers: int = 20) -> DataF
     than a pair needs.  So every pair of the result is still made by that many
     others, which leaves few to look at.  For these, the buyers that both
     products have set aside are compared as short lists.
+
+    Most pairs are made only once or twice, so counting them where they are
+    made would hold almost all of them in memory and save little.  They are
+    dealt out by pair first, to more tasks the more sales lines there are.
     """
     bought = (sales.where(all_present(("customerid", "productid")) & (F.col("qty") > 0))
               .select("customerid", "productid").distinct())
@@ -69,7 +74,8 @@ def products_bought_together(sales: DataFrame, min_customers: int = 20) -> DataF
                .withColumn("products", F.count(F.lit(1)).over(Window.partitionBy("customerid")))
                .withColumn("aside", F.row_number().over(greatest_first) <= set_aside))
     aside = baskets.where("aside").groupBy("productid").agg(F.collect_list("customerid").alias("aside"))
-    both = made_pairs(baskets).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("made")) \
+    both = made_pairs(baskets).repartition(1 + sales.count() // LINES_PER_COUNT, "product_a", "product_b") \
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("made")) \
         .where(F.col("made") >= min_customers - set_aside)
     for side in ("a", "b"):
         both = both.join(buyers.join(aside, "productid", "left").select(
