@@ -103,6 +103,32 @@ def test_rows_with_future_dates_wait_and_never_move_the_mark(spark):
         (9, 9, 9, date(2026, 2, 20)), (8, 8, 8, date(2099, 1, 1)), (1, 1, 3, date(2026, 2, 25)), (2, 1, 5, d[1])])
 
 
+@pytest.mark.parametrize("mark", [None, date(2026, 2, 20), date(2099, 1, 1)])
+def test_later_daily_loads_read_only_the_rows_still_waiting(spark, monkeypatch, tmp_path, mark):
+    frame(spark, "dwh_fact_sales", [
+        (1, 1, 5, date(2026, 2, 10)), (2, 1, 5, date(2026, 3, 2)), (None, 1, 6, None), (3, 3, 1, date(2099, 1, 1)),
+    ]).write.parquet(str(tmp_path / "fact"))
+    source = frame(spark, "opr_sales", [
+        (1, 1, 7, date(2026, 2, 9)), (1, 2, 8, date(2026, 2, 15)), (2, 2, None, date(2026, 3, 1)),
+        (2, 1, 9, date(2026, 3, 2)), (2, 1, 9, date(2026, 3, 2)), (None, 2, 1, date(2026, 3, 2)),
+        (4, 1, 1, date(2026, 3, 3)), (1, 1, 2, date(2026, 3, 3)), (5, 5, 1, date(2099, 12, 31)), (6, 6, 1, None)])
+    days = [date(2026, 3, n) for n in (1, 2, 3)]
+    load, seen = loading.run_load, []
+
+    def loaded(run):
+        wh = Warehouse.scratch(spark, "waiting")
+        wh.attach("dwh_fact_sales", str(tmp_path / "fact"))
+        wh.put_row("high_water_mark", ("sales", mark))
+        steps = [(r.mark, r.extracted_rows, r.staged_rows, r.inserted_rows) for r in run(wh)]
+        return steps, sorted(map(str, wh.read("dwh_fact_sales").collect()))
+
+    expected = loaded(lambda wh: [load(wh, SALES, source, as_of=day, future_waits=True) for day in days])
+    monkeypatch.setattr(loading, "run_load", lambda wh, entity, rows, **options: (
+        seen.append(rows.count()) or load(wh, entity, rows, **options)))
+    assert loaded(lambda wh: loading.load_days(wh, SALES, source, days[0], days[-1])) == expected
+    assert seen[0] == source.count() and max(seen[1:]) <= source.count() - 3
+
+
 def test_source_deletes_go_once_and_are_archived(spark, odd):
     src = SourceFolder(spark, odd)
     wh = load_jobs.open_warehouse(spark, odd, "deletes")

load_sales_past_future_dates: later days read only the sales still waiting

Symptom: a week of daily sales loads scanned the whole sales source seven times.
Evidence: each load asks for the rows between its mark and its day, and files that hold all dates can't skip any, so 7 million lines made 49 of the 87 million rows read.
Fix: after the first load, the rows that the other loads can still extract are copied once to a waiting table, and those loads read only that.
Effect: at 1 GB of input CPU 923 -> 672 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 6.68 -> 4.01 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 3182 -> 2680 s, shuffle 2.62 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 40.76 -> 24.68 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 686 -> 690 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 5.97 -> 3.47 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -324,10 +324,18 @@ def load_days(warehouse: Warehouse, entity: Entity, source: DataFrame, first: da
 
     A source row with a mistyped date in the future thus neither enters the
     warehouse nor moves the mark past the sales still to come.
+
+    The mark never falls after the first load, so what later loads can still
+    extract is copied once to the table ``waiting_<entity>``, and they read
+    only that.
     """
     days = [first + timedelta(days=n) for n in range((last - first).days + 1)]
     results = []
     for day in days:
+        if len(results) == 1:
+            waiting = extract(entity, source, min(results[0].mark, first)).where(F.col("updated_at") <= F.lit(last))
+            warehouse.replace(f"waiting_{entity.name}", waiting)
+            source = warehouse.read(f"waiting_{entity.name}")
         results.append(run_load(warehouse, entity, source, as_of=day, future_waits=True,
                                 run_id=f"scheduled__{day.isoformat()}T00:00:00+00:00").check())
         warehouse.expire_versions()
